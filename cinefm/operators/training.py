@@ -135,20 +135,18 @@ def adagrad_shard(examples: pd.DataFrame, params: pd.DataFrame, cfg: TrainConfig
     fid = params["feature_id"].to_numpy(dtype=np.int64)
     order = np.argsort(fid, kind="stable")
     fid = fid[order]
-    w_all = params["w"].to_numpy(dtype=np.float64, na_value=0.0)[order]
-    v_list = params["v"].to_numpy()[order]
-    v_all = np.zeros((len(fid), k))
-    for i, row in enumerate(v_list):
+    # One parameter row per feature: column 0 is w, columns 1..k are v.
+    theta = np.zeros((len(fid), k + 1))
+    theta[:, 0] = params["w"].to_numpy(dtype=np.float64, na_value=0.0)[order]
+    for i, row in enumerate(params["v"].to_numpy()[order]):
         if row is not None:
-            v_all[i, :] = row
-    w_start = w_all.copy()
-    v_start = v_all.copy()
+            theta[i, 1:] = row
+    start = theta.copy()
     b = int(np.searchsorted(fid, INTERCEPT))
     has_intercept = b < len(fid) and fid[b] == INTERCEPT
-    w0 = float(w_all[b]) if has_intercept else 0.0
+    w0 = float(theta[b, 0]) if has_intercept else 0.0
     g0 = 1.0
-    gw = np.ones(len(fid))
-    gv = np.ones((len(fid), k))
+    acc = np.ones_like(theta)
     idx_list = [np.searchsorted(fid, np.asarray(p, dtype=np.int64)) for p in examples["pos"]]
     x_list = [np.asarray(x, dtype=np.float64) for x in examples["val"]]
     ys = examples["y"].to_numpy(dtype=np.float64)
@@ -158,29 +156,28 @@ def adagrad_shard(examples: pd.DataFrame, params: pd.DataFrame, cfg: TrainConfig
     for col in order_cols:
         keys = examples[col].to_numpy()
         for i in np.lexsort((ids, keys)):
-            idx, x, y = idx_list[i], x_list[i], ys[i]
-            wi = w_all[idx]
-            vi = v_all[idx]
-            vx = vi * x[:, None]
+            idx, x = idx_list[i], x_list[i]
+            t = theta[idx]
+            xc = x[:, None]
+            vx = t[:, 1:] * xc
             s = vx.sum(axis=0)
-            phi = w0 + float(wi @ x) + 0.5 * float(s @ s - (vx * vx).sum())
-            g = _multiplier(phi, y, loss)
+            phi = w0 + float(t[:, 0] @ x) + 0.5 * float(s @ s - (vx * vx).sum())
+            g = _multiplier(phi, ys[i], loss)
+            d = reg * t
+            d[:, 0] += g * x
+            d[:, 1:] += (g * xc) * (s - vx)
             d0 = g + reg * w0
-            dw = g * x + reg * wi
-            dv = g * x[:, None] * (s[None, :] - vx) + reg * vi
             g0 += d0 * d0
             w0 -= alpha * d0 / math.sqrt(g0)
-            gwi = gw[idx] + dw * dw
-            gw[idx] = gwi
-            w_all[idx] = wi - alpha * dw / sqrt(gwi)
-            gvi = gv[idx] + dv * dv
-            gv[idx] = gvi
-            v_all[idx] = vi - alpha * dv / sqrt(gvi)
+            a = acc[idx] + d * d
+            acc[idx] = a
+            theta[idx] = t - alpha * d / sqrt(a)
     if has_intercept:
-        w_all[b] = w0
-        v_all[b, :] = 0.0
-    out = pd.DataFrame({"feature_id": fid, "w": w_all, "v": list(v_all),
-                        "dw": w_all - w_start, "dv": list(v_all - v_start)})
+        theta[b, 0] = w0
+        theta[b, 1:] = 0.0
+    move = theta - start
+    out = pd.DataFrame({"feature_id": fid, "w": theta[:, 0], "v": list(theta[:, 1:]),
+                        "dw": move[:, 0], "dv": list(move[:, 1:])})
     if not has_intercept:
         extra = pd.DataFrame({"feature_id": [INTERCEPT], "w": [w0], "v": [np.zeros(k)],
                               "dw": [w0], "dv": [np.zeros(k)]})
@@ -190,6 +187,34 @@ def adagrad_shard(examples: pd.DataFrame, params: pd.DataFrame, cfg: TrainConfig
 
 # ---------------------------------------------------------------- rounds over shards
 
+_PARTITION_KEYS: dict[int, dict[int, int]] = {}
+
+
+def shard_partition_keys(spark: SparkSession, n_shards: int) -> dict[int, int]:
+    """For each shard, a key that hash partitioning into ``n_shards`` partitions sends to its own partition.
+
+    Spark's hash partitioner places a row by ``pmod(hash(key), n)``, the
+    same Murmur3 hash as ``F.hash``. Picking, for every shard, the smallest
+    key that lands in partition ``shard`` gives one shard per partition, so
+    no task trains two shards one after the other.
+    """
+    cached = _PARTITION_KEYS.get(n_shards)
+    if cached is not None:
+        return cached
+    found: dict[int, int] = {}
+    span = 64 * n_shards
+    lo = 0
+    while len(found) < n_shards:
+        rows = (spark.range(lo, lo + span)
+                .select("id", F.pmod(F.hash("id"), F.lit(n_shards)).alias("p"))
+                .groupBy("p").agg(F.min("id").alias("id")).collect())
+        for r in rows:
+            found.setdefault(int(r["p"]), int(r["id"]))
+        lo += span
+    _PARTITION_KEYS[n_shards] = found
+    return found
+
+
 def assign_shards(examples: DataFrame, n_shards: int, seed: int) -> DataFrame:
     """Add ``shard`` = seeded hash of example_id mod P; fixed for the whole run."""
     return examples.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col("example_id")), F.lit(n_shards)))
@@ -201,12 +226,13 @@ def _order_columns(round_no: int, cfg: TrainConfig) -> list:
 
 
 def train_shards(examples: DataFrame, model: DataFrame, cfg: TrainConfig, round_no: int = 1,
-                 order: str = "hash") -> DataFrame:
+                 order: str = "hash", n_shards: int | None = None) -> DataFrame:
     """One round of per-shard AdaGrad: (shard, feature_id, w, v, dw, dv) for touched parameters.
 
     ``examples`` has example_id, y, pos, val and shard. ``order`` 'hash'
     shuffles each epoch by a seeded hash of (round, epoch, example_id);
-    'id' visits examples in ascending example_id.
+    'id' visits examples in ascending example_id. ``n_shards`` is the
+    shard count the examples were assigned with (found from the data if None).
     """
     from cinefm.session import ship_package
     spark = examples.sparkSession
@@ -221,7 +247,15 @@ def train_shards(examples: DataFrame, model: DataFrame, cfg: TrainConfig, round_
                .unionByName(examples.select("shard", F.lit(INTERCEPT).cast("bigint").alias("feature_id")))
                .distinct())
     # Each shard receives only the parameters of the features it touches.
-    params = touched.join(model.select("feature_id", "w", "v"), "feature_id", "left")
+    params = (touched.join(model.select("feature_id", "w", "v"), "feature_id", "left")
+              .withColumnRenamed("shard", "param_shard"))
+    # Place every shard in its own partition on both sides, so the cogroup
+    # needs no further exchange and runs one shard per task.
+    n_parts = n_shards or int(examples.select(F.max("shard")).first()[0] or 0) + 1
+    keys = shard_partition_keys(spark, n_parts)
+    key_of = F.create_map(*[F.lit(x) for kv in sorted(keys.items()) for x in kv])
+    ordered = ordered.withColumn("pkey", key_of[F.col("shard")]).repartition(n_parts, "pkey")
+    params = params.withColumn("param_pkey", key_of[F.col("param_shard")]).repartition(n_parts, "param_pkey")
     schema = "shard bigint, feature_id bigint, w double, v array<double>, dw double, dv array<double>"
     k = cfg.k
 
@@ -232,10 +266,10 @@ def train_shards(examples: DataFrame, model: DataFrame, cfg: TrainConfig, round_
                                  "dw": pd.Series([], dtype="float64"), "dv": pd.Series([], dtype="object")})
         local = TrainConfig(cfg.epochs, cfg.alpha, cfg.reg, cfg.loss, k, cfg.seed)
         out = adagrad_shard(ex, par, local, order_cols)
-        out.insert(0, "shard", int(key[0]))
+        out.insert(0, "shard", int(ex["shard"].iat[0]))
         return out
 
-    return ordered.groupBy("shard").cogroup(params.groupBy("shard")).applyInPandas(run, schema)
+    return ordered.groupBy("pkey").cogroup(params.groupBy("param_pkey")).applyInPandas(run, schema)
 
 
 def average_models(model: DataFrame, moves: DataFrame, n_shards: int, k: int) -> DataFrame:
@@ -256,9 +290,9 @@ def average_models(model: DataFrame, moves: DataFrame, n_shards: int, k: int) ->
 
 
 def train_round(examples: DataFrame, model: DataFrame, cfg: TrainConfig, n_nonempty: int,
-                round_no: int = 1) -> DataFrame:
+                round_no: int = 1, n_shards: int | None = None) -> DataFrame:
     """One round: per-shard AdaGrad, then the unweighted mean over non-empty shards."""
-    moves = train_shards(examples, model, cfg, round_no).select("feature_id", "dw", "dv")
+    moves = train_shards(examples, model, cfg, round_no, n_shards=n_shards).select("feature_id", "dw", "dv")
     return average_models(model, moves, n_nonempty, cfg.k)
 
 
@@ -385,7 +419,7 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
     ran = []
     if n_nonempty > 0:
         for r in range(start_round, rounds + 1):
-            model = train_round(train_ex, model, cfg, n_nonempty, r)
+            model = train_round(train_ex, model, cfg, n_nonempty, r, shards)
             evaluate_now = (r - 1) % every == 0 or r == rounds
             losses = evaluate_splits(model, eval_ex, k, mode) if evaluate_now else {}
             model = save_round(model, root, r, losses)

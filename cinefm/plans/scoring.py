@@ -123,26 +123,8 @@ def loss_gradients_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.loss_gradients(examples, table(spark, tables_dir, "fm_model"), "logistic", 0.01)
 
 
-# DuckDB SQL. ``usable`` is the validated queue; ``qscore`` its scores.
-QUEUE_CTES_SQL = "WITH " + PARSED_MOVIES_CTE_SQL + """,
-nfeat AS (
-  SELECT coalesce(max(f), -1) + 1 AS n FROM (
-    SELECT unnest(pl) AS f FROM parsed_movies WHERE pl IS NOT NULL UNION ALL SELECT pos FROM users)
-),
-queue AS (
-  SELECT example_id, label, pos, val FROM (
-    SELECT *, row_number() OVER (PARTITION BY example_id) AS rn FROM live_examples) WHERE rn = 1
-),
-checked AS (
-  SELECT example_id, label, pos, val,
-    CASE WHEN label IS NULL OR NOT isfinite(label) THEN 'bad_label'
-         WHEN pos IS NULL OR val IS NULL OR len(pos) <> len(val) THEN 'length_mismatch'
-         WHEN len(list_distinct(pos)) <> len(pos) THEN 'repeated_position'
-         WHEN list_min(pos) < 0 OR list_max(pos) >= nfeat.n OR list_has_any(pos, [NULL]) THEN 'out_of_range'
-    END AS reason
-  FROM queue, nfeat
-),
-usable AS (SELECT example_id, label, pos, val FROM checked WHERE reason IS NULL),
+# DuckDB SQL. ``usable`` holds validated examples; ``qscore`` their scores.
+SCORE_CTES_SQL = """
 qfeat AS (
   SELECT example_id, unnest(list_concat(pos, [-1])) AS f, unnest(list_concat(val, [1.0])) AS x FROM usable
 ),
@@ -163,6 +145,27 @@ qscore AS (
   FROM usable u JOIN qsum s ON s.example_id = u.example_id
 )"""
 
+# The validated queue.
+QUEUE_CTES_SQL = "WITH " + PARSED_MOVIES_CTE_SQL + """,
+nfeat AS (
+  SELECT coalesce(max(f), -1) + 1 AS n FROM (
+    SELECT unnest(pl) AS f FROM parsed_movies WHERE pl IS NOT NULL UNION ALL SELECT pos FROM users)
+),
+queue AS (
+  SELECT example_id, label, pos, val FROM (
+    SELECT *, row_number() OVER (PARTITION BY example_id) AS rn FROM live_examples) WHERE rn = 1
+),
+checked AS (
+  SELECT example_id, label, pos, val,
+    CASE WHEN label IS NULL OR NOT isfinite(label) THEN 'bad_label'
+         WHEN pos IS NULL OR val IS NULL OR len(pos) <> len(val) THEN 'length_mismatch'
+         WHEN len(list_distinct(pos)) <> len(pos) THEN 'repeated_position'
+         WHEN list_min(pos) < 0 OR list_max(pos) >= nfeat.n OR list_has_any(pos, [NULL]) THEN 'out_of_range'
+    END AS reason
+  FROM queue, nfeat
+),
+usable AS (SELECT example_id, label, pos, val FROM checked WHERE reason IS NULL),""" + SCORE_CTES_SQL
+
 VALIDATE_EXAMPLES_SQL = QUEUE_CTES_SQL + """
 SELECT example_id, reason FROM checked"""
 
@@ -209,3 +212,99 @@ SELECT feat.example_id, feat.f AS feature_id,
   CASE WHEN feat.f = -1 THEN [0.0, 0.0, 0.0, 0.0, 0.0]
        ELSE list_transform(range(1, 6), lambda i: g.g * feat.x * (g.S[i] - feat.v[i] * feat.x) + 0.01 * feat.v[i]) END AS dv
 FROM feat JOIN g ON g.example_id = feat.example_id"""
+
+LOG_CTES_SQL = "WITH " + PARSED_MOVIES_CTE_SQL + """,
+nfeat AS (
+  SELECT coalesce(max(f), -1) + 1 AS n FROM (
+    SELECT unnest(pl) AS f FROM parsed_movies WHERE pl IS NOT NULL UNION ALL SELECT pos FROM users)
+),
+log AS (
+  SELECT event_id, user_id, movie_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id) AS rn FROM ratings) WHERE rn = 1
+),
+assembled AS (
+  SELECT l.event_id, l.rating AS label, list_concat(pm.pl, [u.pos]) AS pos, list_concat(pm.vl, [u.val]) AS val
+  FROM log l JOIN parsed_movies pm ON pm.movie_id = l.movie_id JOIN users u ON u.user_id = l.user_id
+  WHERE pm.pl IS NOT NULL AND pm.vl IS NOT NULL
+),
+built AS (
+  SELECT event_id AS example_id, label,
+    list_transform(list_grade_up(pos), lambda i: pos[i]) AS pos,
+    list_transform(list_grade_up(pos), lambda i: val[i]) AS val
+  FROM assembled, nfeat
+  WHERE isfinite(label) AND len(pos) = len(val) AND len(list_distinct(pos)) = len(pos)
+    AND len(list_filter(pos, lambda p: p IS NULL)) = 0 AND list_min(pos) >= 0 AND list_max(pos) < nfeat.n
+),
+usable AS (SELECT example_id, label, pos, val FROM built),""" + SCORE_CTES_SQL
+
+ASSEMBLE_FEATURES_SQL = LOG_CTES_SQL + """
+SELECT event_id, label, pos, val FROM assembled"""
+
+BUILD_EXAMPLES_SQL = LOG_CTES_SQL + """
+SELECT example_id, label, pos, val FROM built"""
+
+SCORE_RATING_LOG_SQL = LOG_CTES_SQL + """
+SELECT example_id, label, score FROM qscore"""
+
+EVALUATE_MODEL_ON_LOG_SQL = LOG_CTES_SQL + """
+SELECT count(*) AS n, avg((score - label) * (score - label)) AS mse FROM qscore"""
+
+SCORE_DENSE_SQL = """
+WITH d AS (
+  SELECT vec_id, ((label % 2) + 2) % 2 AS label, CAST(embedding AS DOUBLE[]) AS x,
+         embedding IS NULL OR len(list_filter(embedding, lambda e: e IS NULL)) > 0 AS bad
+  FROM embeddings
+),
+f AS (
+  SELECT vec_id, unnest(list_concat(range(0, len(x)), [-1])) AS fid, unnest(list_concat(x, [1.0])) AS x
+  FROM d WHERE NOT bad
+),
+s AS (
+  SELECT f.vec_id, coalesce(sum(m.w * f.x), 0) AS lin,
+    coalesce(sum(m.v[1] * f.x), 0) AS s1, coalesce(sum(m.v[1] * m.v[1] * f.x * f.x), 0) AS q1,
+    coalesce(sum(m.v[2] * f.x), 0) AS s2, coalesce(sum(m.v[2] * m.v[2] * f.x * f.x), 0) AS q2,
+    coalesce(sum(m.v[3] * f.x), 0) AS s3, coalesce(sum(m.v[3] * m.v[3] * f.x * f.x), 0) AS q3,
+    coalesce(sum(m.v[4] * f.x), 0) AS s4, coalesce(sum(m.v[4] * m.v[4] * f.x * f.x), 0) AS q4,
+    coalesce(sum(m.v[5] * f.x), 0) AS s5, coalesce(sum(m.v[5] * m.v[5] * f.x * f.x), 0) AS q5
+  FROM f LEFT JOIN fm_model m ON m.feature_id = f.fid AND f.x <> 0
+  GROUP BY f.vec_id
+)
+SELECT d.vec_id, d.label,
+  CASE WHEN d.bad THEN NULL ELSE s.lin + 0.5 * (s.s1 * s.s1 - s.q1 + s.s2 * s.s2 - s.q2 + s.s3 * s.s3 - s.q3
+                                              + s.s4 * s.s4 - s.q4 + s.s5 * s.s5 - s.q5) END AS score
+FROM d LEFT JOIN s ON s.vec_id = d.vec_id"""
+
+ITEM_PARTIAL_SCORES_SQL = "WITH " + PARSED_MOVIES_CTE_SQL + """,
+cand AS (
+  SELECT movie_id, pl, vl FROM parsed_movies
+  WHERE imdb_score > 5 AND NOT isnan(imdb_score) AND pl IS NOT NULL AND vl IS NOT NULL
+    AND len(pl) = len(vl) AND len(list_distinct(pl)) = len(pl)
+),
+ifeat AS (SELECT movie_id, unnest(list_concat(pl, [-1])) AS f, unnest(list_concat(vl, [1.0])) AS x FROM cand),
+isum AS (
+  SELECT c.movie_id, coalesce(sum(m.w * i.x), 0) AS lin,
+    coalesce(sum(m.v[1] * i.x), 0) AS s1, coalesce(sum(m.v[1] * m.v[1] * i.x * i.x), 0) AS q1,
+    coalesce(sum(m.v[2] * i.x), 0) AS s2, coalesce(sum(m.v[2] * m.v[2] * i.x * i.x), 0) AS q2,
+    coalesce(sum(m.v[3] * i.x), 0) AS s3, coalesce(sum(m.v[3] * m.v[3] * i.x * i.x), 0) AS q3,
+    coalesce(sum(m.v[4] * i.x), 0) AS s4, coalesce(sum(m.v[4] * m.v[4] * i.x * i.x), 0) AS q4,
+    coalesce(sum(m.v[5] * i.x), 0) AS s5, coalesce(sum(m.v[5] * m.v[5] * i.x * i.x), 0) AS q5
+  FROM cand c LEFT JOIN ifeat i ON i.movie_id = c.movie_id LEFT JOIN fm_model m ON m.feature_id = i.f
+  GROUP BY c.movie_id
+)
+SELECT movie_id, lin + 0.5 * (s1 * s1 - q1 + s2 * s2 - q2 + s3 * s3 - q3 + s4 * s4 - q4 + s5 * s5 - q5) AS phi,
+       [s1, s2, s3, s4, s5] AS s
+FROM isum"""
+
+LOSS_GRADIENTS_LOGISTIC_SQL = QUEUE_CTES_SQL + """,
+g AS (SELECT q.example_id, CASE WHEN q.label >= 3.5 THEN 1.0 ELSE -1.0 END AS y, q.score,
+        [s.s1, s.s2, s.s3, s.s4, s.s5] AS S
+      FROM qscore q JOIN qsum s ON s.example_id = q.example_id),
+gg AS (SELECT example_id, S, -y * (CASE WHEN -y * score >= 0 THEN 1 / (1 + exp(y * score))
+                                        ELSE exp(-y * score) / (1 + exp(-y * score)) END) AS g FROM g),
+feat AS (SELECT f.example_id, f.f, f.x, coalesce(m.w, 0) AS w, coalesce(m.v, [0.0, 0.0, 0.0, 0.0, 0.0]) AS v
+         FROM qfeat f LEFT JOIN fm_model m ON m.feature_id = f.f)
+SELECT feat.example_id, feat.f AS feature_id,
+  CASE WHEN feat.f = -1 THEN gg.g + 0.01 * feat.w ELSE gg.g * feat.x + 0.01 * feat.w END AS dw,
+  CASE WHEN feat.f = -1 THEN [0.0, 0.0, 0.0, 0.0, 0.0]
+       ELSE list_transform(range(1, 6), lambda i: gg.g * feat.x * (gg.S[i] - feat.v[i] * feat.x) + 0.01 * feat.v[i]) END AS dv
+FROM feat JOIN gg ON gg.example_id = feat.example_id"""
