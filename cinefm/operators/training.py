@@ -324,11 +324,20 @@ def _loss_expr(mode: str):
     return err * err
 
 
-def evaluate_splits(model: DataFrame, splits: DataFrame, k: int, mode: str) -> dict[str, float]:
-    """Mean loss per split in one job: {split: loss}."""
+def evaluate_splits(model: DataFrame, splits: DataFrame, k: int, mode: str,
+                    model_rows: int | None = None) -> dict[str, float]:
+    """Mean loss per split in one job: {split: loss}.
+
+    ``model_rows``, when known, is the model's row count: a model within the
+    broadcast bound is then broadcast without counting it again.
+    """
+    from cinefm.operators.common import DEFAULT_BROADCAST_ROWS
     from cinefm.operators.scoring import explode_active, score_exploded
     active = explode_active(splits, "example_id", ["split", "label", "y"])
-    scored = score_exploded(active, model, k, ["example_id", "split", "label", "y"])
+    if model_rows is not None and model_rows <= DEFAULT_BROADCAST_ROWS:
+        scored = score_exploded(active, F.broadcast(model), k, ["example_id", "split", "label", "y"], None)
+    else:
+        scored = score_exploded(active, model, k, ["example_id", "split", "label", "y"])
     rows = scored.groupBy("split").agg(F.avg(_loss_expr(mode)).alias("loss")).collect()
     return {r["split"]: float(r["loss"]) for r in rows}
 
@@ -346,19 +355,25 @@ def _committed_rounds(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(r["round"]) for r in rows)
 
 
-def save_round(model: DataFrame, root: str, round_no: int, losses: dict[str, float]) -> DataFrame:
-    """Write round ``round_no``'s model, then its marker; return the model read back.
-
-    Reading the written model back cuts the lineage of the loop, and a
-    restarted run only trusts rounds whose marker exists.
-    """
-    spark = model.sparkSession
+def write_round(model: DataFrame, root: str, round_no: int) -> DataFrame:
+    """Write round ``round_no``'s model and return it read back, which cuts the loop's lineage."""
     path = checkpoint_path(root, round_no)
     model.write.mode("overwrite").parquet(path)
+    return model.sparkSession.read.parquet(path)
+
+
+def commit_round(spark: SparkSession, root: str, round_no: int, losses: dict[str, float]) -> None:
+    """Append the marker of a completed round; a restarted run only trusts marked rounds."""
     marker = [(round_no, losses.get("train"), losses.get("validation"))]
     (spark.createDataFrame(marker, "round int, train double, validation double")
      .coalesce(1).write.mode("append").json(os.path.join(root, "_rounds")))
-    return spark.read.parquet(path)
+
+
+def save_round(model: DataFrame, root: str, round_no: int, losses: dict[str, float]) -> DataFrame:
+    """Write a round's model, then its marker; return the model read back."""
+    saved = write_round(model, root, round_no)
+    commit_round(model.sparkSession, root, round_no, losses)
+    return saved
 
 
 def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, model: DataFrame | None = None,
@@ -411,18 +426,22 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
                 if m[split] is not None:
                     curve.append((int(m["round"]), split, float(m[split])))
         start_round = last + 1
+        model_rows = model.count()
     else:
-        losses0 = evaluate_splits(model, eval_ex, k, mode)
-        model = save_round(model, root, 0, losses0)
+        model = write_round(model, root, 0)
+        # Averaging keeps the model's rows, so this count holds for every round.
+        model_rows = model.count()
+        losses0 = evaluate_splits(model, eval_ex, k, mode, model_rows)
+        commit_round(spark, root, 0, losses0)
         for split, value in losses0.items():
             curve.append((0, split, value))
     ran = []
     if n_nonempty > 0:
         for r in range(start_round, rounds + 1):
-            model = train_round(train_ex, model, cfg, n_nonempty, r, shards)
+            model = write_round(train_round(train_ex, model, cfg, n_nonempty, r, shards), root, r)
             evaluate_now = (r - 1) % every == 0 or r == rounds
-            losses = evaluate_splits(model, eval_ex, k, mode) if evaluate_now else {}
-            model = save_round(model, root, r, losses)
+            losses = evaluate_splits(model, eval_ex, k, mode, model_rows) if evaluate_now else {}
+            commit_round(spark, root, r, losses)
             for split, value in losses.items():
                 curve.append((r, split, value))
             ran.append(r)

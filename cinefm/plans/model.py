@@ -112,21 +112,22 @@ def train_shards_dense(spark: SparkSession, tables_dir: str, n_shards: int = 8,
     return tr.train_shards(examples, dense_model, cfg).select("shard", "feature_id", "dw", "dv")
 
 
-def _fit(spark: SparkSession, tables_dir: str, mode: str, loss: str, rounds: int = 50) -> tr.FitResult:
+def _fit(spark: SparkSession, tables_dir: str, mode: str, loss: str, rounds: int = 50,
+         every: int = 1) -> tr.FitResult:
     train = log_examples(spark, tables_dir)
     validation = queue_usable(spark, tables_dir)
     return tr.fit_fm(train, validation, _n_features(spark, tables_dir), None, rounds=rounds, epochs=5,
-                     alpha=0.01, reg=0.01, k=4, mode=mode, loss=loss, seed=SEED)
+                     alpha=0.01, reg=0.01, k=4, mode=mode, loss=loss, seed=SEED, every=every)
 
 
 def fit_fm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A regression model trained from a cold start on the whole rating log."""
-    return _fit(spark, tables_dir, "reg", "squared").model
+    """A regression model trained from a cold start on the whole rating log (loss recorded every 5 rounds)."""
+    return _fit(spark, tables_dir, "reg", "squared", every=5).model
 
 
 def fit_fm_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A like / dislike classifier (rating >= 3.5) trained by logistic loss."""
-    return _fit(spark, tables_dir, "clf", "logistic").model
+    """A like / dislike classifier (rating >= 3.5) trained by logistic loss (loss recorded every 5 rounds)."""
+    return _fit(spark, tables_dir, "clf", "logistic", every=5).model
 
 
 def loss_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
