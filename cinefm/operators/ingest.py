@@ -126,7 +126,11 @@ def ingest_batch(events: DataFrame, users: DataFrame, movies: DataFrame,
     """Run rating ingest over one batch; see the module docstring for the rules."""
     if n_features is None:
         n_features = n_features_value(movies, users)
-    checked = check_events(events, users, movies)
+    # Every output below derives from the checked events; checkpointing them
+    # to the shared folder computes the checks once and cuts the lineage.
+    from cinefm.session import checkpoint_root
+    checkpoint_root(events.sparkSession)
+    checked = check_events(events, users, movies).checkpoint(eager=True)
     rejects = checked.where(F.col("reason").isNotNull()).select(
         "event_id", "user_name", "movie_title", "rating", "reason")
     new_users = register_users(checked, n_features)

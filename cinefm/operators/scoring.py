@@ -173,3 +173,38 @@ def loss_gradients(examples: DataFrame, model: DataFrame, loss: str = "squared",
     dv = F.when(is_intercept, zero_v).otherwise(
         F.zip_with(F.col("S"), v, lambda s, vf: F.col("g") * x * (s - vf * x) + F.lit(reg) * vf))
     return back.select("example_id", "feature_id", dw.alias("dw"), dv.alias("dv"))
+
+
+def score_rating_log(log: DataFrame, items: DataFrame, users: DataFrame, model: DataFrame, n_features: int,
+                     k: int | None = None, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Score logged ratings as examples of movie features plus the user's feature.
+
+    ``log``: (example_id, label, movie_id, user_id), distinct by example_id.
+    ``items``: parsed (movie_id, pos, val). ``users``: (user_id, pos, val).
+    A rating is usable when its label is finite, the movie's lists have
+    equal lengths and no repeated id, and every position, the user's
+    included, is in [0, n_features) and distinct. Its score uses the split
+    ``phi(movie) + w_u x_u + x_u * sum_f v_uf s_f(movie)``, with the movie
+    part computed once per movie, so the log is never exploded per feature.
+    Returns (example_id, label, score) for usable ratings.
+    """
+    k = k or model_k(model)
+    n = F.lit(n_features)
+    in_range = F.forall("pos", lambda p: p.isNotNull() & (p >= 0) & (p < n))
+    good_items = items.where((F.size("pos") == F.size("val")) & (F.size(F.array_distinct("pos")) == F.size("pos"))
+                             & in_range)
+    partial = item_partial_scores(good_items, model, k).join(good_items.select("movie_id", "pos"), "movie_id")
+    zero_v = F.array(*[F.lit(0.0)] * k)
+    params = model.select(F.col("feature_id").alias("upos"), F.col("w").alias("wu"), F.col("v").alias("vu"))
+    accounts = users.select("user_id", F.col("pos").alias("upos"), F.col("val").alias("xu"))
+    label = F.col("label")
+    usable = (label.isNotNull() & ~F.isnan(label) & (F.abs(label) != F.lit(float("inf")))
+              & (F.col("upos") >= 0) & (F.col("upos") < n) & ~F.array_contains("pos", F.col("upos")))
+    joined = (log.join(broadcast_if_small(partial, max_broadcast_rows), "movie_id")
+              .join(broadcast_if_small(accounts, max_broadcast_rows), "user_id")
+              .where(usable)
+              .join(broadcast_if_small(params, max_broadcast_rows), "upos", "left"))
+    vu = F.coalesce("vu", zero_v)
+    cross = F.aggregate(F.zip_with(vu, F.col("s"), lambda a, b: a * b), F.lit(0.0), lambda acc, e: acc + e)
+    score = F.col("phi") + F.coalesce("wu", F.lit(0.0)) * F.col("xu") + F.col("xu") * cross
+    return joined.select("example_id", "label", score.alias("score"))

@@ -225,37 +225,71 @@ def _order_columns(round_no: int, cfg: TrainConfig) -> list:
             for e in range(cfg.epochs)]
 
 
-def train_shards(examples: DataFrame, model: DataFrame, cfg: TrainConfig, round_no: int = 1,
-                 order: str = "hash", n_shards: int | None = None) -> DataFrame:
+@dataclass
+class ShardPlan:
+    """Examples and touched features of a run, placed one shard per partition once.
+
+    Both frames are persisted with their partitioning, so every round's
+    cogroup reuses it: per round only the model join and the averaging
+    move data. A lost cached block is recomputed from the stored examples.
+    """
+
+    examples: DataFrame
+    touched: DataFrame
+    n_shards: int
+
+    def release(self) -> None:
+        self.examples.unpersist()
+        self.touched.unpersist()
+
+
+def plan_shards(examples: DataFrame, n_shards: int | None = None) -> ShardPlan:
+    """Partition (example_id, y, pos, val, shard) rows for training; see :class:`ShardPlan`."""
+    from pyspark import StorageLevel
+    spark = examples.sparkSession
+    n_parts = n_shards or int(examples.select(F.max("shard")).first()[0] or 0) + 1
+    keys = shard_partition_keys(spark, n_parts)
+    key_of = F.create_map(*[F.lit(x) for kv in sorted(keys.items()) for x in kv])
+    base = examples.select("shard", "example_id", "y", "pos", "val")
+    placed = (base.withColumn("pkey", key_of[F.col("shard")]).repartition(n_parts, "pkey")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    touched = (base.select("shard", F.explode("pos").alias("feature_id"))
+               .unionByName(base.select("shard", F.lit(INTERCEPT).cast("bigint").alias("feature_id")))
+               .distinct()
+               .select(F.col("shard").alias("param_shard"), "feature_id",
+                       key_of[F.col("shard")].alias("param_pkey"))
+               .repartition(n_parts, "param_pkey")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    return ShardPlan(placed, touched, n_parts)
+
+
+def train_shards(examples, model: DataFrame, cfg: TrainConfig, round_no: int = 1,
+                 order: str = "hash", n_shards: int | None = None, model_rows: int | None = None) -> DataFrame:
     """One round of per-shard AdaGrad: (shard, feature_id, w, v, dw, dv) for touched parameters.
 
-    ``examples`` has example_id, y, pos, val and shard. ``order`` 'hash'
-    shuffles each epoch by a seeded hash of (round, epoch, example_id);
-    'id' visits examples in ascending example_id. ``n_shards`` is the
-    shard count the examples were assigned with (found from the data if None).
+    ``examples`` is a :class:`ShardPlan`, or a frame of example_id, y, pos,
+    val and shard (planned on the spot). ``order`` 'hash' shuffles each
+    epoch by a seeded hash of (round, epoch, example_id); 'id' visits
+    examples in ascending example_id. A model whose row count
+    ``model_rows`` is within the broadcast bound is broadcast into the
+    parameter join, which keeps the touched features' partitioning.
     """
+    from cinefm.operators.common import DEFAULT_BROADCAST_ROWS
     from cinefm.session import ship_package
-    spark = examples.sparkSession
+    plan = examples if isinstance(examples, ShardPlan) else plan_shards(examples, n_shards)
+    spark = plan.examples.sparkSession
     ship_package(spark)
     if order == "hash":
-        ordered = examples.select("shard", "example_id", "y", "pos", "val", *_order_columns(round_no, cfg))
+        epochs = _order_columns(round_no, cfg)
     else:
-        ordered = examples.select("shard", "example_id", "y", "pos", "val",
-                                  *[F.col("example_id").alias(f"o{e}") for e in range(cfg.epochs)])
+        epochs = [F.col("example_id").alias(f"o{e}") for e in range(cfg.epochs)]
+    ordered = plan.examples.select("pkey", "shard", "example_id", "y", "pos", "val", *epochs)
     order_cols = [f"o{e}" for e in range(cfg.epochs)]
-    touched = (examples.select("shard", F.explode("pos").alias("feature_id"))
-               .unionByName(examples.select("shard", F.lit(INTERCEPT).cast("bigint").alias("feature_id")))
-               .distinct())
+    side = model.select("feature_id", "w", "v")
+    if model_rows is not None and model_rows <= DEFAULT_BROADCAST_ROWS:
+        side = F.broadcast(side)
     # Each shard receives only the parameters of the features it touches.
-    params = (touched.join(model.select("feature_id", "w", "v"), "feature_id", "left")
-              .withColumnRenamed("shard", "param_shard"))
-    # Place every shard in its own partition on both sides, so the cogroup
-    # needs no further exchange and runs one shard per task.
-    n_parts = n_shards or int(examples.select(F.max("shard")).first()[0] or 0) + 1
-    keys = shard_partition_keys(spark, n_parts)
-    key_of = F.create_map(*[F.lit(x) for kv in sorted(keys.items()) for x in kv])
-    ordered = ordered.withColumn("pkey", key_of[F.col("shard")]).repartition(n_parts, "pkey")
-    params = params.withColumn("param_pkey", key_of[F.col("param_shard")]).repartition(n_parts, "param_pkey")
+    params = plan.touched.join(side, "feature_id", "left")
     schema = "shard bigint, feature_id bigint, w double, v array<double>, dw double, dv array<double>"
     k = cfg.k
 
@@ -289,10 +323,11 @@ def average_models(model: DataFrame, moves: DataFrame, n_shards: int, k: int) ->
                          F.when(moved, new_v).otherwise(F.col("v")).alias("v"))
 
 
-def train_round(examples: DataFrame, model: DataFrame, cfg: TrainConfig, n_nonempty: int,
-                round_no: int = 1, n_shards: int | None = None) -> DataFrame:
+def train_round(examples, model: DataFrame, cfg: TrainConfig, n_nonempty: int,
+                round_no: int = 1, n_shards: int | None = None, model_rows: int | None = None) -> DataFrame:
     """One round: per-shard AdaGrad, then the unweighted mean over non-empty shards."""
-    moves = train_shards(examples, model, cfg, round_no, n_shards=n_shards).select("feature_id", "dw", "dv")
+    moves = train_shards(examples, model, cfg, round_no, n_shards=n_shards, model_rows=model_rows) \
+        .select("feature_id", "dw", "dv")
     return average_models(model, moves, n_nonempty, cfg.k)
 
 
@@ -436,9 +471,10 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
         for split, value in losses0.items():
             curve.append((0, split, value))
     ran = []
+    plan = plan_shards(train_ex.select("shard", "example_id", "y", "pos", "val"), shards) if n_nonempty > 0 else None
     if n_nonempty > 0:
         for r in range(start_round, rounds + 1):
-            model = write_round(train_round(train_ex, model, cfg, n_nonempty, r, shards), root, r)
+            model = write_round(train_round(plan, model, cfg, n_nonempty, r, shards, model_rows), root, r)
             evaluate_now = (r - 1) % every == 0 or r == rounds
             losses = evaluate_splits(model, eval_ex, k, mode, model_rows) if evaluate_now else {}
             commit_round(spark, root, r, losses)
@@ -447,6 +483,8 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
             ran.append(r)
             if stop_after is not None and r >= stop_after:
                 break
+    if plan is not None:
+        plan.release()
     curve_df = spark.createDataFrame(sorted(set(curve)), "round int, split string, loss double")
     return FitResult(model=model, curve=curve_df, checkpoints=root, rounds_run=ran)
 

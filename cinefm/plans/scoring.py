@@ -89,7 +89,11 @@ def log_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_rating_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every usable rating of the log with the current model."""
-    return sc.score_sparse(log_examples(spark, tables_dir), table(spark, tables_dir, "fm_model"), keep=["label"])
+    log = (table(spark, tables_dir, "ratings").dropDuplicates(["event_id"])
+           .select(F.col("event_id").alias("example_id"), F.col("rating").alias("label"), "movie_id", "user_id"))
+    items = feat.parse_feature_lists(table(spark, tables_dir, "movies"))
+    return sc.score_rating_log(log, items, table(spark, tables_dir, "users"), table(spark, tables_dir, "fm_model"),
+                               _n_features(spark, tables_dir))
 
 
 def evaluate_model_on_log(spark: SparkSession, tables_dir: str) -> DataFrame:
