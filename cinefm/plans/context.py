@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefm.operators.ingest import IngestResult, ingest_batch
+from cinefm.session import new_work_dir
+from cinefm.sources.commits import read_commits, write_commit
 from cinefm.sources.tables import read_table
 
 
@@ -14,6 +16,22 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def publish(df: DataFrame, name: str, batch_id: str = "batch", root: str | None = None,
+            note: str | None = None) -> DataFrame:
+    """Write ``df`` as the next committed version of table ``name`` and return it read back.
+
+    The version folder is written first and the commit marker last, so
+    readers of the latest committed version never see a partial table.
+    """
+    spark = df.sparkSession
+    root = root or new_work_dir(spark, name)
+    version = len(read_commits(spark, root, name)) + 1
+    path = f"{root}/{name}/v={version:06d}"
+    df.write.mode("overwrite").parquet(path)
+    write_commit(spark, root, name, version, batch_id, path, note=note)
+    return spark.read.parquet(path)
+
+
 def ingest(spark: SparkSession, tables_dir: str) -> IngestResult:
     """Rating ingest over the whole ``rating_events`` table as one batch."""
     return ingest_batch(table(spark, tables_dir, "rating_events"), table(spark, tables_dir, "users"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefm.operators import ingest as ing
-from cinefm.plans.context import INGEST_CTES_SQL, ingest, table
+from cinefm.plans.context import INGEST_CTES_SQL, ingest, publish, table
 from cinefm.session import new_work_dir
 from cinefm.sources.commits import write_commit
 from cinefm.sources.rating_log import append_ratings as append_batch
@@ -18,7 +18,8 @@ def parse_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.parse_rating_events(table(spark, tables_dir, "rating_events"))
 
 
-def write_batch_outputs(spark: SparkSession, result: ing.IngestResult, batch_id: str, root: str | None = None) -> str:
+def write_batch_outputs(spark: SparkSession, result: ing.IngestResult, batch_id: str, root: str | None = None,
+                        seen: DataFrame | None = None) -> str:
     """Write an ingest batch's tables under one folder and commit them by batch id.
 
     Rejects go to ``rejects``, new accounts to ``new_users``, accepted log
@@ -32,6 +33,9 @@ def write_batch_outputs(spark: SparkSession, result: ing.IngestResult, batch_id:
     result.log_rows().write.mode("overwrite").parquet(f"{base}/ratings")
     ing.queue_examples(result.accepted).write.mode("overwrite").parquet(f"{base}/examples")
     ing.pending_users(result.accepted).write.mode("overwrite").parquet(f"{base}/pending")
+    if seen is not None:
+        ing.update_seen_items(seen, result.accepted.select("user_id", "movie_id")) \
+            .write.mode("overwrite").parquet(f"{base}/seen")
     write_commit(spark, root, "ingest", 1, batch_id, base)
     return base
 
@@ -59,14 +63,23 @@ def resolve_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New accounts of the batch, numbered from the feature count in arrival order."""
-    return ingest(spark, tables_dir).new_users
+    """New accounts of the batch, numbered from the feature count in arrival order.
+
+    The accounts table is published as a new version holding every stored
+    account unchanged plus the new ones.
+    """
+    new_users = ingest(spark, tables_dir).new_users
+    accounts = table(spark, tables_dir, "users").unionByName(new_users.select("user_id", "name", "pos", "val"))
+    published = publish(accounts, "users")
+    return published.join(new_users.select("name", "user_id"), ["name", "user_id"], "left_semi") \
+        .select("name", "user_id", "pos", "val")
 
 
 def ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted log rows of the batch, with all ingest outputs written and committed."""
     result = ingest(spark, tables_dir)
-    base = write_batch_outputs(spark, result, "batch")
+    seen = ing.seen_items(table(spark, tables_dir, "ratings"))
+    base = write_batch_outputs(spark, result, "batch", seen=seen)
     accepted = result.accepted.select("event_id", "user_id", "movie_id", "rating", "ts", "new_user")
     return accepted.join(spark.read.parquet(f"{base}/ratings").select("event_id"), "event_id", "left_semi")
 
@@ -93,8 +106,11 @@ def update_seen_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def queue_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training examples that ingest appends to the queue, one per accepted submission."""
-    return ing.queue_examples(ingest(spark, tables_dir).accepted)
+    """Training examples that ingest appends to the queue, one per accepted submission.
+
+    The rows are appended to the queue as a committed batch and returned as written.
+    """
+    return publish(ing.queue_examples(ingest(spark, tables_dir).accepted), "queue")
 
 
 def assign_daily_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

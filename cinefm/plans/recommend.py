@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cinefm.operators import recommend as rec
 from cinefm.operators.common import broadcast_if_small
 from cinefm.operators.serving import CARD_COLUMNS, item_cards
-from cinefm.plans.context import (INGEST_CTES_SQL, PARSED_MOVIES_CTE_SQL, existing_pending_users, ingest,
+from cinefm.plans.context import (INGEST_CTES_SQL, PARSED_MOVIES_CTE_SQL, existing_pending_users, ingest, publish,
                                   seen_with_batch, table)
+from cinefm.session import new_work_dir
+from cinefm.sources.tables import table_path
 
 
 def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,10 +49,24 @@ def _refresh(spark: SparkSession, tables_dir: str, users: DataFrame, result) ->
     return rec.refresh_recommendations(users, items, table(spark, tables_dir, "fm_model"), seen)
 
 
+def publish_lists(spark: SparkSession, tables_dir: str, pending: DataFrame, picks: DataFrame) -> DataFrame:
+    """Write the new picks as a version, then the stored lists merged with them as the next one.
+
+    The merged version records the model it was scored with. Returns the
+    picks as written.
+    """
+    root = new_work_dir(spark, "rec_lists")
+    written = publish(picks, "picks", root=root)
+    merged = rec.upsert_recommendations(table(spark, tables_dir, "rec_lists"), pending, written)
+    publish(merged, "rec_lists", root=root, note=table_path(tables_dir, "fm_model"))
+    return written
+
+
 def refresh_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """40 fresh picks per user who rated something in this batch."""
+    """40 fresh picks per user who rated something in this batch, published and upserted."""
     result = ingest(spark, tables_dir)
-    return _refresh(spark, tables_dir, existing_pending_users(result), result)
+    pending = existing_pending_users(result)
+    return publish_lists(spark, tables_dir, pending, _refresh(spark, tables_dir, pending, result))
 
 
 def all_queued_users(spark: SparkSession, tables_dir: str, result) -> DataFrame:
@@ -80,7 +96,8 @@ def upsert_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = ingest(spark, tables_dir)
     pending = existing_pending_users(result)
     picks = _refresh(spark, tables_dir, pending, result)
-    return rec.upsert_recommendations(table(spark, tables_dir, "rec_lists"), pending, picks)
+    merged = rec.upsert_recommendations(table(spark, tables_dir, "rec_lists"), pending, picks)
+    return publish(merged, "rec_lists", note=table_path(tables_dir, "fm_model"))
 
 
 # DuckDB SQL for the refresh chain. Scores are computed directly from the
