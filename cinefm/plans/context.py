@@ -46,10 +46,9 @@ def existing_pending_users(result: IngestResult) -> DataFrame:
 
 
 def seen_with_batch(ratings: DataFrame, result: IngestResult) -> DataFrame:
-    """(user_id, movie_id) pairs rated in the log or in the batch's accepted submissions."""
+    """(user_id, movie_id) rows rated in the log or in the batch's accepted submissions (repeats kept)."""
     return (ratings.select("user_id", "movie_id")
-            .unionByName(result.accepted.select("user_id", "movie_id"))
-            .distinct())
+            .unionByName(result.accepted.select("user_id", "movie_id")))
 
 
 # DuckDB SQL that states rating ingest over the same tables, as WITH-clauses

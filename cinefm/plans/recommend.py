@@ -35,7 +35,7 @@ def exclude_seen(spark: SparkSession, tables_dir: str, k: int = 350) -> DataFram
     items = rec.candidate_items(table(spark, tables_dir, "movies"))
     ranked = rec.top_k_per_user(users, items, table(spark, tables_dir, "fm_model"), k)
     seen = seen_with_batch(table(spark, tables_dir, "ratings"), result)
-    return rec.exclude_seen(ranked, seen)
+    return rec.exclude_seen(ranked, seen, users)
 
 
 def sample_pool(spark: SparkSession, tables_dir: str, n: int = 40, seed: int = 42) -> DataFrame:

@@ -62,7 +62,7 @@ def run_cycle(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str,
     pending = (spark.read.parquet(f"{folder}/pending").join(accounts.select("user_id", F.col("val").alias("x")),
                                                               "user_id"))
     items = rec.candidate_items(movies)
-    seen = log.unionByName(batch_ratings).select("user_id", "movie_id").distinct()
+    seen = log.unionByName(batch_ratings).select("user_id", "movie_id")
     picks = rec.refresh_recommendations(pending.select("user_id", "feature_id", "x"), items, published, seen, seed=seed)
     picks.write.mode("overwrite").parquet(f"{folder}/picks")
     merged = rec.upsert_recommendations(current_lists(spark, root, tables["rec_lists"]), pending,
