@@ -7,5 +7,6 @@
 ``recommend``: candidates, per-user top k, seen filter and seeded draw.
 ``serving``: page routing, display draws, cards, history and titles.
 ``training``: model init and growth, sharded AdaGrad and averaging.
+``monitoring``: list coverage of the catalog and the daily rating profile.
 ``common``: checked broadcasts and gap-free distributed numbering.
 """
