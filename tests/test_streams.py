@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -125,3 +126,31 @@ def test_serve_stream_rows_do_not_depend_on_batches(spark, scratch, catalog):
     a = sorted(tuple(r) for r in serve_stream(spark, one, users, lists, movies, os.path.join(scratch, "s1")).collect())
     b = sorted(tuple(r) for r in serve_stream(spark, many, users, lists, movies, os.path.join(scratch, "s2")).collect())
     assert a == b and len(a) == 2 + 1 + 1
+
+
+def test_daily_cycle_commits_once_per_batch(spark, scratch, sf001):
+    from cinefm.plans.context import table
+    from cinefm.sources.commits import read_commits
+    from cinefm.sources.tables import RATING_EVENTS
+    from cinefm.streaming.cycle import update_cycle_stream
+
+    events = pq.read_table(os.path.join(sf001, "rating_events.parquet"))
+    ids = events.column("event_id").to_pylist()
+    cut = sorted(ids)[len(ids) // 2]
+    first = events.filter(pc.less(events.column("event_id"), cut))
+    second = events.filter(pc.greater_equal(events.column("event_id"), cut))
+    src = os.path.join(scratch, "days")
+    _write_files(src, [first, second])
+    names = ["movies", "users", "ratings", "live_examples", "fm_model", "rec_lists"]
+    tables = {n: table(spark, sf001, n) for n in names}
+    tables["rating_events_schema"] = RATING_EVENTS
+    root = os.path.join(scratch, "cycle")
+    lists = update_cycle_stream(spark, src, tables, root)
+    cycles = read_commits(spark, root, "cycle")
+    models = read_commits(spark, os.path.join(root, "models"), "model")
+    assert [c["version"] for c in cycles] == [0, 1]
+    assert [m["version"] for m in models] == [1, 2] and {m["k"] for m in models} == {5}
+    assert all(len(r["rec"]) == len(set(r["rec"])) for r in lists.collect())
+    again = update_cycle_stream(spark, src, tables, root)
+    assert len(read_commits(spark, root, "cycle")) == 2
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, lists.collect()))
