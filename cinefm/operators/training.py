@@ -381,13 +381,20 @@ def checkpoint_path(root: str, round_no: int) -> str:
     return os.path.join(root, f"round={round_no:05d}")
 
 
-def _committed_rounds(spark: SparkSession, root: str) -> list[int]:
-    marker_dir = os.path.join(root, "_rounds")
+ROUND_MARKER_SCHEMA = "round int, train double, validation double"
+
+
+def _round_markers(spark: SparkSession, root: str) -> list:
+    """The markers of completed rounds, read with their declared schema."""
+    from pyspark.sql.utils import AnalysisException
     try:
-        rows = spark.read.json(marker_dir).select("round").collect()
-    except Exception:
+        return spark.read.schema(ROUND_MARKER_SCHEMA).json(os.path.join(root, "_rounds")).collect()
+    except AnalysisException:
         return []
-    return sorted(int(r["round"]) for r in rows)
+
+
+def _committed_rounds(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(r["round"]) for r in _round_markers(spark, root))
 
 
 def write_round(model: DataFrame, root: str, round_no: int) -> DataFrame:
@@ -400,7 +407,7 @@ def write_round(model: DataFrame, root: str, round_no: int) -> DataFrame:
 def commit_round(spark: SparkSession, root: str, round_no: int, losses: dict[str, float]) -> None:
     """Append the marker of a completed round; a restarted run only trusts marked rounds."""
     marker = [(round_no, losses.get("train"), losses.get("validation"))]
-    (spark.createDataFrame(marker, "round int, train double, validation double")
+    (spark.createDataFrame(marker, ROUND_MARKER_SCHEMA)
      .coalesce(1).write.mode("append").json(os.path.join(root, "_rounds")))
 
 
@@ -455,8 +462,7 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
     if done:
         last = done[-1]
         model = spark.read.parquet(checkpoint_path(root, last))
-        markers = spark.read.json(os.path.join(root, "_rounds")).collect()
-        for m in markers:
+        for m in _round_markers(spark, root):
             for split in ("train", "validation"):
                 if m[split] is not None:
                     curve.append((int(m["round"]), split, float(m[split])))

@@ -167,3 +167,16 @@ def test_unsupported_mode_and_loss(spark):
     data = _planted(spark, 10, 20)
     with pytest.raises(ValueError):
         training.fit_fm(data, None, 20, mode="reg", loss="logistic")
+
+
+def test_resume_without_validation(spark, scratch):
+    data = _planted(spark, 120, 20)
+    kwargs = dict(rounds=3, epochs=1, k=2, n_shards=2, seed=3)
+    full = training.fit_fm(data, None, 20, None, checkpoint_dir=f"{scratch}/a", **kwargs)
+    training.fit_fm(data, None, 20, None, checkpoint_dir=f"{scratch}/b", stop_after=1, **kwargs)
+    resumed = training.fit_fm(data, None, 20, None, checkpoint_dir=f"{scratch}/b", resume=True, **kwargs)
+    assert resumed.rounds_run == [2, 3]
+    a = {r["feature_id"]: r["w"] for r in full.model.collect()}
+    b = {r["feature_id"]: r["w"] for r in resumed.model.collect()}
+    assert all(abs(a[f] - b[f]) <= 1e-9 * max(1.0, abs(a[f])) for f in a)
+    assert {r["split"] for r in resumed.curve.collect()} == {"train"}
