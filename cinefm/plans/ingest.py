@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinefm.operators import ingest as ing
 from cinefm.plans.context import INGEST_CTES_SQL, ingest, publish, table

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from cinefm.operators import features as feat
 from cinefm.operators import training as tr
-from cinefm.operators.metrics import class_of
 from cinefm.operators.scoring import loss_gradients, model_k
 from cinefm.plans.context import table
-from cinefm.plans.scoring import LOSS_GRADIENTS_SQL, QUEUE_CTES_SQL, log_examples, queue_usable
+from cinefm.plans.scoring import LOSS_GRADIENTS_SQL, log_examples, queue_usable
 from cinefm.session import new_work_dir
 from cinefm.sources import model_store as store
 from cinefm.sources.tables import table_path
