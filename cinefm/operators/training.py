@@ -455,7 +455,10 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
         prepared.write.mode("overwrite").parquet(ex_path)
     stored = spark.read.parquet(ex_path)
     train_ex = stored.where(F.col("split") == "train")
-    eval_ex = stored.select("example_id", "split", "label", "y", "pos", "val")
+    # Evaluation rows are placed by example_id once, so each round's per-example sums need no shuffle.
+    from pyspark import StorageLevel
+    eval_ex = (stored.select("example_id", "split", "label", "y", "pos", "val")
+               .repartition(shards, "example_id").persist(StorageLevel.MEMORY_AND_DISK))
     n_nonempty = train_ex.select("shard").distinct().count()
     curve: list[tuple[int, str, float]] = []
     start_round = 1
@@ -491,6 +494,7 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
                 break
     if plan is not None:
         plan.release()
+    eval_ex.unpersist()
     curve_df = spark.createDataFrame(sorted(set(curve)), "round int, split string, loss double")
     return FitResult(model=model, curve=curve_df, checkpoints=root, rounds_run=ran)
 
