@@ -243,23 +243,28 @@ class ShardPlan:
         self.touched.unpersist()
 
 
-def plan_shards(examples: DataFrame, n_shards: int | None = None) -> ShardPlan:
-    """Partition (example_id, y, pos, val, shard) rows for training; see :class:`ShardPlan`."""
+def plan_shards(examples: DataFrame, n_shards: int | None = None, persist: bool = True) -> ShardPlan:
+    """Partition (example_id, y, pos, val, shard) rows for training; see :class:`ShardPlan`.
+
+    ``persist`` keeps the placed frames for later rounds; a single round has
+    nothing to reuse and skips it.
+    """
     from pyspark import StorageLevel
     spark = examples.sparkSession
     n_parts = n_shards or int(examples.select(F.max("shard")).first()[0] or 0) + 1
     keys = shard_partition_keys(spark, n_parts)
     key_of = F.create_map(*[F.lit(x) for kv in sorted(keys.items()) for x in kv])
     base = examples.select("shard", "example_id", "y", "pos", "val")
-    placed = (base.withColumn("pkey", key_of[F.col("shard")]).repartition(n_parts, "pkey")
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    placed = base.withColumn("pkey", key_of[F.col("shard")]).repartition(n_parts, "pkey")
     touched = (base.select("shard", F.explode("pos").alias("feature_id"))
                .unionByName(base.select("shard", F.lit(INTERCEPT).cast("bigint").alias("feature_id")))
                .distinct()
                .select(F.col("shard").alias("param_shard"), "feature_id",
                        key_of[F.col("shard")].alias("param_pkey"))
-               .repartition(n_parts, "param_pkey")
-               .persist(StorageLevel.MEMORY_AND_DISK))
+               .repartition(n_parts, "param_pkey"))
+    if persist:
+        placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
     return ShardPlan(placed, touched, n_parts)
 
 
@@ -276,7 +281,7 @@ def train_shards(examples, model: DataFrame, cfg: TrainConfig, round_no: int = 1
     """
     from cinefm.operators.common import DEFAULT_BROADCAST_ROWS
     from cinefm.session import ship_package
-    plan = examples if isinstance(examples, ShardPlan) else plan_shards(examples, n_shards)
+    plan = examples if isinstance(examples, ShardPlan) else plan_shards(examples, n_shards, persist=False)
     spark = plan.examples.sparkSession
     ship_package(spark)
     if order == "hash":
@@ -455,10 +460,12 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
         prepared.write.mode("overwrite").parquet(ex_path)
     stored = spark.read.parquet(ex_path)
     train_ex = stored.where(F.col("split") == "train")
-    # Evaluation rows are placed by example_id once, so each round's per-example sums need no shuffle.
-    from pyspark import StorageLevel
-    eval_ex = (stored.select("example_id", "split", "label", "y", "pos", "val")
-               .repartition(shards, "example_id").persist(StorageLevel.MEMORY_AND_DISK))
+    eval_ex = stored.select("example_id", "split", "label", "y", "pos", "val")
+    n_evals = 1 + len([r for r in range(1, rounds + 1) if (r - 1) % every == 0 or r == rounds])
+    if n_evals >= 3:
+        # Evaluated often: place the rows by example_id once, so each round's per-example sums need no shuffle.
+        from pyspark import StorageLevel
+        eval_ex = eval_ex.repartition(shards, "example_id").persist(StorageLevel.MEMORY_AND_DISK)
     n_nonempty = train_ex.select("shard").distinct().count()
     curve: list[tuple[int, str, float]] = []
     start_round = 1
@@ -480,7 +487,9 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
         for split, value in losses0.items():
             curve.append((0, split, value))
     ran = []
-    plan = plan_shards(train_ex.select("shard", "example_id", "y", "pos", "val"), shards) if n_nonempty > 0 else None
+    to_run = rounds - start_round + 1
+    plan = (plan_shards(train_ex.select("shard", "example_id", "y", "pos", "val"), shards, persist=to_run > 1)
+            if n_nonempty > 0 else None)
     if n_nonempty > 0:
         for r in range(start_round, rounds + 1):
             model = write_round(train_round(plan, model, cfg, n_nonempty, r, shards, model_rows), root, r)
