@@ -253,7 +253,8 @@ def plan_shards(examples: DataFrame, n_shards: int | None = None, persist: bool
     spark = examples.sparkSession
     n_parts = n_shards or int(examples.select(F.max("shard")).first()[0] or 0) + 1
     keys = shard_partition_keys(spark, n_parts)
-    key_of = F.create_map(*[F.lit(x) for kv in sorted(keys.items()) for x in kv])
+    # Keys are bigints, as found by shard_partition_keys: Murmur3 hashes an int and a bigint differently.
+    key_of = F.create_map(*[F.lit(x).cast("bigint") for kv in sorted(keys.items()) for x in kv])
     base = examples.select("shard", "example_id", "y", "pos", "val")
     placed = base.withColumn("pkey", key_of[F.col("shard")]).repartition(n_parts, "pkey")
     touched = (base.select("shard", F.explode("pos").alias("feature_id"))

@@ -180,3 +180,16 @@ def test_resume_without_validation(spark, scratch):
     b = {r["feature_id"]: r["w"] for r in resumed.model.collect()}
     assert all(abs(a[f] - b[f]) <= 1e-9 * max(1.0, abs(a[f])) for f in a)
     assert {r["split"] for r in resumed.curve.collect()} == {"train"}
+
+
+def test_each_shard_gets_its_own_partition(spark):
+    rows = [(i, 1.0, [i % 5], [1.0]) for i in range(400)]
+    ex = spark.createDataFrame(rows, "example_id bigint, y double, pos array<bigint>, val array<double>")
+    for n in (3, 8, 13):
+        plan = training.plan_shards(training.assign_shards(ex, n, seed=1), n, persist=False)
+        placed = plan.examples.select("shard", F.spark_partition_id().alias("p")).distinct().collect()
+        by_partition = {}
+        for r in placed:
+            by_partition.setdefault(r["p"], set()).add(r["shard"])
+        assert all(len(s) == 1 for s in by_partition.values())
+        assert len(by_partition) == len({r["shard"] for r in placed})
