@@ -103,15 +103,40 @@ def build_examples_with_rejects(ratings: DataFrame, movies: DataFrame, users: Da
 
     Usable rows have a finite label, equal lengths, no repeated position and
     every position in [0, n_features). Their pairs are sorted by position.
+    Everything about the movie's part (lengths, repeats, range, the sorted
+    pairs) is decided once per movie; per rating only the label and the
+    user's feature are checked, and the user's feature is appended when it
+    lies above the movie's ids (the usual case: user ids follow the item
+    block), with a full sort only otherwise.
     """
-    n = n_features_value(movies, users)
-    with_n = assemble_features(ratings, movies, users)
-    reason = example_reason(F.col("label"), F.col("pos"), F.col("val"), n)
+    n = F.lit(n_features_value(movies, users))
+    parsed = parse_feature_lists(movies).where(F.col("pos").isNotNull() & F.col("val").isNotNull())
     spos, sval = sort_features(F.col("pos"), F.col("val"))
-    return with_n.select(
-        F.col("event_id").alias("example_id"), "label",
-        F.when(reason.isNull(), spos).otherwise(F.col("pos")).alias("pos"),
-        F.when(reason.isNull(), sval).otherwise(F.col("val")).alias("val"),
+    items = parsed.select(
+        "movie_id", "pos", "val", spos.alias("spos"), sval.alias("sval"),
+        F.array_max("pos").alias("mmax"),
+        (F.size("pos") != F.size("val")).alias("m_len"),
+        (F.size(F.array_distinct("pos")) != F.size("pos")).alias("m_rep"),
+        F.exists("pos", lambda p: p.isNull() | (p < 0) | (p >= n)).alias("m_out"))
+    log = ratings.select("event_id", "user_id", "movie_id", "rating").dropDuplicates(["event_id"])
+    accounts = users.select("user_id", F.col("pos").alias("upos"), F.col("val").alias("uval"))
+    joined = log.join(broadcast_if_small(items), "movie_id").join(accounts, "user_id")
+    label, upos = F.col("rating"), F.col("upos")
+    finite = label.isNotNull() & ~F.isnan(label) & (F.abs(label) != F.lit(float("inf")))
+    reason = (F.when(~finite, F.lit("bad_label"))
+              .when(F.col("m_len"), F.lit("length_mismatch"))
+              .when(F.col("m_rep") | F.array_contains("pos", upos), F.lit("repeated_position"))
+              .when(F.col("m_out") | upos.isNull() | (upos < 0) | (upos >= n), F.lit("out_of_range")))
+    raw_pos = F.concat(F.col("pos"), F.array(upos))
+    raw_val = F.concat(F.col("val"), F.array(F.col("uval")))
+    appended = F.col("mmax").isNull() | (upos > F.col("mmax"))
+    full_pos, full_val = sort_features(raw_pos, raw_val)
+    kept_pos = F.when(appended, F.concat(F.col("spos"), F.array(upos))).otherwise(full_pos)
+    kept_val = F.when(appended, F.concat(F.col("sval"), F.array(F.col("uval")))).otherwise(full_val)
+    return joined.select(
+        F.col("event_id").alias("example_id"), label.alias("label"),
+        F.when(reason.isNull(), kept_pos).otherwise(raw_pos).alias("pos"),
+        F.when(reason.isNull(), kept_val).otherwise(raw_val).alias("val"),
         reason.alias("reason"))
 
 

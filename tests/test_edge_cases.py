@@ -151,3 +151,26 @@ def test_upsert_replaces_whole_lists(spark):
     picks = spark.createDataFrame([(1, 9), (4, 8)], "user_id bigint, movie_id bigint")
     got = sorted(tuple(r) for r in rec.upsert_recommendations(old, refreshed, picks).collect())
     assert got == [(1, 9), (4, 8)]
+
+
+def test_examples_sorted_when_the_user_id_falls_inside_the_movie_ids(spark):
+    import datetime as dt2
+    # Made-up catalog, accounts and ratings for this test.
+    movies = _movies(spark, [(1, "a", None, None, None, None, None, 6.0, "9 5", "1 2"),
+                             (2, "b", None, None, None, None, None, 6.0, "3 1", "1 1"),
+                             (3, "c", None, None, None, None, None, 6.0, "4 4", "1 1"),
+                             (4, "d", None, None, None, None, None, 6.0, "-2 2", "1 1")])
+    users = spark.createDataFrame([(7, "u7", 7, 1.0), (12, "u12", 12, 0.5), (4, "u4", 4, 1.0)], USERS)
+    ts = dt2.datetime(2019, 1, 1)
+    ratings = spark.createDataFrame([(1, 7, 1, 4.0, ts), (2, 12, 2, 3.0, ts), (3, 4, 2, float("nan"), ts),
+                                     (4, 7, 3, 2.0, ts), (5, 4, 1, 1.0, ts), (6, 12, 1, 1.0, ts),
+                                     (7, 7, 4, 1.0, ts)],
+                                    "event_id bigint, user_id bigint, movie_id bigint, rating double, ts timestamp_ntz")
+    got = {r["example_id"]: r for r in feat.build_examples_with_rejects(ratings, movies, users).collect()}
+    assert (got[1]["pos"], got[1]["val"], got[1]["reason"]) == ([5, 7, 9], [2.0, 1.0, 1.0], None)
+    assert (got[2]["pos"], got[2]["val"], got[2]["reason"]) == ([1, 3, 12], [1.0, 1.0, 0.5], None)
+    assert got[3]["reason"] == "bad_label"
+    assert got[4]["reason"] == "repeated_position"
+    assert (got[5]["pos"], got[5]["reason"]) == ([4, 5, 9], None)
+    assert (got[6]["pos"], got[6]["val"], got[6]["reason"]) == ([5, 9, 12], [2.0, 1.0, 0.5], None)
+    assert got[7]["reason"] == "out_of_range"
