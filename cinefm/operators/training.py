@@ -229,9 +229,10 @@ def _order_columns(round_no: int, cfg: TrainConfig) -> list:
 class ShardPlan:
     """Examples and touched features of a run, placed one shard per partition once.
 
-    Both frames are persisted with their partitioning, so every round's
-    cogroup reuses it: per round only the model join and the averaging
-    move data. A lost cached block is recomputed from the stored examples.
+    For a run of several rounds both frames are persisted with their
+    partitioning, so every round's cogroup reuses it: per round only the
+    model join and the averaging move data. A lost cached block is
+    recomputed from the stored examples.
     """
 
     examples: DataFrame
