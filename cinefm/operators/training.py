@@ -384,11 +384,7 @@ def evaluate_splits(model: DataFrame, splits: DataFrame, k: int, mode: str,
     return {r["split"]: float(r["loss"]) for r in rows}
 
 
-def checkpoint_path(root: str, round_no: int) -> str:
-    return os.path.join(root, f"round={round_no:05d}")
-
-
-ROUND_MARKER_SCHEMA = "round int, train double, validation double"
+ROUND_MARKER_SCHEMA = "round int, train double, validation double, path string"
 
 
 def _round_markers(spark: SparkSession, root: str) -> list:
@@ -404,27 +400,30 @@ def _committed_rounds(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(r["round"]) for r in _round_markers(spark, root))
 
 
-def write_round(model: DataFrame, root: str, round_no: int) -> DataFrame:
-    """Write round ``round_no``'s model and return it read back, which cuts the loop's lineage."""
-    path = checkpoint_path(root, round_no)
-    model.write.mode("overwrite").parquet(path)
-    return model.sparkSession.read.parquet(path)
+def round_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of each committed round's model, by round."""
+    return {int(r["round"]): r["path"] for r in _round_markers(spark, root)}
+
+
+def write_round(model: DataFrame, root: str, round_no: int) -> tuple[DataFrame, str]:
+    """Write round ``round_no``'s model to a fresh folder; return it read back and the folder.
+
+    Reading it back cuts the loop's lineage. The folder counts only once
+    :func:`commit_round` has named it.
+    """
+    from cinefm.session import attempt_path
+    path = attempt_path(root, f"round={round_no:05d}")
+    model.write.parquet(path)
+    return model.sparkSession.read.parquet(path), path
 
 
-def commit_round(spark: SparkSession, root: str, round_no: int, losses: dict[str, float]) -> None:
+def commit_round(spark: SparkSession, root: str, round_no: int, losses: dict[str, float], path: str) -> None:
     """Append the marker of a completed round; a restarted run only trusts marked rounds."""
-    marker = [(round_no, losses.get("train"), losses.get("validation"))]
+    marker = [(round_no, losses.get("train"), losses.get("validation"), path)]
     (spark.createDataFrame(marker, ROUND_MARKER_SCHEMA)
      .coalesce(1).write.mode("append").json(os.path.join(root, "_rounds")))
 
 
-def save_round(model: DataFrame, root: str, round_no: int, losses: dict[str, float]) -> DataFrame:
-    """Write a round's model, then its marker; return the model read back."""
-    saved = write_round(model, root, round_no)
-    commit_round(model.sparkSession, root, round_no, losses)
-    return saved
-
-
 def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, model: DataFrame | None = None,
            rounds: int = 50, epochs: int = 5, alpha: float = 0.01, reg: float = 0.01, k: int = 4,
            mode: str = "reg", loss: str = "squared", n_shards: int | None = None, seed: int = 0,
@@ -451,15 +450,15 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
         model = grow_model(model, n_features, k, seed)
     cfg = TrainConfig(epochs=epochs, alpha=alpha, reg=reg, loss=loss, k=k, seed=seed)
     shards = n_shards or spark.sparkContext.defaultParallelism
-    # Examples are written once with their shard, so rounds re-read them instead of re-deriving them.
-    ex_path = os.path.join(root, "examples")
+    # Examples are written once per run with their shard, so rounds re-read them instead of re-deriving them.
+    from cinefm.session import attempt_path
+    ex_path = attempt_path(root, "examples")
     prepared = assign_shards(_targets(train, mode), shards, seed).withColumn("split", F.lit("train"))
     if validation is not None:
         prepared = prepared.unionByName(
             _targets(validation, mode).withColumn("shard", F.lit(-1).cast("bigint")).withColumn("split", F.lit("validation")))
     done = _committed_rounds(spark, root) if resume else []
-    if not done:
-        prepared.write.mode("overwrite").parquet(ex_path)
+    prepared.write.parquet(ex_path)
     stored = spark.read.parquet(ex_path)
     train_ex = stored.where(F.col("split") == "train")
     eval_ex = stored.select("example_id", "split", "label", "y", "pos", "val")
@@ -473,7 +472,7 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
     start_round = 1
     if done:
         last = done[-1]
-        model = spark.read.parquet(checkpoint_path(root, last))
+        model = spark.read.parquet(round_paths(spark, root)[last])
         for m in _round_markers(spark, root):
             for split in ("train", "validation"):
                 if m[split] is not None:
@@ -481,11 +480,11 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
         start_round = last + 1
         model_rows = model.count()
     else:
-        model = write_round(model, root, 0)
+        model, path0 = write_round(model, root, 0)
         # Averaging keeps the model's rows, so this count holds for every round.
         model_rows = model.count()
         losses0 = evaluate_splits(model, eval_ex, k, mode, model_rows)
-        commit_round(spark, root, 0, losses0)
+        commit_round(spark, root, 0, losses0, path0)
         for split, value in losses0.items():
             curve.append((0, split, value))
     ran = []
@@ -494,10 +493,10 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
             if n_nonempty > 0 else None)
     if n_nonempty > 0:
         for r in range(start_round, rounds + 1):
-            model = write_round(train_round(plan, model, cfg, n_nonempty, r, shards, model_rows), root, r)
+            model, path = write_round(train_round(plan, model, cfg, n_nonempty, r, shards, model_rows), root, r)
             evaluate_now = (r - 1) % every == 0 or r == rounds
             losses = evaluate_splits(model, eval_ex, k, mode, model_rows) if evaluate_now else {}
-            commit_round(spark, root, r, losses)
+            commit_round(spark, root, r, losses, path)
             for split, value in losses.items():
                 curve.append((r, split, value))
             ran.append(r)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefm.operators.ingest import IngestResult, ingest_batch
-from cinefm.session import new_work_dir
+from cinefm.session import attempt_path, new_work_dir
 from cinefm.sources.commits import read_commits, write_commit
 from cinefm.sources.tables import read_table
 
@@ -26,8 +26,8 @@ def publish(df: DataFrame, name: str, batch_id: str = "batch", root: str | None
     spark = df.sparkSession
     root = root or new_work_dir(spark, name)
     version = len(read_commits(spark, root, name)) + 1
-    path = f"{root}/{name}/v={version:06d}"
-    df.write.mode("overwrite").parquet(path)
+    path = attempt_path(f"{root}/{name}", f"v={version:06d}")
+    df.write.parquet(path)
     write_commit(spark, root, name, version, batch_id, path, note=note)
     return spark.read.parquet(path)
 

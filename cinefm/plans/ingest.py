@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinefm.operators import ingest as ing
 from cinefm.plans.context import INGEST_CTES_SQL, ingest, publish, table
-from cinefm.session import new_work_dir
+from cinefm.session import attempt_path, new_work_dir
 from cinefm.sources.commits import write_commit
 from cinefm.sources.rating_log import append_ratings as append_batch
 from cinefm.sources.rating_log import read_log
@@ -26,15 +26,15 @@ def write_batch_outputs(spark: SparkSession, result: ing.IngestResult, batch_id:
     ``pending``. The folder is committed after every table is written.
     """
     root = root or new_work_dir(spark, "ingest")
-    base = f"{root}/batch={batch_id}"
-    result.rejects.write.mode("overwrite").parquet(f"{base}/rejects")
-    result.new_users.write.mode("overwrite").parquet(f"{base}/new_users")
-    result.log_rows().write.mode("overwrite").parquet(f"{base}/ratings")
-    ing.queue_examples(result.accepted).write.mode("overwrite").parquet(f"{base}/examples")
-    ing.pending_users(result.accepted).write.mode("overwrite").parquet(f"{base}/pending")
+    base = attempt_path(root, f"batch={batch_id}")
+    result.rejects.write.parquet(f"{base}/rejects")
+    result.new_users.write.parquet(f"{base}/new_users")
+    result.log_rows().write.parquet(f"{base}/ratings")
+    ing.queue_examples(result.accepted).write.parquet(f"{base}/examples")
+    ing.pending_users(result.accepted).write.parquet(f"{base}/pending")
     if seen is not None:
         ing.update_seen_items(seen, result.accepted.select("user_id", "movie_id")) \
-            .write.mode("overwrite").parquet(f"{base}/seen")
+            .write.parquet(f"{base}/seen")
     write_commit(spark, root, "ingest", 1, batch_id, base)
     return base
 
@@ -46,7 +46,7 @@ def quarantine_rating_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     result = ingest(spark, tables_dir)
     root = new_work_dir(spark, "quarantine")
-    result.rejects.write.mode("overwrite").parquet(f"{root}/rejects")
+    result.rejects.write.parquet(f"{root}/rejects")
     write_commit(spark, root, "rejects", 1, "batch", f"{root}/rejects")
     return spark.read.parquet(f"{root}/rejects")
 
@@ -99,7 +99,7 @@ def update_seen_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = ing.update_seen_items(stored, ingest(spark, tables_dir).accepted.select("user_id", "movie_id"))
     root = new_work_dir(spark, "seen")
     path = f"{root}/v=000001"
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.parquet(path)
     write_commit(spark, root, "seen", 1, "batch", path)
     return spark.read.parquet(path)
 

@@ -151,9 +151,10 @@ def checkpoint_rounds(spark: SparkSession, tables_dir: str, rounds: int = 5) ->
     root = new_work_dir(spark, "checkpoint_rounds")
     result = _warm_fit(spark, tables_dir, rounds, root)
     curve = {r["round"]: r["loss"] for r in result.curve.where(F.col("split") == "train").collect()}
+    paths = tr.round_paths(spark, root)
     rows = []
     for r in range(1, rounds + 1):
-        saved = spark.read.parquet(tr.checkpoint_path(root, r))
+        saved = spark.read.parquet(paths[r])
         stats = saved.agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("sw")).first()
         rows.append((r, int(stats["n"]), float(stats["sw"]), curve.get(r)))
     return spark.createDataFrame(rows, "round int, n_rows bigint, sum_w double, train_loss double")

@@ -29,9 +29,9 @@ def build_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = feat.build_examples_with_rejects(table(spark, tables_dir, "ratings"), table(spark, tables_dir, "movies"),
                                                table(spark, tables_dir, "users"))
     root = new_work_dir(spark, "examples")
-    checked.write.mode("overwrite").parquet(f"{root}/checked")
+    checked.write.parquet(f"{root}/checked")
     stored = spark.read.parquet(f"{root}/checked")
-    stored.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejects")
+    stored.where(F.col("reason").isNotNull()).write.parquet(f"{root}/rejects")
     write_commit(spark, root, "examples", 1, "log", f"{root}/checked")
     return stored.where(F.col("reason").isNull()).drop("reason")
 
@@ -40,11 +40,11 @@ def validate_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each queued example with the first reason it cannot be trained on; invalid ones are quarantined."""
     checked = feat.validate_examples(table(spark, tables_dir, "live_examples"), _n_features(spark, tables_dir))
     root = new_work_dir(spark, "queue_check")
-    checked.write.mode("overwrite").parquet(f"{root}/checked")
+    checked.write.parquet(f"{root}/checked")
     stored = spark.read.parquet(f"{root}/checked")
     queue = table(spark, tables_dir, "live_examples").dropDuplicates(["example_id"])
     queue.join(stored.where(F.col("reason").isNotNull()), "example_id") \
-        .write.mode("overwrite").parquet(f"{root}/quarantine")
+        .write.parquet(f"{root}/quarantine")
     write_commit(spark, root, "queue_check", 1, "queue", f"{root}/quarantine")
     return stored
 

@@ -68,6 +68,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def attempt_path(parent: str, name: str) -> str:
+    """A folder name under ``parent`` that no earlier attempt can have used.
+
+    Writers never overwrite or delete: each attempt writes a fresh folder,
+    and a commit marker names the folder that counts. Folders of failed
+    attempts are left for the operator to inspect or clear.
+    """
+    return f"{parent}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

@@ -8,10 +8,9 @@ rewritten.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from cinefm.session import attempt_path
 from cinefm.sources.commits import committed_batch, read_commits, write_commit
 from cinefm.sources.tables import RATINGS
 
@@ -24,8 +23,8 @@ def append_ratings(batch: DataFrame, root: str, batch_id) -> bool:
     if committed_batch(spark, root, KIND, batch_id) is not None:
         return False
     version = len(read_commits(spark, root, KIND)) + 1
-    path = os.path.join(root, f"batch={batch_id}")
-    batch.select(*[f.name for f in RATINGS.fields]).write.mode("overwrite").parquet(path)
+    path = attempt_path(root, f"batch={batch_id}")
+    batch.select(*[f.name for f in RATINGS.fields]).write.parquet(path)
     write_commit(spark, root, KIND, version, batch_id, path)
     return True
 

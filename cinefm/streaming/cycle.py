@@ -64,11 +64,11 @@ def run_cycle(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str,
     items = rec.candidate_items(movies)
     seen = log.unionByName(batch_ratings).select("user_id", "movie_id")
     picks = rec.refresh_recommendations(pending.select("user_id", "feature_id", "x"), items, published, seen, seed=seed)
-    picks.write.mode("overwrite").parquet(f"{folder}/picks")
+    picks.write.parquet(f"{folder}/picks")
     merged = rec.upsert_recommendations(current_lists(spark, root, tables["rec_lists"]), pending,
                                         spark.read.parquet(f"{folder}/picks"))
     lists = merged.groupBy("user_id").agg(F.collect_list("movie_id").alias("rec"))
-    lists.write.mode("overwrite").parquet(f"{folder}/rec_lists")
+    lists.write.parquet(f"{folder}/rec_lists")
 
 
 def update_cycle_stream(spark: SparkSession, events_path: str, tables: dict[str, DataFrame], root: str,

@@ -39,18 +39,18 @@ def ingest_micro_batch(spark: SparkSession, batch: DataFrame, users: DataFrame,
     if earlier:
         handled = spark.read.schema("event_id bigint").parquet(*[f"{p}/handled" for p in earlier])
         fresh = fresh.join(handled, "event_id", "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{folder}/events")
+    fresh.write.parquet(f"{folder}/events")
     events = spark.read.schema(RATING_EVENTS).parquet(f"{folder}/events")
     accounts = accounts_so_far(spark, users, earlier)
     result = ing.ingest_batch(events, accounts, movies, n_features_value(movies, accounts))
-    result.rejects.write.mode("overwrite").parquet(f"{folder}/rejects")
-    result.new_users.write.mode("overwrite").parquet(f"{folder}/new_users")
+    result.rejects.write.parquet(f"{folder}/rejects")
+    result.new_users.write.parquet(f"{folder}/new_users")
     result.accepted.select("event_id", "user_id", "movie_id", "rating", "ts", "new_user") \
-        .write.mode("overwrite").parquet(f"{folder}/accepted")
-    result.log_rows().write.mode("overwrite").parquet(f"{folder}/ratings")
-    ing.queue_examples(result.accepted).write.mode("overwrite").parquet(f"{folder}/examples")
-    ing.pending_users(result.accepted).write.mode("overwrite").parquet(f"{folder}/pending")
-    events.select("event_id").write.mode("overwrite").parquet(f"{folder}/handled")
+        .write.parquet(f"{folder}/accepted")
+    result.log_rows().write.parquet(f"{folder}/ratings")
+    ing.queue_examples(result.accepted).write.parquet(f"{folder}/examples")
+    ing.pending_users(result.accepted).write.parquet(f"{folder}/pending")
+    events.select("event_id").write.parquet(f"{folder}/handled")
 
 
 def ingest_stream(spark: SparkSession, events_path: str, users: DataFrame, movies: DataFrame, root: str,

@@ -26,7 +26,7 @@ def consume_queue(spark: SparkSession, queue_path: str, root: str,
         if earlier:
             seen = spark.read.schema(EXAMPLES).parquet(*[f"{p}/examples" for p in earlier]).select("example_id")
             fresh = fresh.join(seen, "example_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{folder}/examples")
+        fresh.write.parquet(f"{folder}/examples")
         if train is not None:
             train(spark.read.parquet(f"{folder}/examples"), batch_id)
 
