@@ -98,9 +98,10 @@ def check_events(events: DataFrame, users: DataFrame, movies: DataFrame) -> Data
         F.col("title").alias("movie_title"), "movie_id", F.col("pos").alias("mpos"), F.col("val").alias("mval")))
     with_movie = distinct.join(titles, "movie_title", "left")
     reason = reject_reason(with_movie, F.col("movie_id").isNotNull())
-    names = name_lookup(users).select(F.col("name").alias("user_name"), "user_id",
-                                      F.col("pos").alias("upos"), F.col("val").alias("uval"))
-    # Shared accounts are hot keys on this join; adaptive execution splits them.
+    names = broadcast_if_small(name_lookup(users).select(F.col("name").alias("user_name"), "user_id",
+                                                         F.col("pos").alias("upos"), F.col("val").alias("uval")))
+    # Shared accounts are hot keys on this join: broadcast within the size bound,
+    # beyond it adaptive execution splits the skewed partitions.
     return (with_movie.withColumn("reason", reason)
             .withColumn("rating_value", parse_decimal(F.col("rating")))
             .join(names, "user_name", "left"))
