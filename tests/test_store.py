@@ -28,6 +28,7 @@ def test_versions_commit_and_skip_repeats(spark, scratch):
     head = store.current_version(spark, scratch)
     assert head["version"] == 2 and head["k"] == 2 and head["n_features"] == 3 and head["batch_id"] == "b2"
     assert sorted(store.current_model(spark, scratch).collect()) == sorted(m2.collect())
+    assert sorted(store.current_model(spark, scratch, version=1).collect()) == sorted(m1.collect())
     # A version written without its marker (a failed publish) is never current.
     m2.write.parquet(os.path.join(scratch, "v=000003"))
     assert store.current_version(spark, scratch)["version"] == 2
