@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,23 @@ def daily_rating_summary(ratings: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("n_users"),
                  F.avg(F.when(finite, r)).alias("mean_rating"),
                  F.count(F.when(~on_scale, F.lit(1))).alias("n_off_scale")))
+
+
+def shard_balance(examples: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
+    """Per training shard: examples, distinct features touched and the share of all examples.
+
+    Shards are assigned as the trainer assigns them (a seeded hash of
+    example_id), so this shows, before a fit, whether each shard fits one
+    worker and how evenly the work spreads. Feature counts are distinct per
+    shard, so a hot feature counts once in every shard that touches it.
+    """
+    from cinefm.operators.training import assign_shards
+    sharded = assign_shards(examples.select("example_id", "pos"), n_shards, seed)
+    sizes = sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n_examples"))
+    touched = (sharded.select("shard", F.explode("pos").alias("feature_id")).distinct()
+               .groupBy("shard").agg(F.count(F.lit(1)).alias("n_features")))
+    # One row per shard, so this total over all rows spans only n_shards rows.
+    total = F.sum("n_examples").over(Window.partitionBy())
+    return (sizes.join(touched, "shard", "left")
+            .select("shard", "n_examples", F.coalesce("n_features", F.lit(0)).alias("n_features"),
+                    (F.col("n_examples") / total).alias("share")))

@@ -18,6 +18,12 @@ def daily_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.daily_rating_summary(table(spark, tables_dir, "ratings"))
 
 
+def shard_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How evenly the rating log's examples spread over the trainer's shards (one per core by default)."""
+    from cinefm.plans.scoring import log_examples
+    return mon.shard_balance(log_examples(spark, tables_dir), spark.sparkContext.defaultParallelism)
+
+
 RECOMMENDATION_COVERAGE_SQL = """
 WITH counts AS (
   SELECT movie_id, count(*) AS n_lists FROM (

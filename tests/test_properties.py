@@ -70,3 +70,17 @@ def test_picks_are_distinct_unseen_and_at_most_40(spark, sf001):
     assert all(r["n"] == r["d"] and r["n"] <= 40 for r in per_user.collect())
     ratings = spark.read.parquet(f"{sf001}/ratings.parquet").select("user_id", "movie_id")
     assert picks.join(ratings, ["user_id", "movie_id"]).count() == 0
+
+
+def test_shard_balance_accounts_for_every_example(spark):
+    from cinefm.operators import monitoring, training
+    rows = [(i, 1.0, [i % 7, 100 + i % 3], [1.0, 1.0]) for i in range(500)]
+    ex = spark.createDataFrame(rows, "example_id bigint, label double, pos array<bigint>, val array<double>")
+    got = {r["shard"]: r for r in monitoring.shard_balance(ex, 4, seed=2).collect()}
+    assert sum(r["n_examples"] for r in got.values()) == 500
+    assert abs(sum(r["share"] for r in got.values()) - 1.0) < 1e-12
+    sharded = training.assign_shards(ex, 4, 2).collect()
+    for shard, r in got.items():
+        mine = [x for x in sharded if x["shard"] == shard]
+        assert r["n_examples"] == len(mine)
+        assert r["n_features"] == len({p for x in mine for p in x["pos"]})
