@@ -28,7 +28,11 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the stored model as a new committed version and read it back through the store."""
+    """Publish the stored model as a new committed version and read it back through the store.
+
+    The save is issued twice with the same batch id, as a retried publish
+    would be; the second finds the batch committed and adds no version.
+    """
     root = new_work_dir(spark, "model_store")
     model = load_model(spark, tables_dir)
     store.save_model(model, root, "fm_model")
