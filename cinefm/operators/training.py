@@ -491,17 +491,27 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
     to_run = rounds - start_round + 1
     plan = (plan_shards(train_ex.select("shard", "example_id", "y", "pos", "val"), shards, persist=to_run > 1)
             if n_nonempty > 0 else None)
+    def finish(r: int, saved: DataFrame, path: str) -> list[tuple[int, str, float]]:
+        evaluate_now = (r - 1) % every == 0 or r == rounds
+        losses = evaluate_splits(saved, eval_ex, k, mode, model_rows) if evaluate_now else {}
+        commit_round(spark, root, r, losses, path)
+        return [(r, split, value) for split, value in losses.items()]
+
     if n_nonempty > 0:
-        for r in range(start_round, rounds + 1):
-            model, path = write_round(train_round(plan, model, cfg, n_nonempty, r, shards, model_rows), root, r)
-            evaluate_now = (r - 1) % every == 0 or r == rounds
-            losses = evaluate_splits(model, eval_ex, k, mode, model_rows) if evaluate_now else {}
-            commit_round(spark, root, r, losses, path)
-            for split, value in losses.items():
-                curve.append((r, split, value))
-            ran.append(r)
-            if stop_after is not None and r >= stop_after:
-                break
+        # A round's evaluation and marker need only that round's written model, so they run
+        # in a second driver thread while the next round trains. Each marker still follows
+        # its own model folder, and the run waits for every marker before returning.
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = []
+            for r in range(start_round, rounds + 1):
+                model, path = write_round(train_round(plan, model, cfg, n_nonempty, r, shards, model_rows), root, r)
+                pending.append(pool.submit(finish, r, model, path))
+                ran.append(r)
+                if stop_after is not None and r >= stop_after:
+                    break
+            for done_round in pending:
+                curve.extend(done_round.result())
     if plan is not None:
         plan.release()
     eval_ex.unpersist()
