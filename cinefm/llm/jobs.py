@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefm.llm import decontaminate, line_cleaning, piece_sampler, quality_ranker, token_counts, url_filter
+from cinefm.llm import decontaminate, line_cleaning, ngram_model, piece_sampler, quality_ranker, token_counts, url_filter
 
 URL_RULES = [
     url_filter.UrlRule("allow", "com/"),
@@ -66,3 +66,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie inside benchmark passages, and a digest of the items they come from."""
     found = decontaminate.find_contamination(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 chance of every document under a model of word pairs, learnt from six in seven of them."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    is_held_out = quality_ranker.held_out(F.col("doc_id"), 7, 2)
+    model = ngram_model.fit_pairs(docs.where(~is_held_out).select("text"))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id", is_held_out.alias("held_out"), "lm.n_tokens", "lm.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "lm.base_score", "lm.score")
