@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinefm.llm import decontaminate, line_cleaning, ngram_model, piece_sampler, quality_ranker, token_counts, url_filter
+from cinefm.llm import (
+    decontaminate,
+    jaccard_join,
+    line_cleaning,
+    line_dedup,
+    ngram_model,
+    passage_dedup,
+    piece_sampler,
+    quality_ranker,
+    token_counts,
+    url_filter,
+)
 
 URL_RULES = [
     url_filter.UrlRule("allow", "com/"),
@@ -76,3 +87,19 @@ def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_model.score_texts(docs, model).select(
         "doc_id", is_held_out.alias("held_out"), "lm.n_tokens", "lm.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "lm.base_score", "lm.score")
+
+
+def document_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document with lines that match an earlier line of the corpus, their numbers."""
+    return line_dedup.repeated_lines(_read(spark, tables_dir, "documents"))
+
+
+def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that stands in the corpus twice."""
+    return passage_dedup.repeated_passages(_read(spark, tables_dir, "documents"))
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to: 85% of their four-word shingles in common, in chains."""
+    found = jaccard_join.similar_groups(_read(spark, tables_dir, "documents"), percent=85, size=4)
+    return found.withColumnRenamed("component", "component_id")
