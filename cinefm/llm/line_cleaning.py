@@ -91,6 +91,8 @@ def clean_lines(docs: DataFrame, min_words: int = 20, max_repeated: float = 0.3,
     step = step.withColumn("base_failed", (F.col("n_words") < min_words)
                            | (F.col("n_repeat_words") * 100 > F.col("n_words") * round(100 * max_repeated)))
     left = F.length(F.coalesce("clean_text", F.lit("")))
-    return (step.withColumn("kept", ~F.col("base_failed") & (left >= F.length(text) * (1 - max_lost))
-                            & (F.col("_stutter") <= F.col("n_words") * max_stutter))
-            .drop("_stutter", "_windows", "_sorted", "_places"))
+    kept = ~F.col("base_failed") & (left >= F.length(text) * (1 - max_lost)) & (F.col("_stutter") <= F.col("n_words") * max_stutter)
+    step = step.withColumn("kept", F.coalesce(kept, F.lit(False)))
+    figures = ["clean_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    # Inlined from an array of one, so that a later filter on a figure does not repeat the work above for each of its terms.
+    return step.select(*[c for c in docs.columns if c not in figures], F.inline(F.array(F.struct(*figures))))
