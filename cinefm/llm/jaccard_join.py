@@ -39,6 +39,8 @@ from cinefm.session import ship_package
 _U = np.uint64
 #: Sets whose sizes differ by less than this factor are cut into the same number of cells.
 BAND = 1.6
+#: Bytes of a set's parity, which bounds its distance to another set before their shingles are compared.
+PARITY_BYTES = 256
 #: Cells beyond the necessary number, as a share; as many of the most common ones are left out.
 SPARE = 0.25
 
@@ -95,107 +97,153 @@ def _summaries(docs: DataFrame, size: int, percent: int, text: str, key: str) ->
 
 
 def _groups(summaries: DataFrame) -> DataFrame:
-    """(cell, rank, node, n) for the rarest necessary cells of every set; the lower the rank, the more sets have its cells."""
-    cells = summaries.where(F.size("cells") > 0).select("node", "n_shingles", F.explode("cells").alias("c")).select("node", "c.needed", "c.hashes", "n_shingles")
+    """(cell, rank, node) for the rarest necessary cells of every set; the lower the rank, the more sets have its cells."""
+    cells = summaries.where(F.size("cells") > 0).select("node", F.explode("cells").alias("c")).select("node", "c.needed", "c.hashes")
     flat = lambda column: [column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)]
     uses = summaries.sparkSession.sparkContext.broadcast(count_hashes(cells.select("hashes"), flat))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                part, out, nodes, ranks, sizes = batch.slice(at, 1000), [], [], [], []
-                for node, needed, hashes, n in zip(*part.columns, strict=True):
+                part, out, nodes, ranks = batch.slice(at, 1000), [], [], []
+                for node, needed, hashes in zip(*part.columns, strict=True):
                     own = hashes.values.to_numpy().view(np.uint64)
                     common = uses.value[slot_of(own)]
                     order = np.lexsort((own, common))[:needed.as_py()]
                     out.append(own[order])
-                    ranks.append(np.full(len(order), -np.log(common).mean()))
+                    ranks.append(np.full(len(order), round(-100 * np.log(common).mean())))
                     nodes.append(np.full(len(order), node.as_py(), np.int64))
-                    sizes.append(np.full(len(order), n.as_py(), np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64)), pa.array(np.concatenate(ranks).astype(np.float32)),
-                                                  pa.array(np.concatenate(nodes)), pa.array(np.concatenate(sizes))], ["cell", "rank", "node", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64)), pa.array(np.concatenate(ranks).astype(np.int16)),
+                                                  pa.array(np.concatenate(nodes))], ["cell", "rank", "node"])
 
-    return cells.mapInArrow(choose, "cell bigint, rank float, node bigint, n bigint")
+    return cells.mapInArrow(choose, "cell bigint, rank smallint, node bigint")
 
 
-def _elect(groups: DataFrame, pivots: int, reach: float) -> DataFrame:
-    """Pair the members of each cell with its first ``pivots`` members; groups stream by, of any size.
+def _first_pivots(groups: DataFrame) -> DataFrame:
+    """(cell, rank, node, pivot): each member of a cell but the first, which is its pivot. Groups stream by, of any size."""
 
-    ``groups`` has (cell, rank, node, n, far, root). Members that are connected
-    already (equal ``root``) are not paired, nor are those too far apart by their
-    sizes ``n`` or by their distances ``far`` to an earlier pivot. The first
-    member is paired with all. Returns (cell, rank, node, n, far, pivot); a row
-    without pivot is a member that has not been a pivot yet.
+    def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_cell = last_node = last_pivot = 0
+        begun = False
+        for batch in batches:
+            if not len(batch):
+                continue
+            cell, rank, node = (c.to_numpy() for c in batch.columns)
+            head = np.concatenate([[not begun or cell[0] != last_cell], cell[1:] != cell[:-1]])
+            again = ~head & (node == np.concatenate([[last_node], node[:-1]]))
+            at = np.maximum.accumulate(np.where(head, np.arange(len(cell)), -1))
+            pivot = np.where(at >= 0, node[np.maximum(at, 0)], last_pivot)
+            begun, last_cell, last_node, last_pivot = True, cell[-1], node[-1], pivot[-1]
+            out = ~head & ~again & (node != pivot)
+            yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (cell, rank, node, pivot)], ["cell", "rank", "node", "pivot"])
+
+    return (groups.repartition("cell").sortWithinPartitions("cell", "rank", "node")
+            .mapInArrow(elect, "cell bigint, rank smallint, node bigint, pivot bigint"))
+
+
+def _more_pivots(groups: DataFrame, pivots: int, reach: float) -> DataFrame:
+    """Pair the members of each cell with its first ``pivots`` members.
+
+    ``groups`` has (cell, rank, node, least, most, root); ``least`` and ``most``
+    bound the distance to the cell's first pivot. Members that are connected
+    already (equal ``root``) or too far apart by those bounds are not paired.
+    Returns the same columns with ``pivot``; a row without one is a member that
+    has not been a pivot yet.
     """
-    names, sent = ["cell", "rank", "node", "n", "far", "root"], ["cell", "rank", "node", "n", "far", "pivot"]
+    names = ["cell", "rank", "node", "least", "most", "root"]
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [np.zeros(0)] * 6
+        kept = None
         for batch in batches:
             if not len(batch):
                 continue
-            old = len(kept[0])
-            cell, rank, node, n, far, root = (np.concatenate([k.astype(c.dtype), c]) for k, c in
-                                           zip(kept, (batch.column(c).to_numpy() for c in names), strict=True))
-            fresh = np.ones(len(cell), bool)
-            fresh[1:] = (cell[1:] != cell[:-1]) | (node[1:] != node[:-1])
-            is_new = (np.arange(len(cell)) >= old)[fresh]
-            cell, rank, node, n, far, root = (x[fresh] for x in (cell, rank, node, n, far, root))
+            columns = [c.to_numpy() for c in batch.columns]
+            old = 0 if kept is None else len(kept[0])
+            columns = columns if kept is None else [np.concatenate(x) for x in zip(kept, columns, strict=True)]
+            cell, _, node, least, most, root = columns
             heads = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
             head = np.repeat(heads, np.diff(np.append(heads, len(cell))))
             place = np.arange(len(cell)) - head
+            place_new = np.where(np.arange(len(cell)) >= old, place, -1)
             for r in range(min(pivots, int(place.max()))):
-                at = np.flatnonzero(is_new & (place > r))
+                at = np.flatnonzero(place_new > r)
                 other = head[at] + r
-                near = (np.abs(far[at] - far[other]) <= reach) & (root[at] != root[other])
-                if pivots > 1:
-                    near &= np.minimum(n[at], n[other]) >= (1 - reach) * np.maximum(n[at], n[other])
+                near = (least[at] <= most[other] + reach) & (least[other] <= most[at] + reach) & (root[at] != root[other])
                 at, other = at[near], other[near]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (cell[at], rank[at], node[at], n[at], far[at], node[other])], sent)
-            at = np.flatnonzero(is_new & (place >= pivots))
-            yield pa.RecordBatch.from_arrays([*(pa.array(x[at]) for x in (cell, rank, node, n, far)), pa.nulls(len(at), pa.int64())], sent)
+                yield pa.RecordBatch.from_arrays([*(pa.array(x[at]) for x in columns), pa.array(node[other])], [*names, "pivot"])
+            at = np.flatnonzero(place_new >= pivots)
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[at]) for x in columns), pa.nulls(len(at), pa.int64())], [*names, "pivot"])
             last = slice(heads[-1], min(heads[-1] + pivots, len(cell)))
-            kept = [x[last] for x in (cell, rank, node, n, far, root)]
+            kept = [x[last] for x in columns]
 
-    return (groups.select(*names).repartition("cell").sortWithinPartitions("cell", "rank", "node")
-            .mapInArrow(elect, "cell bigint, rank float, node bigint, n bigint, far double, pivot bigint"))
+    return (groups.select(*names).repartition("cell").sortWithinPartitions("cell", "rank", "node").mapInArrow(
+        elect, "cell bigint, rank smallint, node bigint, least double, most double, root bigint, pivot bigint"))
+
+
+def _parity(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit: two parities differ in no more bits than the sets in shingles."""
+    odd = np.bincount((shingles >> _U(20) & _U(PARITY_BYTES * 8 - 1)).astype(np.int64), minlength=PARITY_BYTES * 8) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
 
 
 def _sets_of(docs: DataFrame, nodes: DataFrame, size: int, text: str) -> DataFrame:
-    """(node, shingles) of the sets that ``nodes`` names and of few others."""
+    """(node, n, parity, shingles) of the sets that ``nodes`` names and of few others."""
     wanted = docs.sparkSession.sparkContext.broadcast(filter_of(nodes, "node"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            nodes, sets = [], []
+            nodes, sizes, parities, sets = [], [], [], []
             for _, shingles in shingle_sets(batch.column(0), size):
                 node = set_digest(shingles)
                 if node not in seen and may_hold(wanted.value, np.array([node], np.int64).view(np.uint64))[0]:
                     seen.add(node)
                     nodes.append(node)
+                    sizes.append(len(shingles))
+                    parities.append(_parity(shingles))
                     sets.append(shingles.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parities, pa.binary()),
+                                              pa.array(sets, pa.binary())], ["node", "n", "parity", "shingles"])
 
-    return docs.select(text).mapInArrow(collect, "node bigint, shingles binary").dropDuplicates(["node"])
+    return docs.select(text).mapInArrow(collect, "node bigint, n bigint, parity binary, shingles binary").dropDuplicates(["node"])
 
 
-def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, pivot, common, together) for each pair: sizes of the intersection and the union."""
+def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, pivot, inside, least, most): whether a pair is linked, and bounds of its distance.
+
+    Shingles are compared only where sizes and parities allow a link; there the bounds are equal.
+    """
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("parity", "parity_b"))
+            n, m = (batch.column(c).to_numpy() for c in ("n", "n_b"))
+            differ = np.maximum(np.bitwise_count(a ^ b).sum(1, dtype=np.int64), np.abs(n - m))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("pivot"), pa.array(2 * differ / (n + m + differ))],
+                                             ["node", "pivot", "least"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            common, together = [], []
+            linked, far = [], []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 both = int(np.isin(a, b, assume_unique=True).sum())
-                common.append(both)
-                together.append(len(a) + len(b) - both)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(together, pa.int64())],
-                                             ["node", "pivot", "common", "together"])
-
-    return (pairs.join(sets, "node").join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("others")), "pivot")
-            .select("node", "pivot", "shingles", "others").mapInArrow(measure, "node bigint, pivot bigint, common bigint, together bigint"))
+                together = len(a) + len(b) - both
+                linked.append(both * 100 >= together * percent)
+                far.append(1 - both / together)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(far, pa.float64())],
+                                             ["node", "pivot", "inside", "least"])
+
+    small, whole = sets.select("node", "n", "parity"), sets.select("node", "shingles")
+    bounded = stored(pairs.join(small, "node").join(small.toDF("pivot", "n_b", "parity_b"), "pivot")
+                     .mapInArrow(bound, "node bigint, pivot bigint, least double"), "bounds")
+    near = F.col("least") <= 1 - percent / 100 + 1e-9
+    exact = (bounded.where(near).select("node", "pivot").join(whole, "node").join(whole.toDF("pivot", "others"), "pivot")
+             .select("node", "pivot", "shingles", "others").mapInArrow(measure, "node bigint, pivot bigint, inside boolean, least double"))
+    return (exact.withColumn("most", F.col("least"))
+            .unionByName(bounded.where(~near).withColumns({"inside": F.lit(False), "most": F.lit(1.0)})))
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -211,30 +259,28 @@ def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, text: str
     ship_package(docs.sparkSession)
     summaries = stored(_summaries(docs, size, percent, text, key), "shingle-sets")
     reach = 1 - percent / 100 + 1e-9
-    linked = F.col("common") * 100 >= F.col("together") * percent
-    groups = _groups(summaries).withColumns({"far": F.lit(0.0), "root": F.col("node")})
-    elected = stored(_elect(groups, 1, reach).where("pivot is not null"), "regions")
+    elected = stored(_first_pivots(_groups(summaries)), "regions")
     members = elected.select("node").unionByName(elected.select(F.col("pivot").alias("node")))
     sets = stored(_sets_of(docs, members, size, text), "compared-sets")
-    measured = stored(_measure(elected.select("node", "pivot").distinct(), sets), "distances")
-    links = measured.where(linked).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    measured = stored(_measure(elected.select("node", "pivot").distinct(), sets, percent), "distances")
+    roots = components(measured.where("inside").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
     # A region's members go on only where one of the others may be near enough to them.
-    placed = elected.drop("far").join(measured.select("node", "pivot", linked.alias("inside"), (1 - F.col("common") / F.col("together")).alias("far")),
-                                      ["node", "pivot"])
-    nearest = placed.where("not inside").groupBy("cell").agg(F.min("far").alias("nearest"))
-    waiting = placed.join(nearest, "cell").where(~F.col("inside") | (F.col("far") >= F.col("nearest") - reach)).select("cell", "rank", "node", "n", "far")
-    pivots, roots = 4, components(links)
+    placed = elected.join(measured, ["node", "pivot"])
+    nearest = placed.where("not inside").groupBy("cell").agg(F.min("least").alias("nearest"))
+    waiting = placed.join(nearest, "cell").where(~F.col("inside") | (F.col("most") >= F.col("nearest") - reach))
+    pivots = 4
     while True:
-        waiting = waiting.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        waiting = (waiting.select("cell", "rank", "node", "least", "most").join(roots, "node", "left")
+                   .withColumn("root", F.coalesce("root", "node")))
         apart = waiting.groupBy("cell").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("cell")
-        elected = stored(_elect(waiting.join(apart, "cell"), pivots, reach), "regions")
+        elected = stored(_more_pivots(waiting.join(apart, "cell"), pivots, reach), "regions")
         if elected.isEmpty():
             break
-        measured = stored(_measure(elected.where("pivot is not null").select("node", "pivot").distinct(), sets), "distances")
-        found = measured.where(linked).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+        measured = _measure(elected.where("pivot is not null").select("node", "pivot").distinct(), sets, percent)
+        found = stored(measured.where("inside").select(F.col("node").alias("a"), F.col("pivot").alias("b")), "links")
         if not found.isEmpty():
             roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
-        waiting = elected.where("pivot is null").drop("pivot")
+        waiting = elected.where("pivot is null")
         pivots *= 4
     named = summaries.select(key, "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.where("n_shingles > 0").groupBy("root").agg(F.min(key).alias("component"))
