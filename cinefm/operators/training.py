@@ -424,6 +424,27 @@ def commit_round(spark: SparkSession, root: str, round_no: int, losses: dict[str
      .coalesce(1).write.mode("append").json(os.path.join(root, "_rounds")))
 
 
+# Examples that one shard trains on at most, about; a shard is one task's group.
+EXAMPLES_PER_SHARD = 50_000
+MIN_SHARDS = 8
+
+
+def shard_count(n_examples: int) -> int:
+    """Shards for a training set: from its size alone, because moves are averaged over shards."""
+    return max(MIN_SHARDS, -(-n_examples // EXAMPLES_PER_SHARD))
+
+
+def _run_shards(spark: SparkSession, root: str, train: DataFrame, resume: bool) -> int:
+    """The shard count of the run under ``root``: the one it began with, or a new one that is stored with it."""
+    from cinefm.sources.commits import read_commits, write_commit
+    begun = read_commits(spark, root, "shards") if resume else []
+    if begun:
+        return int(begun[-1]["version"])
+    shards = shard_count(train.count())
+    write_commit(spark, root, "shards", shards, None, root)
+    return shards
+
+
 def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, model: DataFrame | None = None,
            rounds: int = 50, epochs: int = 5, alpha: float = 0.01, reg: float = 0.01, k: int = 4,
            mode: str = "reg", loss: str = "squared", n_shards: int | None = None, seed: int = 0,
@@ -449,7 +470,7 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
     else:
         model = grow_model(model, n_features, k, seed)
     cfg = TrainConfig(epochs=epochs, alpha=alpha, reg=reg, loss=loss, k=k, seed=seed)
-    shards = n_shards or spark.sparkContext.defaultParallelism
+    shards = n_shards or _run_shards(spark, root, train, resume)
     # Examples are written once per run with their shard, so rounds re-read them instead of re-deriving them.
     from cinefm.session import attempt_path
     ex_path = attempt_path(root, "examples")

@@ -73,28 +73,17 @@ def average_models(spark: SparkSession, tables_dir: str, n_shards: int = 4) -> D
     return tr.average_models(model, moves.select("feature_id", "dw", "dv"), max(p, 1), k)
 
 
-def adagrad_epoch_single_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One exact epoch of sparse AdaGrad over the usable queue in ascending example_id."""
-    model = load_model(spark, tables_dir)
-    k = model_k(model)
-    examples = (queue_usable(spark, tables_dir).withColumn("y", F.col("label"))
-                .withColumn("shard", F.lit(0).cast("bigint")))
-    cfg = tr.TrainConfig(epochs=1, alpha=0.01, reg=0.01, loss="squared", k=k, seed=SEED)
-    trained = tr.train_shards(examples, model, cfg, order="id").select("feature_id", "w", "v")
-    untouched = model.join(trained.select("feature_id"), "feature_id", "left_anti")
-    return trained.unionByName(untouched.select("feature_id", "w", "v"))
-
-
-def train_shards_sparse(spark: SparkSession, tables_dir: str, n_shards: int = 8, epochs: int = 5) -> DataFrame:
+def train_shards_sparse(spark: SparkSession, tables_dir: str, n_shards: int | None = None, epochs: int = 5) -> DataFrame:
     """Per-shard parameter moves of shuffled sparse AdaGrad on the usable queue."""
     model = load_model(spark, tables_dir)
     k = model_k(model)
-    examples = tr.assign_shards(queue_usable(spark, tables_dir).withColumn("y", F.col("label")), n_shards, SEED)
+    usable = queue_usable(spark, tables_dir).withColumn("y", F.col("label"))
+    examples = tr.assign_shards(usable, n_shards or tr.shard_count(usable.count()), SEED)
     cfg = tr.TrainConfig(epochs=epochs, alpha=0.01, reg=0.01, loss="squared", k=k, seed=SEED)
     return tr.train_shards(examples, model, cfg).select("shard", "feature_id", "dw", "dv")
 
 
-def train_shards_dense(spark: SparkSession, tables_dir: str, n_shards: int = 8, epochs: int = 5) -> DataFrame:
+def train_shards_dense(spark: SparkSession, tables_dir: str, n_shards: int | None = None, epochs: int = 5) -> DataFrame:
     """Per-shard moves of dense AdaGrad on embeddings: every entry is active, so zeros still decay.
 
     Examples are the embeddings (features 0..63) with target label mod 2;
@@ -110,7 +99,7 @@ def train_shards_dense(spark: SparkSession, tables_dir: str, n_shards: int = 8,
                      F.sequence(F.lit(0).cast("bigint"), (F.size(vec) - 1).cast("bigint")).alias("pos"),
                      vec.alias("val")))
     dense_model = model.where((F.col("feature_id") >= -1) & (F.col("feature_id") < 64))
-    examples = tr.assign_shards(dense, n_shards, SEED)
+    examples = tr.assign_shards(dense, n_shards or tr.shard_count(dense.count()), SEED)
     cfg = tr.TrainConfig(epochs=epochs, alpha=0.01, reg=0.01, loss="squared", k=k, seed=SEED)
     return tr.train_shards(examples, dense_model, cfg).select("shard", "feature_id", "dw", "dv")
 
@@ -123,26 +112,26 @@ def _fit(spark: SparkSession, tables_dir: str, mode: str, loss: str, rounds: int
                      alpha=0.01, reg=0.01, k=4, mode=mode, loss=loss, seed=SEED, every=every)
 
 
-def fit_fm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A regression model trained from a cold start on the whole rating log (loss recorded every 5 rounds)."""
-    return _fit(spark, tables_dir, "reg", "squared", every=5).model
+def fit_fm(spark: SparkSession, tables_dir: str, rounds: int = 50) -> DataFrame:
+    """A regression model trained from a cold start on the whole rating log."""
+    return _fit(spark, tables_dir, "reg", "squared", rounds).model
 
 
-def fit_fm_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A like / dislike classifier (rating >= 3.5) trained by logistic loss (loss recorded every 5 rounds)."""
-    return _fit(spark, tables_dir, "clf", "logistic", every=5).model
+def fit_fm_classifier(spark: SparkSession, tables_dir: str, rounds: int = 50) -> DataFrame:
+    """A like / dislike classifier (rating >= 3.5) trained by logistic loss."""
+    return _fit(spark, tables_dir, "clf", "logistic", rounds).model
 
 
-def loss_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+def loss_curve(spark: SparkSession, tables_dir: str, rounds: int = 50) -> DataFrame:
     """Training and validation MSE of the regression fit at round 0 and after every round."""
-    return _fit(spark, tables_dir, "reg", "squared").curve
+    return _fit(spark, tables_dir, "reg", "squared", rounds).curve
 
 
 def _warm_fit(spark: SparkSession, tables_dir: str, rounds: int, root: str, resume: bool = False,
               stop_after: int | None = None) -> tr.FitResult:
     model = load_model(spark, tables_dir)
     return tr.fit_fm(log_examples(spark, tables_dir), None, _n_features(spark, tables_dir), model,
-                     rounds=rounds, epochs=1, alpha=0.01, reg=0.01, k=model_k(model), mode="reg",
+                     rounds=rounds, epochs=5, alpha=0.01, reg=0.01, k=model_k(model), mode="reg",
                      loss="squared", seed=SEED, checkpoint_dir=root, resume=resume, stop_after=stop_after)
 
 

@@ -19,9 +19,11 @@ def daily_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How evenly the rating log's examples spread over the trainer's shards (one per core by default)."""
+    """How evenly the rating log's examples spread over the trainer's shards."""
+    from cinefm.operators.training import shard_count
     from cinefm.plans.scoring import log_examples
-    return mon.shard_balance(log_examples(spark, tables_dir), spark.sparkContext.defaultParallelism)
+    examples = log_examples(spark, tables_dir)
+    return mon.shard_balance(examples, shard_count(examples.count()))
 
 
 RECOMMENDATION_COVERAGE_SQL = """

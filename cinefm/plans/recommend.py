@@ -14,13 +14,6 @@ from cinefm.session import new_work_dir
 from cinefm.sources.tables import table_path
 
 
-def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every pending existing user paired with every eligible catalog movie."""
-    users = existing_pending_users(ingest(spark, tables_dir))
-    items = rec.candidate_items(table(spark, tables_dir, "movies"))
-    return rec.candidate_pairs(users, items).select("user_id", "feature_id", "movie_id")
-
-
 def top_k_per_user(spark: SparkSession, tables_dir: str, k: int = 350) -> DataFrame:
     """The k best-scoring eligible movies per pending user, ties to the lower movie id."""
     users = existing_pending_users(ingest(spark, tables_dir))
@@ -169,9 +162,6 @@ pend AS (
 def _with(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
-CANDIDATE_PAIRS_SQL = _with(INGEST_CTES_SQL, PARSED_MOVIES_CTE_SQL, PENDING_EXISTING_CTE_SQL, CANDIDATE_SCORES_CTES_SQL) + """
-SELECT pend.user_id, pend.upos AS feature_id, cand.movie_id FROM pend CROSS JOIN cand"""
-
 TOP_K_PER_USER_SQL = _with(INGEST_CTES_SQL, PARSED_MOVIES_CTE_SQL, PENDING_EXISTING_CTE_SQL, CANDIDATE_SCORES_CTES_SQL) + """
 SELECT user_id, movie_id, score, rank FROM ranked"""
 

@@ -3,10 +3,11 @@
 Each cycle: ingest the batch (rejects, new accounts, log rows, queued
 examples); retrain the current model one round on the queue; publish the
 model as a new version; score the catalog for the batch's users with the
-new model; merge their lists into the stored ones; write the merged lists
-as a new version; and commit the cycle last. A cycle that fails before its
-commit leaves the previous model and lists current, and a redelivered batch
-whose cycle committed is skipped.
+new model; merge their lists into the stored ones; and commit the cycle last.
+The model and the lists lie in the cycle's own folder, which its one marker
+names. Readers find both through that marker, so they change together. A cycle
+that fails before it leaves the previous model and lists current, its retry
+starts from them again, and a redelivered batch whose cycle committed is skipped.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from cinefm.operators import training as tr
 from cinefm.plans.context import table
 from cinefm.session import new_work_dir
 from cinefm.sources import model_store as store
-from cinefm.sources.commits import read_commits
 from cinefm.sources.tables import EXAMPLES, RATINGS, REC_LISTS, table_path
 from cinefm.streaming.common import committed_folders, run_exactly_once, stream_source
 from cinefm.streaming.ingest import accounts_so_far, ingest_micro_batch
@@ -36,6 +36,12 @@ def current_lists(spark: SparkSession, root: str, stored: DataFrame) -> DataFram
     return spark.read.schema(REC_LISTS).parquet(f"{folders[-1]}/rec_lists")
 
 
+def current_cycle_model(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """The model of the latest committed cycle, or the stored model before the first one."""
+    folders = committed_folders(spark, root, "cycle")
+    return store.current_model(spark, f"{folders[-1]}/model") if folders else stored
+
+
 def run_cycle(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, root: str,
               tables: dict[str, DataFrame], seed: int = 42) -> None:
     """One daily cycle over ``batch``; outputs go below ``folder`` before the cycle commits."""
@@ -52,13 +58,11 @@ def run_cycle(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str,
     if not earlier:
         queue = queue.unionByName(tables["live_examples"])
     n_features = feat.n_features_value(movies, accounts)
-    model_root = os.path.join(root, "models")
-    head = store.current_version(spark, model_root)
-    model = spark.read.parquet(head["path"]) if head else tables["fm_model"]
+    model = current_cycle_model(spark, root, tables["fm_model"])
     valid = feat.usable_examples(queue.where(F.col("pos").isNotNull()), None)
     trained = tr.retrain_incremental(valid, model, n_features, seed=0,
                                      checkpoint_dir=os.path.join(folder, "training"))
-    published = store.save_model(trained.model, model_root, batch_id)
+    published = store.save_model(trained.model, f"{folder}/model", batch_id)
     pending = (spark.read.parquet(f"{folder}/pending").join(accounts.select("user_id", F.col("val").alias("x")),
                                                               "user_id"))
     items = rec.candidate_items(movies)
@@ -86,7 +90,7 @@ def update_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily cycle over the day's submissions: the merged lists of the committed version.
 
     Returns one row per (user_id, movie_id) of the lists after the cycle,
-    with the model version the lists were scored with.
+    with the number of the cycle, from 1, whose model scored the lists.
     """
     from cinefm.sources.tables import RATING_EVENTS
     names = ["movies", "users", "ratings", "live_examples", "fm_model", "rec_lists"]
@@ -94,7 +98,6 @@ def update_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables["rating_events_schema"] = RATING_EVENTS
     root = new_work_dir(spark, "cycle")
     lists = update_cycle_stream(spark, table_path(tables_dir, "rating_events"), tables, root)
-    version = read_commits(spark, os.path.join(root, "models"), "model")
-    model_version = int(version[-1]["version"]) if version else 0
+    model_version = len(committed_folders(spark, root, "cycle"))
     return lists.select("user_id", F.explode("rec").alias("movie_id"),
                         F.lit(model_version).cast("bigint").alias("model_version"))

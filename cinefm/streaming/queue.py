@@ -6,7 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinefm.operators.features import n_features_value, usable_examples
+from cinefm.operators.training import retrain_incremental
+from cinefm.plans.context import table
 from cinefm.session import new_work_dir
+from cinefm.sources import model_store as store
+from cinefm.sources.commits import committed_batch, write_commit
 from cinefm.sources.tables import EXAMPLES, table_path
 from cinefm.streaming.common import committed_folders, read_committed, run_exactly_once, stream_source
 
@@ -18,9 +23,15 @@ def consume_queue(spark: SparkSession, queue_path: str, root: str,
     Within a micro-batch repeated rows of one example_id count once; an
     example already handed over in an earlier micro-batch is not handed
     again. ``train(examples, batch_id)`` runs before the batch commits, so
-    the offset only moves past examples whose training has committed.
+    the offset only moves past examples whose training has committed. Training
+    has its own marker per batch: if only the batch's marker is lost, the retry
+    takes over the trained examples and does not train again.
     """
     def handle(batch: DataFrame, batch_id: int, folder: str) -> None:
+        trained = committed_batch(spark, root, "training", batch_id)
+        if trained is not None:
+            spark.read.schema(EXAMPLES).parquet(f"{trained['path']}/examples").write.parquet(f"{folder}/examples")
+            return
         fresh = batch.dropDuplicates(["example_id"])
         earlier = committed_folders(spark, root, "queue")
         if earlier:
@@ -29,14 +40,34 @@ def consume_queue(spark: SparkSession, queue_path: str, root: str,
         fresh.write.parquet(f"{folder}/examples")
         if train is not None:
             train(spark.read.parquet(f"{folder}/examples"), batch_id)
+        write_commit(spark, root, "training", batch_id, str(batch_id), folder)
 
     run_exactly_once(stream_source(spark, queue_path, EXAMPLES, files_per_batch), root, "queue", handle)
     return read_committed(spark, root, "queue", "examples", EXAMPLES)
 
 
+def model_trainer(spark: SparkSession, model: DataFrame, n_features: int, root: str) -> Callable[[DataFrame, int], None]:
+    """A trainer for :func:`consume_queue`: one warm-started round per batch, published under ``root`` by batch id.
+
+    A batch whose model is published already is not trained on again.
+    """
+    def train(examples: DataFrame, batch_id: int) -> None:
+        if committed_batch(spark, root, store.KIND, batch_id) is not None:
+            return
+        head = store.current_version(spark, root)
+        start = spark.read.parquet(head["path"]) if head else model
+        fit = retrain_incremental(usable_examples(examples, None), start, n_features)
+        store.save_model(fit.model, root, batch_id)
+
+    return train
+
+
 def consume_new_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every queued example handed to training once, read as a stream with a checkpoint."""
-    return consume_queue(spark, table_path(tables_dir, "live_examples"), new_work_dir(spark, "queue_stream"))
+    """Every queued example handed once to the incremental trainer, read as a stream with a checkpoint."""
+    root = new_work_dir(spark, "queue_stream")
+    n_features = n_features_value(table(spark, tables_dir, "movies"), table(spark, tables_dir, "users"))
+    train = model_trainer(spark, table(spark, tables_dir, "fm_model"), n_features, f"{root}/models")
+    return consume_queue(spark, table_path(tables_dir, "live_examples"), root, train)
 
 
 # DuckDB SQL: every distinct queued example, as stored.

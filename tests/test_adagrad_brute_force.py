@@ -38,13 +38,26 @@ def _epoch(examples, params, k, alpha=0.01, reg=0.01):
     return w, v
 
 
+def _one_shard_epoch(spark, tables_dir):
+    """The trainer's kernel over the whole small queue as one shard, in ascending example_id."""
+    from pyspark.sql import functions as F
+
+    from cinefm.operators import training
+    from cinefm.plans.scoring import queue_usable
+    examples = queue_usable(spark, tables_dir).withColumns({"y": F.col("label"), "shard": F.lit(0).cast("bigint")})
+    model = model_jobs.load_model(spark, tables_dir)
+    config = training.TrainConfig(epochs=1, alpha=0.01, reg=0.01, loss="squared", k=5, seed=42)
+    trained = training.train_shards(examples, model, config, order="id").select("feature_id", "w", "v")
+    return trained.unionByName(model.join(trained.select("feature_id"), "feature_id", "left_anti").select("feature_id", "w", "v"))
+
+
 def test_single_shard_epoch_matches_plain_python(spark, sf001):
     con = duck(sf001)
     examples = con.execute(QUEUE_CTES_SQL + " SELECT example_id, label, pos, val FROM usable ORDER BY example_id") \
         .fetchall()
     params = {r[0]: (r[1], r[2]) for r in con.execute("SELECT feature_id, w, v FROM fm_model").fetchall()}
     w, v = _epoch(examples, params, 5)
-    got = {r["feature_id"]: r for r in model_jobs.adagrad_epoch_single_shard(spark, sf001).collect()}
+    got = {r["feature_id"]: r for r in _one_shard_epoch(spark, sf001).collect()}
     assert set(got) == set(w)
     for f in w:
         assert abs(got[f]["w"] - w[f]) < 1e-9

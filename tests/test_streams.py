@@ -147,10 +147,53 @@ def test_daily_cycle_commits_once_per_batch(spark, scratch, sf001):
     root = os.path.join(scratch, "cycle")
     lists = update_cycle_stream(spark, src, tables, root)
     cycles = read_commits(spark, root, "cycle")
-    models = read_commits(spark, os.path.join(root, "models"), "model")
+    models = [m for c in cycles for m in read_commits(spark, f"{c['path']}/model", "model")]
     assert [c["version"] for c in cycles] == [0, 1]
-    assert [m["version"] for m in models] == [1, 2] and {m["k"] for m in models} == {5}
+    assert len(models) == 2 and {m["k"] for m in models} == {5}
     assert all(len(r["rec"]) == len(set(r["rec"])) for r in lists.collect())
     again = update_cycle_stream(spark, src, tables, root)
     assert len(read_commits(spark, root, "cycle")) == 2
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, lists.collect()))
+
+
+def test_failed_scoring_leaves_model_and_lists_current(spark, scratch, sf001, monkeypatch):
+    from cinefm.operators import recommend
+    from cinefm.plans.context import table
+    from cinefm.sources.tables import RATING_EVENTS
+    from cinefm.streaming.cycle import current_cycle_model, current_lists, update_cycle_stream
+
+    src = os.path.join(scratch, "day")
+    _write_files(src, [pq.read_table(os.path.join(sf001, "rating_events.parquet"))])
+    tables = {n: table(spark, sf001, n) for n in ["movies", "users", "ratings", "live_examples", "fm_model", "rec_lists"]}
+    tables["rating_events_schema"] = RATING_EVENTS
+    root, unbroken = os.path.join(scratch, "broken"), os.path.join(scratch, "unbroken")
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("scoring failed")  # made-up failure for this test
+
+    with monkeypatch.context() as patch:
+        patch.setattr(recommend, "refresh_recommendations", fail)
+        with pytest.raises(Exception, match="scoring failed"):
+            update_cycle_stream(spark, src, tables, root)
+    assert current_cycle_model(spark, root, tables["fm_model"]) is tables["fm_model"]
+    assert current_lists(spark, root, tables["rec_lists"]) is tables["rec_lists"]
+    rows = lambda df: sorted((r["user_id"], sorted(r["rec"])) for r in df.collect())
+    assert rows(update_cycle_stream(spark, src, tables, root)) == rows(update_cycle_stream(spark, src, tables, unbroken))
+
+
+def test_lost_queue_marker_does_not_train_again(spark, scratch, monkeypatch):
+    from cinefm.streaming import common
+
+    src, root, handed = os.path.join(scratch, "lost"), os.path.join(scratch, "lost_state"), []
+    _write_files(src, [pa.table({"example_id": pa.array([1, 2]), "label": pa.array([4.0, 3.0]), "pos": pa.array([[0], [1]], pa.list_(pa.int64())),
+                                 "val": pa.array([[1.0], [1.0]], pa.list_(pa.float64()))})])
+    train = lambda examples, batch_id: handed.extend(r["example_id"] for r in examples.collect())
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("marker lost")  # made-up failure for this test
+
+    with monkeypatch.context() as patch:
+        patch.setattr(common, "write_commit", fail)
+        with pytest.raises(Exception, match="marker lost"):
+            consume_queue(spark, src, root, train)
+    assert sorted(r["example_id"] for r in consume_queue(spark, src, root, train).collect()) == [1, 2] == sorted(handed)
