@@ -5,6 +5,10 @@ their sets reaches a threshold. Matches come from a prefix-filtered join: words
 are ordered by rarity, and lines that match share one of their few rarest words.
 Lengths, the shared word's places and a 128-bit parity of the sets bound the
 overlap before any words are compared; none of these can miss a match.
+
+One earlier match is enough to remove a line. So each line is first compared with
+only a few earlier candidates per shared word, and with all others only if none of
+those matches. A family of near copies then costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -13,30 +17,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefm.llm.hash_tables import count_hashes, filter_of, may_hold, slot_of
+from cinefm.llm.hash_tables import COUNTERS, count_hashes, filter_of, may_hold, slot_of
 from cinefm.llm.stored import stored
 from cinefm.llm.words import SPACE_SEPARATED, find_words, hash_spans, mix, text_blocks, word_hashes
 from cinefm.session import ship_package
 
 _U = np.uint64
 _BREAK = 10
+_SLOT_BITS = COUNTERS.bit_length() - 1
+#: Earlier candidates that a line is first compared with, for each word it shares with them.
+FIRST_TRIES = 3
 
 
 class _Lines:
-    """The lines of a block that have enough words: text, number, distinct words and a digest of each."""
+    """The lines of a block that have enough words: text, number, distinct words and a digest of each.
+
+    Words stand in the order of their hashes, or of ``ranks``, which has a rank for each of their slots.
+    """
 
-    def __init__(self, offsets: np.ndarray, data: np.ndarray, min_words: int, uses: np.ndarray | None = None):
+    def __init__(self, offsets: np.ndarray, data: np.ndarray, min_words: int, ranks: np.ndarray | None = None):
         starts, ends, _ = find_words(data, offsets, SPACE_SEPARATED)
         words = hash_spans(data, starts, ends)
         # A line starts after each break and with each text; texts may be empty and share their start.
         breaks = np.flatnonzero(data == _BREAK)
         begins = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
         line = np.searchsorted(begins, starts, "right") - 1
-        keys = (words, line) if uses is None else (words, uses[slot_of(words)], line)
-        order = np.lexsort(keys)
+        # One number to sort by: the line, then the rank in place of the hash's top bits, then the rest of the hash.
+        by = words if ranks is None else (ranks[slot_of(words)] << _U(64 - _SLOT_BITS)) | (words & _U((1 << 64 - _SLOT_BITS) - 1))
+        line_bits = max(1, int(line[-1]).bit_length()) if len(line) else 1
+        order = np.argsort((line.astype(np.uint64) << _U(64 - line_bits)) | (by >> _U(line_bits)))
         words, line = words[order], line[order]
         fresh = np.ones(len(words), bool)
         fresh[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
@@ -58,21 +71,30 @@ def _need(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-(a + b) * percent // (100 + percent))
 
 
-def _prefixes(docs: DataFrame, percent: int, min_words: int, text: str) -> DataFrame:
-    """(word, node, size, place, parity) for the rarest words of each distinct line that a match must share one of."""
+def _prefixes(docs: DataFrame, percent: int, min_words: int, text: str, key: str) -> DataFrame:
+    """(word, key, line, node, size, place, high, low) for the rarest words of each distinct line that a match must share one of."""
     counts = count_hashes(docs.select(text), lambda texts: (w for _, _, w in word_hashes(texts, SPACE_SEPARATED)))
-    uses = docs.sparkSession.sparkContext.broadcast(counts)
+    ranks = np.empty(COUNTERS, np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
+    ranks = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
+        seen, top = np.zeros(0, np.int64), None
         for batch in batches:
-            for _, offsets, data in text_blocks(batch.column(0)):
-                lines = _Lines(offsets, data, min_words, uses.value)
+            if not len(batch):
+                continue
+            # Rows whose key is the largest so far: a line that the task has seen already is no new first one there.
+            keys = batch.column(0) if top is None else pa.concat_arrays([top, batch.column(0)])
+            rank = pc.rank(keys, null_placement="at_start", tiebreaker="dense").to_numpy()
+            in_order = (rank == np.maximum.accumulate(rank))[len(keys) - len(batch):]
+            top = keys.slice(int(rank.argmax()), 1)
+            for row, offsets, data in text_blocks(batch.column(1)):
+                lines = _Lines(offsets, data, min_words, ranks.value)
                 if not len(lines.node):
                     continue
-                first = np.zeros(len(lines.node), bool)
-                first[np.unique(lines.node, return_index=True)[1]] = True
-                first &= ~np.isin(lines.node, seen)
+                fresh = np.zeros(len(lines.node), bool)
+                fresh[np.unique(lines.node, return_index=True)[1]] = True
+                fresh = fresh & ~np.isin(lines.node, seen) | ~in_order[row + lines.text]
                 seen = np.union1d(seen, lines.node)[-1_000_000:]
                 place = np.arange(len(lines.words)) - np.repeat(lines.heads, lines.size)
                 bit = _U(1) << (lines.words & _U(63))
@@ -80,26 +102,46 @@ def _prefixes(docs: DataFrame, percent: int, min_words: int, text: str) -> DataF
                 parity = [np.bitwise_xor.reduceat(np.where(half, bit, _U(0)), lines.heads) for half in (high, ~high)]
                 keep = lines.size - -(-lines.size * percent // 100) + 1
                 own = np.repeat(np.arange(len(lines.node)), lines.size)
-                out = np.flatnonzero((place < keep[own]) & first[own])
+                out = np.flatnonzero((place < keep[own]) & fresh[own])
                 own = own[out]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    lines.words[out].view(np.int64), lines.node[own], lines.size[own].astype(np.int32), place[out].astype(np.int32),
-                    parity[0][own].view(np.int64), parity[1][own].view(np.int64))], ["word", "node", "size", "place", "high", "low"])
+                columns = (lines.number[own].astype(np.int32), lines.node[own], lines.size[own].astype(np.int32), place[out].astype(np.int32),
+                           parity[0][own].view(np.int64), parity[1][own].view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lines.words[out].view(np.int64)), batch.column(0).take(pa.array(row + lines.text[own])), *map(pa.array, columns)],
+                    ["word", "key", "line", "node", "size", "place", "high", "low"])
+
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, text).mapInArrow(cut, f"word bigint, key {kind}, line int, node bigint, size int, place int, high bigint, low bigint")
 
-    return docs.select(text).mapInArrow(cut, "word bigint, node bigint, size int, place int, high bigint, low bigint")
 
+def _candidates(prefixes: DataFrame, percent: int, tries: int | None, late: np.ndarray | None = None) -> DataFrame:
+    """(early, late) for lines that share a prefix word and that no bound rules out. Words stream by, shortest lines first.
 
-def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
-    """(a, b) for lines that share a prefix word and that no bound rules out. Words stream by, shortest lines first."""
+    With ``tries``, each word gives a line about that many earlier candidates; if it has more, it
+    is also paired with itself. With ``late``, only later lines that this filter holds are paired.
+    """
+    wanted = None if late is None else prefixes.sparkSession.sparkContext.broadcast(late)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
+        kept = last_one = None
         for batch in batches:
             if not len(batch):
                 continue
-            columns = [c.to_numpy() for c in batch.columns]
-            old = 0 if kept is None else len(kept[0])
-            word, node, size, place, high, low = columns if kept is None else [np.concatenate(x) for x in zip(kept, columns, strict=True)]
+            # Equal lines stand together, the first of them in front.
+            word, node = (batch.column(c).to_numpy() for c in ("word", "node"))
+            fresh = np.concatenate([[last_one != (word[0], node[0])], (word[1:] != word[:-1]) | (node[1:] != node[:-1])])
+            last_one = word[-1], node[-1]
+            batch = batch.filter(pa.array(fresh))
+            if not len(batch):
+                continue
+            table = pa.Table.from_batches([batch]).append_column("tried", pa.array(np.zeros(len(batch), np.int32)))
+            old = 0 if kept is None else len(kept)
+            table = table if kept is None else pa.concat_tables([kept, table])
+            word, line, node, size, place, high, low, tried = (table.column(c).to_numpy() for c in ("word", "line", "node", "size", "place", "high", "low", "tried"))
+            tried = tried.copy()
+            key = pc.rank(table.column("key"), null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+            position = (key << 32) + line
+            asked = np.ones(len(word), bool) if wanted is None else may_hold(wanted.value, node.view(np.uint64))
             live, step = np.arange(len(word)), 0
             while len(live):
                 step += 1
@@ -107,23 +149,30 @@ def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
                 live = live[(word[live] == word[live + step]) & (size[live] * 100 >= size[live + step] * percent)]
                 a = live[live + step >= old]
                 b = a + step
+                after = np.where(position[a] > position[b], a, b)
+                open_ = asked[after] if tries is None else tried[after] <= tries
+                a, b, after = a[open_], b[open_], after[open_]
                 need = _need(size[a], size[b], percent)
-                fits = (np.minimum(size[a] - place[a], size[b] - place[b]) >= need) & (node[a] != node[b])
-                a, b, need = a[fits], b[fits], need[fits]
+                fits = np.minimum(size[a] - place[a], size[b] - place[b]) >= need
+                a, b, after, need = a[fits], b[fits], after[fits], need[fits]
                 differ = np.bitwise_count((high[a] ^ high[b]).view(np.uint64)) + np.bitwise_count((low[a] ^ low[b]).view(np.uint64))
                 fits = differ <= size[a] + size[b] - 2 * need
-                a, b = node[a[fits]], node[b[fits]]
+                a, b, after = a[fits], b[fits], after[fits]
                 if len(a):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                    before = a + b - after
+                    if tries is not None:
+                        before = np.where(tried[after] < tries, before, after)
+                        np.add.at(tried, after, 1)
+                    yield pa.RecordBatch.from_arrays([pa.array(node[before]), pa.array(node[after])], ["early", "late"])
             last = np.flatnonzero((word == word[-1]) & (size * 100 >= size[-1] * percent))
-            kept = [x[last] for x in (word, node, size, place, high, low)]
+            kept = table.set_column(table.schema.get_field_index("tried"), "tried", pa.array(tried)).take(pa.array(last)).combine_chunks()
 
-    return prefixes.repartition("word").sortWithinPartitions("word", "size").mapInArrow(pair, "a bigint, b bigint").distinct()
+    return prefixes.repartition("word").sortWithinPartitions("word", "size", "node", "key", "line").mapInArrow(pair, "early bigint, late bigint").distinct()
 
 
 def _matches(docs: DataFrame, pairs: DataFrame, percent: int, min_words: int, text: str) -> DataFrame:
     """The pairs whose words really reach the threshold."""
-    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node"))
+    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(pairs.select(F.explode(F.array("early", "late")).alias("node")), "node"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,11 +190,11 @@ def _matches(docs: DataFrame, pairs: DataFrame, percent: int, min_words: int, te
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 both = len(set(a.tolist()).intersection(b.tolist()))
                 good.append(both * 100 >= (len(a) + len(b) - both) * percent)
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            yield batch.select(["early", "late"]).filter(pa.array(good, pa.bool_()))
 
     words = docs.select(text).mapInArrow(collect, "node bigint, words binary").dropDuplicates(["node"])
-    return (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
-            .select("a", "b", "words_a", "words_b").mapInArrow(verify, "a bigint, b bigint"))
+    return (pairs.join(words.toDF("early", "words_a"), "early").join(words.toDF("late", "words_b"), "late")
+            .select("early", "late", "words_a", "words_b").mapInArrow(verify, "early bigint, late bigint"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -168,10 +217,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 3, text:
     kind = docs.schema[key].dataType.simpleString()
     lines = stored(docs.select(key, text).mapInArrow(list_lines, f"key {kind}, line int, node bigint"), "lines")
     firsts = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("first"))
-    pairs = stored(_candidates(_prefixes(docs, percent, min_words, text), percent), "line-pairs")
-    matches = stored(_matches(docs, pairs, percent, min_words, text), "line-matches")
-    ends = matches.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-    later = ends.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("node")).distinct()
+    prefixes = _prefixes(docs, percent, min_words, text, key)
+    pairs = stored(_candidates(prefixes, percent, FIRST_TRIES), "line-pairs")
+    later = stored(_matches(docs, pairs.where("early != late"), percent, min_words, text).select(F.col("late").alias("node")).distinct(), "line-matches")
+    # Lines with more candidates than were tried, of which none matched.
+    undecided = stored(pairs.where("early = late").select(F.col("late").alias("node")).join(later, "node", "left_anti"), "undecided-lines")
+    if not undecided.isEmpty():
+        rest = stored(_candidates(prefixes, percent, None, filter_of(undecided, "node")), "line-pairs")
+        later = later.unionByName(_matches(docs, rest, percent, min_words, text).select(F.col("late").alias("node"))).distinct()
     keep = firsts.join(later.withColumn("later", F.lit(True)), "node", "left")
     return (lines.join(keep, "node").where(F.col("later").isNotNull() | ~F.struct("key", "line").eqNullSafe(F.col("first")))
             .groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_set("line")).alias("lines")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -51,6 +52,17 @@ def test_similar_groups(docs):
     assert Counter(map(tuple, got)) == Counter((r.doc_id, len(s), least[c]) for r, s, c in zip(rows, sets, root, strict=True))
 
 
+def test_lines_around_the_threshold(spark):
+    # Made-up lines that each change some words of one line, so that a part of all pairs matches; keys are out of order.
+    draw = random.Random(3)
+    rows = [((i * 37) % 301, " ".join(f"w{j}" if draw.random() < 0.89 else f"v{draw.randrange(99)}" for j in range(20))) for i in range(300)]
+    sets = {k: set(text.split()) for k, text in rows}
+    expected = {k for k, a in sets.items() if any(j < k and len(a & b) * 100 >= 80 * len(a | b) for j, b in sets.items())}
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert 0 < len(expected) < 299
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == expected
+
+
 def test_repeated_lines(docs):
     lines = sorted({((r.doc_id is not None, r.doc_id or 0), i, frozenset(w)) for r in docs.collect()
                     for i, line in enumerate((r.text or "").split("\n")) if len(set(w := words(line))) >= 3}, key=lambda x: x[:2])
