@@ -39,7 +39,7 @@ from cinefm.session import ship_package
 _U = np.uint64
 #: Sets whose sizes differ by less than this factor are cut into the same number of cells.
 BAND = 1.6
-#: Bytes of a set's parity, which bounds its distance to another set before their shingles are compared.
+#: Least bytes of a set's parity, which bounds its distance to another set before their shingles are compared.
 PARITY_BYTES = 256
 #: Cells beyond the necessary number, as a share; as many of the most common ones are left out.
 SPARE = 0.25
@@ -181,11 +181,22 @@ def _more_pivots(groups: DataFrame, pivots: int, reach: float) -> DataFrame:
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    """Whether an odd number of shingles falls on each bit: two parities differ in no more bits than the sets in shingles."""
-    odd = np.bincount((shingles >> _U(20) & _U(PARITY_BYTES * 8 - 1)).astype(np.int64), minlength=PARITY_BYTES * 8) & 1
+    """Whether an odd number of shingles falls on each bit: two parities differ in no more bits than the sets in shingles.
+
+    Larger sets have more bits, at least two for each shingle, so that the bound stays sharp.
+    """
+    bits = max(PARITY_BYTES * 8, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> _U(20) & _U(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def _parity_distance(a: bytes, b: bytes) -> int:
+    """Bits in which two parities differ; the longer one is folded to the length of the other."""
+    words = min(len(a), len(b)) // 8
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, words)) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum(dtype=np.int64))
+
+
 def _sets_of(docs: DataFrame, nodes: DataFrame, size: int, text: str) -> DataFrame:
     """(node, n, parity, shingles) of the sets that ``nodes`` names and of few others."""
     wanted = docs.sparkSession.sparkContext.broadcast(filter_of(nodes, "node"))
@@ -208,6 +219,17 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, size: int, text: str) -> DataFra
     return docs.select(text).mapInArrow(collect, "node bigint, n bigint, parity binary, shingles binary").dropDuplicates(["node"])
 
 
+def _only(sets: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
+    """The sets that ``column`` of ``pairs`` names and few others, so that a join need not shuffle them all."""
+    wanted = sets.sparkSession.sparkContext.broadcast(filter_of(pairs, column))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(wanted.value, batch.column("node").to_numpy().view(np.uint64))))
+
+    return sets.mapInArrow(choose, sets.schema)
+
+
 def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, pivot, inside, least, most): whether a pair is linked, and bounds of its distance.
 
@@ -218,9 +240,9 @@ def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("parity", "parity_b"))
+            parities = zip(*(batch.column(c).to_pylist() for c in ("parity", "parity_b")), strict=True)
             n, m = (batch.column(c).to_numpy() for c in ("n", "n_b"))
-            differ = np.maximum(np.bitwise_count(a ^ b).sum(1, dtype=np.int64), np.abs(n - m))
+            differ = np.maximum([_parity_distance(a, b) for a, b in parities], np.abs(n - m))
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("pivot"), pa.array(2 * differ / (n + m + differ))],
                                              ["node", "pivot", "least"])
 
@@ -240,10 +262,13 @@ def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     bounded = stored(pairs.join(small, "node").join(small.toDF("pivot", "n_b", "parity_b"), "pivot")
                      .mapInArrow(bound, "node bigint, pivot bigint, least double"), "bounds")
     near = F.col("least") <= 1 - percent / 100 + 1e-9
-    exact = (bounded.where(near).select("node", "pivot").join(whole, "node").join(whole.toDF("pivot", "others"), "pivot")
+    close = bounded.where(near).select("node", "pivot")
+    far = bounded.where(~near).select("node", "pivot", F.lit(False).alias("inside"), "least", F.lit(1.0).alias("most"))
+    if close.isEmpty():
+        return far
+    exact = (close.join(_only(whole, close, "node"), "node").join(_only(whole, close, "pivot").toDF("pivot", "others"), "pivot")
              .select("node", "pivot", "shingles", "others").mapInArrow(measure, "node bigint, pivot bigint, inside boolean, least double"))
-    return (exact.withColumn("most", F.col("least"))
-            .unionByName(bounded.where(~near).withColumns({"inside": F.lit(False), "most": F.lit(1.0)})))
+    return exact.withColumn("most", F.col("least")).unionByName(far)
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, size: int = 5, text: str = "text", key: str = "doc_id") -> DataFrame:
