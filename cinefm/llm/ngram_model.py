@@ -205,7 +205,8 @@ def fit_pairs(texts: DataFrame, folder: str | None = None, ranges: int | None =
         sent = next(_send(np.concatenate([w[0] for w in words]), np.concatenate([w[1] for w in words]), ranges, 6))
         n = len(sent)
         return pa.table({"part": sent["part"], "hashes": sent["hashes"], "counts": sent["counts"], "of": pa.array([rows["part"][0].as_py()] * n, pa.int32()),
-                         "path": [path] * n, "entries": [len(pairs)] * n, "often": [often.tolist()] * n})
+                         "path": pa.array([path] * n, pa.string()), "entries": pa.array([len(pairs)] * n, pa.int64()),
+                         "often": pa.array([often.tolist()] * n, pa.list_(pa.int64()))})
 
     checkpoint_root(spark)
     merged = (texts.mapInArrow(gather, "part int, before binary, tokens binary, counts binary").groupBy("part").applyInArrow(
