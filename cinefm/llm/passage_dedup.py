@@ -1,11 +1,11 @@
-"""Long passages that repeat within or across documents, by sparse suffix arrays.
-
-A full suffix array has an entry per word. Here only suffixes at content-selected
-places are kept: the smallest hash of each window of short word runs. Equal
-passages select the same places, and every passage of the wanted length holds at
-least one. Suffixes whose first words repeat somewhere are sorted by what follows,
-each is compared with its neighbours, and matches are extended to the right and to
-the left.
+"""Long passages that repeat within or across documents, found by the windows they consist of.
+
+A passage of the wanted length or more repeats exactly if each of its windows of
+that length does. Consecutive windows that share their smallest hash of a short word
+run form a stretch. Stretches depend on the words alone, so equal passages are cut
+alike, and only stretches whose run repeats somewhere can hold a repeated window.
+Equal stretches repeat as a whole, whatever their number. The windows of all
+distinct stretches are then grouped by their hashes, which finds every other repeat.
 """
 
 from __future__ import annotations
@@ -19,104 +19,103 @@ from pyspark.sql import functions as F
 
 from cinefm.llm.hash_tables import filter_of, may_hold
 from cinefm.llm.stored import stored
-from cinefm.llm.words import SPACE_SEPARATED, window_hashes, word_hashes
+from cinefm.llm.words import SPACE_SEPARATED, mix, window_hashes, word_hashes
 from cinefm.session import ship_package
 
-#: Words at a suffix's start that select it and that a match must share.
+_U = np.uint64
+#: Words of the runs that windows are told apart by.
 RUN = 20
 
 
-def selected_places(runs: np.ndarray, window: int) -> np.ndarray:
-    """Places of the smallest value of every ``window`` values in a row, the last one on a tie; of all values if there are fewer."""
-    if not len(runs):
-        return np.zeros(0, np.int64)
-    window = min(window, len(runs))
+def smallest_runs(runs: np.ndarray, window: int) -> np.ndarray:
+    """For every ``window`` values in a row the place of the smallest one, the last one on a tie."""
     views = np.lib.stride_tricks.sliding_window_view(runs[::-1], window)
-    return np.unique(len(runs) - 1 - (np.arange(len(views)) + views.argmin(1)))
+    return (len(runs) - 1 - (np.arange(len(views)) + views.argmin(1)))[::-1]
 
 
-def _suffixes(texts: pa.Array, min_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, words, selected places, hashes of the runs there) of each text that is long enough."""
+def _stretches(texts: pa.Array, min_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, run hashes, first window of each stretch, the run each stretch shares) of each text that is long enough."""
     for row, bounds, words in word_hashes(texts, SPACE_SEPARATED):
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             if b - a >= min_words:
                 runs = window_hashes(words[a:b], RUN)
-                places = selected_places(runs, min_words - RUN + 1)
-                yield row + i, words[a:b], places, runs[places]
+                places = smallest_runs(runs, min_words - RUN + 1)
+                heads = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+                yield row + i, runs, heads, runs[places[heads]]
+
+
+def _windows(runs: np.ndarray, min_words: int) -> np.ndarray:
+    """Hashes of every ``min_words`` words in a row, from those of the runs that cover them."""
+    n = len(runs) - (min_words - RUN)
+    h = np.zeros(n, np.uint64)
+    for at in (*range(0, min_words - RUN, RUN), min_words - RUN):
+        h = mix(h * _U(0x9FB21C651E98DF25) + runs[at:at + n])
+    return h
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, text: str = "text", key: str = "doc_id") -> DataFrame:
     """(key, start, end, partner) for every passage of ``min_words`` words or more that stands elsewhere too.
 
     ``start`` and ``end`` are word numbers from 0, the end excluded; overlapping
-    matches of a document are joined into one passage. ``partner`` is the smallest
-    key of another match found for it, which may be the document itself. Letters
+    matches of a document are joined into one passage. ``partner`` is the key of
+    another match: the smallest one or, where that is the document itself, the
+    largest, which is the document again if it only repeats itself. Letters
     A-Z match a-z. Null and short texts have no passages; rows that share a key
     count as one document, so a repeated row is not a repeat of itself.
     """
     if min_words < RUN:
         raise ValueError(f"passages need at least {RUN} words")
     ship_package(docs.sparkSession)
-    reach = min_words  # words of context on either side; longer matches have further selected places
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, runs in _suffixes(batch.column(0), min_words):
-                yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64))], ["run"])
+            for _, _, _, shared in _stretches(batch.column(0), min_words):
+                yield pa.RecordBatch.from_arrays([pa.array(shared.view(np.int64))], ["run"])
 
     runs = docs.select(text).mapInArrow(select, "run bigint").groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
     wanted = docs.sparkSession.sparkContext.broadcast(filter_of(stored(runs, "repeated-runs"), "run"))
 
-    def context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found, places, right, left = [], [], [], [], []
-            for row, words, at, runs in _suffixes(batch.column(1), min_words):
-                repeated = may_hold(wanted.value, runs)
-                short = (words >> np.uint64(32)).astype(">u4")
-                for place, run in zip(at[repeated].tolist(), runs[repeated].view(np.int64).tolist(), strict=True):
-                    rows.append(row)
-                    found.append(run)
-                    places.append(place)
-                    right.append(short[place + RUN:place + RUN + reach].tobytes())
-                    left.append(short[max(0, place - reach):place][::-1].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(found, pa.int64()), pa.array(places, pa.int32()),
-                                              pa.array(right, pa.binary()), pa.array(left, pa.binary())], ["key", "run", "place", "right", "left"])
+            rows, places, digests, sizes, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for row, runs, heads, shared in _stretches(batch.column(1), min_words):
+                repeated = may_hold(wanted.value, shared)
+                if not repeated.any():
+                    continue
+                windows = _windows(runs, min_words)
+                size = np.diff(np.append(heads, len(windows)))
+                within = (np.arange(len(windows)) - np.repeat(heads, size)).astype(np.uint64)
+                digest = mix(np.add.reduceat(mix(windows + within), heads) + size.astype(np.uint64))
+                rows.append(np.full(repeated.sum(), row))
+                places.append(heads[repeated])
+                digests.append(digest[repeated])
+                sizes.append(size[repeated])
+                found.append(windows[np.repeat(repeated, size)])
+            rows, places, digests, sizes, found = map(np.concatenate, (rows, places, digests, sizes, found))
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows)), pa.array(places.astype(np.int32)), pa.array(digests.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))], ["key", "place", "stretch", "windows"])
 
     kind = docs.schema[key].dataType.simpleString()
-    suffixes = docs.select(key, text).mapInArrow(context, f"key {kind}, run bigint, place int, right binary, left binary")
-    # Equal surroundings, such as those of exact copies, become one row, whatever their number.
-    alike = stored(suffixes.groupBy("run", "right", "left").agg(
-        F.collect_set(F.struct("key", "place")).alias("at"), F.min("key").alias("least")), "suffixes")
-    order = Window.partitionBy("run").orderBy("right", "left")
-    beside = alike.select("run", "right", "left", "least", "at", *[
-        f(c).over(order).alias(f"{name}_{c}") for name, f in (("before", F.lag), ("after", F.lead)) for c in ("right", "left", "least")])
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shared(a: pa.Scalar, b: pa.Scalar) -> int:
-            a, b = np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32)
-            n = min(len(a), len(b))
-            differ = a[:n] != b[:n]
-            return int(differ.argmax()) if differ.any() else n
-
-        for batch in batches:
-            c = {name: batch.column(name) for name in batch.schema.names}
-            rows, lefts, rights, partners = [], [], [], []
-            for i in range(len(batch)):
-                options = [(c["right"][i], c["left"][i], c["least"][i])] if len(c["at"][i]) > 1 else []
-                options += [(c[f"{n}_right"][i], c[f"{n}_left"][i], c[f"{n}_least"][i]) for n in ("before", "after") if c[f"{n}_right"][i].is_valid]
-                for right, left, partner in options:
-                    more, less = shared(c["right"][i], right), shared(c["left"][i], left)
-                    if more + less + RUN >= min_words:
-                        rows.append(i)
-                        lefts.append(less)
-                        rights.append(more + RUN)
-                        partners.append(partner.as_py())
-            yield pa.RecordBatch.from_arrays([c["at"].take(pa.array(rows, pa.int64())), pa.array(lefts, pa.int32()), pa.array(rights, pa.int32()),
-                                              pa.array(partners, c["least"].type)], ["at", "before", "behind", "partner"])
-
-    matches = beside.mapInArrow(extend, f"at array<struct<key: {kind}, place: int>>, before int, behind int, partner {kind}")
-    spans = matches.select(F.explode("at").alias("at"), "before", "behind", "partner").select(
-        F.col("at.key").alias(key), (F.col("at.place") - F.col("before")).alias("start"), (F.col("at.place") + F.col("behind")).alias("end"), "partner")
+    stretches = docs.select(key, text).mapInArrow(cut, f"key {kind}, place int, stretch bigint, windows array<bigint>")
+    # Equal stretches become one row, whatever their number.
+    own = F.xxhash64("key", "place")
+    alike = stored(stretches.groupBy("stretch").agg(
+        F.collect_set(F.struct("key", "place")).alias("at"), F.min(own).alias("low"), F.max(own).alias("high"), F.min("key").alias("least"),
+        F.max("key").alias("most"), F.any_value("windows").alias("windows")), "stretches")
+    several = alike.where("low != high").select(F.explode("at").alias("at"), F.size("windows").alias("n"), "least", "most").select(
+        "at.key", F.col("at.place").alias("start"), (F.col("at.place") + F.col("n") + (min_words - 1)).alias("end"), "least", "most")
+    each = alike.withColumns({"key": F.col("at")[0]["key"], "place": F.col("at")[0]["place"]})
+    # A window of a stretch at one place only repeats if another stretch has it at another place.
+    each = each.select("key", "place", "low", "high", "least", "most", F.posexplode("windows").alias("i", "window")).withColumn("place", F.col("place") + F.col("i"))
+    here = lambda side: F.when(F.col("low") == F.col("high"), F.xxhash64("key", "place")).otherwise(F.col(side))
+    shared = each.groupBy("window").agg(F.min(here("low")).alias("low"), F.max(here("high")).alias("high"), F.min("least").alias("least"),
+                                        F.max("most").alias("most")).where("low != high").select("window", "least", "most")
+    single = each.where("low = high").select("window", "key", F.col("place").alias("start")).join(shared, "window").select(
+        "key", "start", (F.col("start") + min_words).alias("end"), "least", "most")
+    partner = F.when(F.col("least").eqNullSafe(F.col("key")), F.col("most")).otherwise(F.col("least"))
+    spans = several.unionByName(single).select(F.col("key").alias(key), "start", "end", partner.alias("partner"))
     own = Window.partitionBy(key).orderBy("start", "end")
     reached = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
     numbered = spans.distinct().withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("passage", F.sum("new").over(own))

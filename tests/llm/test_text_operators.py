@@ -82,6 +82,13 @@ def test_repeated_passages(docs):
     assert {(r.doc_id, i) for r in got for i in range(r.start, r.end)} == expected
 
 
+def test_passages_of_edited_copies(spark):
+    # Made-up copies of one text, each with a few words of its own.
+    draw = random.Random(5)
+    copies = [" ".join(f"w{j}" if draw.random() < 0.98 else f"v{draw.randrange(10**6)}" for j in range(400)) for _ in range(300)]
+    test_repeated_passages(spark.createDataFrame(list(enumerate(copies)), "doc_id bigint, text string"))
+
+
 def test_contamination(docs, spark, sf001):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").unionByName(spark.createDataFrame(
         [(-1, "ONE"), (-2, None), (-3, PROSE), (None, PROSE)], "item_id bigint, text string"))
