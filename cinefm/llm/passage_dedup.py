@@ -99,14 +99,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, text: str = "text",
 
     kind = docs.schema[key].dataType.simpleString()
     stretches = docs.select(key, text).mapInArrow(cut, f"key {kind}, place int, stretch bigint, windows array<bigint>")
-    # Equal stretches become one row, whatever their number.
+    stretches = stored(stretches, "stretches")
+    # Equal stretches become one row, whatever their number; those at more than one place repeat as a whole.
     own = F.xxhash64("key", "place")
     alike = stored(stretches.groupBy("stretch").agg(
-        F.collect_set(F.struct("key", "place")).alias("at"), F.min(own).alias("low"), F.max(own).alias("high"), F.min("key").alias("least"),
-        F.max("key").alias("most"), F.any_value("windows").alias("windows")), "stretches")
-    several = alike.where("low != high").select(F.explode("at").alias("at"), F.size("windows").alias("n"), "least", "most").select(
-        "at.key", F.col("at.place").alias("start"), (F.col("at.place") + F.col("n") + (min_words - 1)).alias("end"), "least", "most")
-    each = alike.withColumns({"key": F.col("at")[0]["key"], "place": F.col("at")[0]["place"]})
+        F.any_value("key").alias("key"), F.any_value("place").alias("place"), F.min(own).alias("low"), F.max(own).alias("high"),
+        F.min("key").alias("least"), F.max("key").alias("most"), F.any_value("windows").alias("windows")), "distinct-stretches")
+    members = stretches.select("stretch", "key", "place", F.size("windows").alias("n"))
+    several = members.join(alike.where("low != high").select("stretch", "least", "most"), "stretch").select(
+        "key", F.col("place").alias("start"), (F.col("place") + F.col("n") + (min_words - 1)).alias("end"), "least", "most")
+    each = alike
     # A window of a stretch at one place only repeats if another stretch has it at another place.
     each = each.select("key", "place", "low", "high", "least", "most", F.posexplode("windows").alias("i", "window")).withColumn("place", F.col("place") + F.col("i"))
     here = lambda side: F.when(F.col("low") == F.col("high"), F.xxhash64("key", "place")).otherwise(F.col(side))

@@ -89,6 +89,17 @@ def test_passages_of_edited_copies(spark):
     test_repeated_passages(spark.createDataFrame(list(enumerate(copies)), "doc_id bigint, text string"))
 
 
+def test_copies_are_not_gathered_in_one_row(spark, monkeypatch):
+    # Made-up: many copies of one text.
+    kept, store = [], passage_dedup.stored
+    monkeypatch.setattr(passage_dedup, "stored", lambda df, name: kept.append(store(df, name)) or kept[-1])
+    docs = spark.createDataFrame([(i, PROSE) for i in range(300)], "doc_id bigint, text string")
+    assert {(r.start, r.end, r.partner) for r in passage_dedup.repeated_passages(docs).collect()} == {(0, 120, 0), (0, 120, 299)}
+    for df in kept:
+        arrays = [F.size(f.name) for f in df.schema if f.dataType.typeName() == "array"]
+        assert all(df.where(n > 50).isEmpty() for n in arrays)
+
+
 def test_contamination(docs, spark, sf001):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").unionByName(spark.createDataFrame(
         [(-1, "ONE"), (-2, None), (-3, PROSE), (None, PROSE)], "item_id bigint, text string"))
