@@ -31,6 +31,8 @@ _BREAK = 10
 _SLOT_BITS = COUNTERS.bit_length() - 1
 #: Earlier candidates that a line is first compared with, for each word it shares with them.
 FIRST_TRIES = 3
+#: In place of a count of tries: the line has more candidates and is paired with itself already.
+_MARKED = 1 << 30
 
 
 class _Lines:
@@ -150,7 +152,7 @@ def _candidates(prefixes: DataFrame, percent: int, tries: int | None, late: np.n
                 a = live[live + step >= old]
                 b = a + step
                 after = np.where(position[a] > position[b], a, b)
-                open_ = asked[after] if tries is None else tried[after] <= tries
+                open_ = asked[after] if tries is None else tried[after] < _MARKED
                 a, b, after = a[open_], b[open_], after[open_]
                 need = _need(size[a], size[b], percent)
                 fits = np.minimum(size[a] - place[a], size[b] - place[b]) >= need
@@ -161,8 +163,10 @@ def _candidates(prefixes: DataFrame, percent: int, tries: int | None, late: np.n
                 if len(a):
                     before = a + b - after
                     if tries is not None:
-                        before = np.where(tried[after] < tries, before, after)
+                        more = tried[after] >= tries
+                        before = np.where(more, after, before)
                         np.add.at(tried, after, 1)
+                        tried[after[more]] = _MARKED
                     yield pa.RecordBatch.from_arrays([pa.array(node[before]), pa.array(node[after])], ["early", "late"])
             last = np.flatnonzero((word == word[-1]) & (size * 100 >= size[-1] * percent))
             kept = table.set_column(table.schema.get_field_index("tried"), "tried", pa.array(tried)).take(pa.array(last)).combine_chunks()

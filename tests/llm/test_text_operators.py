@@ -63,6 +63,15 @@ def test_lines_around_the_threshold(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == expected
 
 
+def test_line_whose_first_candidates_fail(spark):
+    # Made-up lines that share their rare words. The last but one matches only the first, which is the fifth nearest to it in length.
+    rare = [f"s{i}" for i in range(880)]
+    fill = lambda name, n: [f"{name}{i}" for i in range(n)]
+    lines = [rare + fill("t", 123), *(rare + fill("g", n) for n in (118, 119, 121, 122)), rare + fill("t", 120), (fill("t", 123) + fill("g", 122)) * 50]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id bigint, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {2, 3, 4, 5}
+
+
 def test_repeated_lines(docs):
     lines = sorted({((r.doc_id is not None, r.doc_id or 0), i, frozenset(w)) for r in docs.collect()
                     for i, line in enumerate((r.text or "").split("\n")) if len(set(w := words(line))) >= 3}, key=lambda x: x[:2])
