@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefm.llm.stored import stored
 from cinefm.llm.words import SPACE_SEPARATED, find_words, hash_spans, text_blocks
 from cinefm.session import ship_package
 
-#: Labelled texts of each kind that a fit takes at most, and pairs per text.
+#: Labelled texts of each kind that the weights are learnt from at most, and pairs per text.
 MAX_LABELLED, PAIRS = 10_000, 8
 
 FEATURES = ("symbols", "upper_case", "digits", "separators", "beyond_ascii", "punctuation_runs", "short_words", "long_words",
@@ -77,11 +78,28 @@ class QualityRanker:
         return 1 / (1 + np.exp(-np.clip(text_features(column) @ np.array(self.weights) - self.cut, -30, 30)))
 
 
+def _cut_after(scores: DataFrame, n: int) -> float:
+    """The middle between the ``n`` smallest values of the column ``x`` and the next one, without sorting them all."""
+    low, high = scores.agg(F.min("x"), F.max("x")).first()
+    below = 0
+    while low < high:  # narrow down to the one value that is the n-th
+        bucket = F.floor((F.col("x") - low) / (high - low) * 4096)
+        for part in sorted(scores.where(F.col("x").between(low, high)).groupBy(bucket.alias("b")).agg(
+                F.count("*").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).collect()):
+            if below + part["n"] >= n:
+                break
+            below += part["n"]
+        low, high = part["low"], part["high"]
+    behind = scores.agg(F.count_if(F.col("x") <= low), F.min(F.when(F.col("x") > low, F.col("x")))).first()
+    return low if behind[0] > n or behind[1] is None else (low + behind[1]) / 2
+
+
 def fit_ranker(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, penalty: float = 1e-3) -> QualityRanker:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
-    Takes the ``max_labelled`` texts of each kind whose ids hash lowest; only
-    their features reach the driver. Null labels are left out, and an id with
+    Learns the weights from the ``max_labelled`` texts of each kind whose ids
+    hash lowest; only their features reach the driver. The cut comes from the
+    scores of all labelled texts. Null labels are left out, and an id with
     several labels counts as its lowest. Without texts of both kinds every
     text scores one half.
     """
@@ -111,9 +129,13 @@ def fit_ranker(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
         weights += step
         if np.abs(step).max() < 1e-9:
             break
-    scores = np.sort(x @ weights)
-    first_good = min(len(worst), len(scores) - 1)
-    return QualityRanker(tuple(weights), float(scores[first_good - 1] + scores[first_good]) / 2)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(text_features(texts) @ weights, pa.float64())
+
+    scores = stored(docs.select("doc_id", score("text").alias("x")).join(known.where("quality in (0, 1)"), "doc_id").select("quality", "x"), "label-scores")
+    return QualityRanker(tuple(weights), _cut_after(scores, scores.where("quality != 1").count()))
 
 
 def score_quality(docs: DataFrame, ranker: QualityRanker, text: str = "text") -> DataFrame:

@@ -195,6 +195,15 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert scored.agg(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0] > 0.95
 
 
+def test_as_many_texts_are_bad_as_labelled(spark):
+    # Made-up texts whose share of digits tells good from bad only in part.
+    draw = random.Random(7)
+    rows = [(i, int(i % 7 > 0), " ".join("7" * 5 if draw.random() < (0.4 if i % 7 else 0.5) else "words" for _ in range(90))) for i in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, quality int, text string")
+    ranker = quality_ranker.fit_ranker(docs.drop("quality"), docs.drop("text"), max_labelled=100)
+    assert abs(quality_ranker.score_quality(docs, ranker).where("predicted = 0").count() - 200) <= 2
+
+
 def test_every_text_gets_a_score(docs, spark):
     none = spark.createDataFrame([], "doc_id bigint, quality int")
     scores = quality_ranker.score_quality(docs, quality_ranker.fit_ranker(docs, none)).select("score").collect()
