@@ -80,10 +80,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log10 chance of every document under a model of word pairs, learnt from six in seven of them."""
+    """Log10 chance of every document under a model of word triples, learnt from six in seven of them."""
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     is_held_out = quality_ranker.held_out(F.col("doc_id"), 7, 2)
-    model = ngram_model.fit_pairs(docs.where(~is_held_out).select("text"))
+    model = ngram_model.fit_ngrams(docs.where(~is_held_out).select("text"))
     return ngram_model.score_texts(docs, model).select(
         "doc_id", is_held_out.alias("held_out"), "lm.n_tokens", "lm.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "lm.base_score", "lm.score")

@@ -1,6 +1,6 @@
-"""An interpolated modified Kneser-Ney language model of word pairs, counted in Spark and read from disk by the workers.
+"""An interpolated modified Kneser-Ney language model of word triples, counted in Spark and read from disk by the workers.
 
-Words and pairs are counted by hash range. Tasks send each range one sorted,
+Triples, pairs and words are counted by hash range. Tasks send each range one sorted,
 pre-summed array, so even the most frequent word is one entry per task. Every
 range becomes one file of sorted hashes and one of counts in the shared folder.
 Scoring tasks map these files into memory and look up only what they need, so a
@@ -34,8 +34,8 @@ BYTES_PER_RANGE = 16 << 20
 Table = tuple[tuple[str, int], ...]  # (path without ending, entries) of each hash range, in order
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, bounds, tokens, the token before each): a text's words, then its end."""
+def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, bounds, tokens, the token before each, the one before that): a text's words, then its end."""
     for row, bounds, words in word_hashes(texts, SPACE_SEPARATED):
         rows = len(bounds) - 1
         tokens = np.insert(words, bounds[1:], END)
@@ -43,13 +43,20 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
         before = np.empty_like(tokens)
         before[1:] = tokens[:-1]
         before[bounds[:-1]] = START
-        yield row, bounds, tokens, before
+        first = np.empty_like(tokens)
+        first[1:] = before[:-1]
+        first[bounds[:-1]] = START
+        yield row, bounds, tokens, before, first
 
 
 def _pair(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * _U(0x9FB21C651E98DF25) + token)
 
 
+def _triple(first: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    return mix(first * _U(0xD6E8FEB86659FD93) + pair)
+
+
 def _summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes in order, with their rows of counts added up."""
     order = np.argsort(hashes)
@@ -104,7 +111,8 @@ def _write_ranges(sent: DataFrame, folder: str, width: int, more: Callable[[np.n
 
 @lru_cache(maxsize=4)
 def _open(table: Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [(np.load(f"{path}.keys.npy", mmap_mode="r"), np.load(f"{path}.counts.npy", mmap_mode="r")) for path, n in table if n]
+    none = np.zeros(0, np.uint64), np.zeros((0, 1), np.int64)
+    return [(np.load(f"{path}.keys.npy", mmap_mode="r"), np.load(f"{path}.counts.npy", mmap_mode="r")) if n else none for path, n in table]
 
 
 def look_up(table: Table, hashes: np.ndarray, width: int) -> np.ndarray:
@@ -113,6 +121,8 @@ def look_up(table: Table, hashes: np.ndarray, width: int) -> np.ndarray:
     out = np.zeros((len(distinct), width), np.int64)
     begin = 0
     for keys, counts in _open(table):
+        if not len(keys):
+            continue
         end = int(np.searchsorted(distinct, keys[-1], "right"))
         if end > begin:
             at = np.searchsorted(keys, distinct[begin:end])
@@ -122,24 +132,44 @@ def look_up(table: Table, hashes: np.ndarray, width: int) -> np.ndarray:
     return out[back]
 
 
+def _look_up_triples(table: Table, triples: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Uses of each triple; its file is that of the range of its last two tokens."""
+    out = np.zeros(len(triples), np.int64)
+    part = _range_of(pairs, len(table))
+    order = np.lexsort((triples, part))
+    cuts = np.searchsorted(part[order], np.arange(len(table) + 1))
+    for (keys, counts), a, b in zip(_open(table), cuts[:-1], cuts[1:], strict=True):
+        if len(keys) and b > a:
+            own = order[a:b]
+            at = np.minimum(np.searchsorted(keys, triples[own]), len(keys) - 1)
+            out[own] = np.where(keys[at] == triples[own], counts[at, 0], 0)
+    return out
+
+
 @dataclass(frozen=True)
-class PairModel:
+class NgramModel:
     """Files and totals of a model.
 
-    ``words`` has for each token: its uses, its uses as a context, how many
-    tokens follow it once, twice and more often, and how many precede it.
+    ``triples`` has the uses of each triple, and ``contexts`` those of each pair
+    that a token follows, with how many tokens follow it once, twice and more
+    often. ``pairs`` has how many tokens precede each pair. ``words`` has for each
+    token: its uses, the sum of ``pairs`` over those it begins, how many of them
+    have one, two and more, and how many tokens precede it.
     """
 
     words: Table
     pairs: Table
+    contexts: Table
+    triples: Table
     tokens: int
     distinct: int
     pair_kinds: int
+    pair_discounts: tuple[float, float, float]
     discounts: tuple[float, float, float]
 
 
-def fit_pairs(texts: DataFrame, folder: str | None = None, ranges: int | None = None) -> PairModel:
-    """Count all words and pairs of a one-column frame of texts.
+def fit_ngrams(texts: DataFrame, folder: str | None = None, ranges: int | None = None) -> NgramModel:
+    """Count all words, pairs and triples of a one-column frame of texts.
 
     ``folder`` must be mounted on every machine; it defaults to a new one below
     ``spark.checkpoint.dir``. A null text counts as an empty one, which is a
@@ -156,11 +186,11 @@ def fit_pairs(texts: DataFrame, folder: str | None = None, ranges: int | None =
         ranges = max(8, -(-size // BYTES_PER_RANGE))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each pair once for its task, as (context, token, uses)."""
+        """Each triple once for its task, as (first, before, token, uses)."""
         pending, n = [], 0
         for batch in batches:
-            for _, _, tokens, before in _tokens(batch.column(0)):
-                pending.append((before, tokens))
+            for _, _, tokens, before, first in _tokens(batch.column(0)):
+                pending.append((first, before, tokens))
                 n += len(tokens)
                 if n > PENDING:
                     yield from send(pending)
@@ -170,77 +200,105 @@ def fit_pairs(texts: DataFrame, folder: str | None = None, ranges: int | None =
     def send(pending: list) -> Iterator[pa.RecordBatch]:
         if not pending:
             return
-        before, tokens = (np.concatenate(x) for x in zip(*pending, strict=True))
-        order = np.argsort(_pair(before, tokens))
-        before, tokens = before[order], tokens[order]
-        heads = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1])]))
+        first, before, tokens = (np.concatenate(x) for x in zip(*pending, strict=True))
+        order = np.lexsort((first, _pair(before, tokens)))
+        first, before, tokens = first[order], before[order], tokens[order]
+        heads = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (before[1:] != before[:-1]) | (tokens[1:] != tokens[:-1])]))
         uses = np.diff(np.append(heads, len(tokens)))
-        before, tokens = before[heads], tokens[heads]
+        first, before, tokens = first[heads], before[heads], tokens[heads]
         part = _range_of(_pair(before, tokens), ranges)
         cuts = np.searchsorted(part, np.arange(ranges + 1))
         kind = np.uint8 if uses.max() < 256 else np.int64
         cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(ranges, dtype=np.int32)), cut(before), cut(tokens), cut(uses.astype(kind))],
-                                         ["part", "before", "tokens", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(ranges, dtype=np.int32)), cut(first), cut(before), cut(tokens), cut(uses.astype(kind))],
+                                         ["part", "first", "before", "tokens", "counts"])
 
     def merge(rows: pa.Table) -> pa.Table:
-        """Write a range of pairs; pass on what each word has of them."""
+        """Write a range of pairs and their triples; pass on what each word and each context has of them."""
+        first = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["first"]])
         before = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["before"]])
         tokens = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["tokens"]])
         uses = np.concatenate([np.frombuffer(c.as_buffer(), np.uint8 if c.as_buffer().size * 8 == b.as_buffer().size else np.int64).astype(np.int64)
                                for c, b in zip(rows["counts"], rows["before"], strict=True)])
         pairs = _pair(before, tokens)
+        begins = lambda x: np.flatnonzero(np.concatenate([[True], x[1:] != x[:-1]])) if len(x) else np.zeros(0, np.int64)
+        triples = _triple(first, pairs)
+        order = np.argsort(triples)
+        heads = begins(triples[order])
+        uses = np.add.reduceat(uses[order], heads) if len(heads) else uses
+        triples, pairs, first, before, tokens = (x[order][heads] for x in (triples, pairs, first, before, tokens))
+        path = f"{folder}/{rows['part'][0].as_py():06d}-{uuid.uuid4().hex}"
+
+        def save(name: str, keys: np.ndarray, counts: np.ndarray) -> None:
+            np.save(f"{path}-{name}.keys.npy", keys)
+            np.save(f"{path}-{name}.counts.npy", counts.astype(np.uint8 if counts.max(initial=0) < 256 else np.int64).reshape(-1, 1))
+
+        save("triples", triples, uses)
+        n_triples, often = len(triples), [np.bincount(np.minimum(uses, 5), minlength=6)]
+        contexts = next(_send(_pair(first, before), np.stack([uses, uses == 1, uses == 2, uses > 2], 1), ranges, 4))
         order = np.argsort(pairs)
-        pairs = pairs[order]
-        heads = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])) if len(pairs) else np.zeros(0, np.int64)
-        pairs, before, tokens = pairs[heads], before[order][heads], tokens[order][heads]
+        heads = begins(pairs[order])
+        kinds = np.diff(np.append(heads, len(pairs)))
         uses = np.add.reduceat(uses[order], heads) if len(heads) else uses
-        path = f"{folder}/pairs-{rows['part'][0].as_py():06d}-{uuid.uuid4().hex}"
-        np.save(f"{path}.keys.npy", pairs)
-        np.save(f"{path}.counts.npy", uses.astype(np.uint8 if uses.max(initial=0) < 256 else np.int64).reshape(-1, 1))
-        often = np.bincount(np.minimum(uses, 5), minlength=6)
-        as_context = np.stack([np.zeros_like(uses), uses, uses == 1, uses == 2, uses > 2, np.zeros_like(uses)], 1)
+        pairs, before, tokens = (x[order][heads] for x in (pairs, before, tokens))
+        save("pairs", pairs, kinds)
+        often.append(np.bincount(np.minimum(kinds, 5), minlength=6))
+        as_context = np.stack([np.zeros_like(kinds), kinds, kinds == 1, kinds == 2, kinds > 2, np.zeros_like(kinds)], 1)
         as_token = np.stack([uses, *[np.zeros_like(uses)] * 4, np.ones_like(uses)], 1)
         words = [_summed(before, as_context), _summed(tokens, as_token)]
         sent = next(_send(np.concatenate([w[0] for w in words]), np.concatenate([w[1] for w in words]), ranges, 6))
-        n = len(sent)
-        return pa.table({"part": sent["part"], "hashes": sent["hashes"], "counts": sent["counts"], "of": pa.array([rows["part"][0].as_py()] * n, pa.int32()),
+        of_words = [True] * len(sent) + [False] * len(contexts)
+        sent, n = pa.Table.from_batches([sent, contexts]), len(of_words)
+        return pa.table({"part": sent["part"], "hashes": sent["hashes"], "counts": sent["counts"], "of_words": pa.array(of_words, pa.bool_()), "of": pa.array([rows["part"][0].as_py()] * n, pa.int32()),
                          "path": pa.array([path] * n, pa.string()), "entries": pa.array([len(pairs)] * n, pa.int64()),
-                         "often": pa.array([often.tolist()] * n, pa.list_(pa.int64()))})
+                         "triples": pa.array([n_triples] * n, pa.int64()),
+                         "often": pa.array([np.concatenate(often).tolist()] * n, pa.list_(pa.int64()))})
 
     checkpoint_root(spark)
-    merged = (texts.mapInArrow(gather, "part int, before binary, tokens binary, counts binary").groupBy("part").applyInArrow(
-        merge, _SENT + ", of int, path string, entries bigint, often array<bigint>")).checkpoint()
-    files = sorted(merged.select("of", "path", "entries", "often").distinct().collect())
-    words, said = _write_ranges(merged.select("part", "hashes", "counts"), folder, 6,
+    merged = (texts.mapInArrow(gather, "part int, first binary, before binary, tokens binary, counts binary").groupBy("part").applyInArrow(
+        merge, _SENT + ", of_words boolean, of int, path string, entries bigint, triples bigint, often array<bigint>")).checkpoint()
+    files = sorted(merged.select("of", "path", "entries", "triples", "often").distinct().collect())
+    words, said = _write_ranges(merged.where("of_words").select("part", "hashes", "counts"), folder, 6,
                                 lambda _, c: {"tokens": int(c[:, 0].sum()), "distinct": int((c[:, 0] > 0).sum())})
-    once, twice, thrice, four = (sum(r["often"][k] for r in files) for k in (1, 2, 3, 4))
-    y = once / (once + 2 * twice) if once else 0.5
-    rate = lambda k, more, n: min(max(k - (k + 1) * y * more / n, 0.05), k - 0.05) if n else 0.5 * k
-    return PairModel(words, tuple((r["path"], r["entries"]) for r in files), sum(s["tokens"] for s in said), sum(s["distinct"] for s in said),
-                     sum(r["entries"] for r in files), (rate(1, twice, once), rate(2, thrice, twice), rate(3, four, thrice)))
+    contexts, _ = _write_ranges(merged.where("not of_words").select("part", "hashes", "counts"), folder, 4)
+
+    def discounts(at: int) -> tuple[float, float, float]:
+        once, twice, thrice, four = (sum(r["often"][at + k] for r in files) for k in (1, 2, 3, 4))
+        y = once / (once + 2 * twice) if once else 0.5
+        rate = lambda k, more, n: min(max(k - (k + 1) * y * more / n, 0.05), k - 0.05) if n else 0.5 * k
+        return rate(1, twice, once), rate(2, thrice, twice), rate(3, four, thrice)
+
+    pairs, triples = (tuple((f"{r['path']}-{name}", r[n]) for r in files) for name, n in (("pairs", "entries"), ("triples", "triples")))
+    return NgramModel(words, pairs, contexts, triples, sum(s["tokens"] for s in said), sum(s["distinct"] for s in said),
+                     sum(r["entries"] for r in files), discounts(6), discounts(0))
 
 
-def token_chances(model: PairModel, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Uses of each token in the counted texts, and its chance after the token before it.
+def token_chances(model: NgramModel, tokens: np.ndarray, before: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Uses of each token in the counted texts, and its chance after the two tokens ``first`` and ``before``.
 
     The chances of all counted words and one unknown word add up to one.
     """
     own = look_up(model.words, tokens, 6)
     context = look_up(model.words, before, 6)
-    uses = look_up(model.pairs, _pair(before, tokens), 1)[:, 0]
-    less = np.array([0.0, *model.discounts])
+    pairs = _pair(before, tokens)
+    kinds_before = look_up(model.pairs, pairs, 1)[:, 0]
     # A word's share of all distinct pairs, less a part that is spread evenly, unknown words included.
-    spare = model.discounts[0]
+    spare = model.pair_discounts[0]
     kinds = max(model.pair_kinds, 1)
     spread = spare * model.distinct / kinds if model.pair_kinds else 1.0
     lower = np.maximum(own[:, 5] - spare, 0) / kinds + spread / (model.distinct + 1)
-    total = np.maximum(context[:, 1], 1)
-    left = context[:, 2:5] @ less[1:] / total
-    return own[:, 0], np.where(context[:, 1] > 0, np.maximum(uses - less[np.minimum(uses, 3)], 0) / total + left * lower, lower)
+
+    def after(context: np.ndarray, uses: np.ndarray, discounts: tuple[float, ...], lower: np.ndarray) -> np.ndarray:
+        less, total = np.array([0.0, *discounts]), np.maximum(context[:, 0], 1)
+        left = context[:, 1:] @ less[1:] / total
+        return np.where(context[:, 0] > 0, np.maximum(uses - less[np.minimum(uses, 3)], 0) / total + left * lower, lower)
+
+    lower = after(context[:, 1:5], kinds_before, model.pair_discounts, lower)
+    uses = _look_up_triples(model.triples, _triple(first, pairs), pairs)
+    return own[:, 0], after(look_up(model.contexts, _pair(first, before), 4), uses, model.discounts, lower)
 
 
-def score_texts(docs: DataFrame, model: PairModel, text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lm``: tokens, known tokens, and the log10 chance under word counts alone and under the model.
 
     The fields are n_tokens, n_known, base_score and score; the perplexity is
@@ -252,8 +310,8 @@ def score_texts(docs: DataFrame, model: PairModel, text: str = "text") -> DataFr
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double>")
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for _, bounds, tokens, before in _tokens(texts):
-            uses, chance = token_chances(model, tokens, before)
+        for _, bounds, tokens, before, first in _tokens(texts):
+            uses, chance = token_chances(model, tokens, before, first)
             base = np.log10((uses + 1) / (model.tokens + model.distinct + 1))
             heads = bounds[:-1]
             out.append((np.diff(bounds), *(np.add.reduceat(x, heads) for x in ((uses > 0).astype(np.int64), base, np.log10(chance)))))

@@ -167,7 +167,7 @@ def test_cleaning_figures(docs):
 
 def test_language_model(docs, spark):
     texts = docs.select("text")
-    model = ngram_model.fit_pairs(texts)
+    model = ngram_model.fit_ngrams(texts)
     uses = Counter(t for r in texts.collect() for t in [*words(r.text), None])
     assert (model.tokens, model.distinct) == (sum(uses.values()), len(uses))
     for r in ngram_model.score_texts(docs, model).collect():
@@ -177,15 +177,23 @@ def test_language_model(docs, spark):
 
 
 def test_chances_after_a_word_add_up_to_one(spark):
-    model = ngram_model.fit_pairs(spark.createDataFrame([("a b a c a b",), ("b c",), ("a b",)], "text string"))
+    model = ngram_model.fit_ngrams(spark.createDataFrame([("a b a c a b",), ("b c",), ("a b",)], "text string"))
     import numpy as np
     import pyarrow as pa
     from cinefm.llm.words import SPACE_SEPARATED, word_hashes
     _, _, own = next(word_hashes(pa.array(["a b c unknown"]), SPACE_SEPARATED))
     tokens = np.append(own, ngram_model.END)
     for before in (*own, ngram_model.START):
-        _, chance = ngram_model.token_chances(model, tokens, np.full(len(tokens), before))
-        assert math.isclose(chance.sum(), 1, rel_tol=1e-9)
+        for first in (*own, ngram_model.START):
+            _, chance = ngram_model.token_chances(model, tokens, np.full(len(tokens), before), np.full(len(tokens), first))
+            assert math.isclose(chance.sum(), 1, rel_tol=1e-9)
+
+
+def test_the_word_before_the_last_counts(spark):
+    texts = spark.createDataFrame([("a x b",), ("c x d",)] * 5 + [("a x d",)], "text string")
+    model = ngram_model.fit_ngrams(texts.limit(10))
+    score = {r.text: r.lm.score for r in ngram_model.score_texts(texts, model).collect()}
+    assert score["a x b"] > score["a x d"] + 0.3
 
 
 def test_quality_on_held_out_labels(spark, data_root):
