@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinefm.llm import (
+    centroid_clusters,
     decontaminate,
     jaccard_join,
     line_cleaning,
@@ -16,9 +18,12 @@ from cinefm.llm import (
     passage_dedup,
     piece_sampler,
     quality_ranker,
+    source_mix,
+    token_alignment,
     token_counts,
     url_filter,
 )
+from cinefm.llm.stored import stored
 
 URL_RULES = [
     url_filter.UrlRule("allow", "com/"),
@@ -103,3 +108,30 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to: 85% of their four-word shingles in common, in chains."""
     found = jaccard_join.similar_groups(_read(spark, tables_dir, "documents"), percent=85, size=4)
     return found.withColumnRenamed("component", "component_id")
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document alike, and how common the id pairs are that this links."""
+    pieces = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    found = token_alignment.align_texts(_read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(found.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"), "aligned-texts")
+    return token_alignment.rate_links(aligned, token_alignment.vocabulary_size(pieces)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every usable embedding, its distance from the centroid, and how tight the clusters are."""
+    found = centroid_clusters.cluster_vectors(_read(spark, tables_dir, "embeddings"), k=8, rounds=10, seed=3)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    per_cluster = [F.array(*[F.lit(x) for x in values]) for values in (found.inertia or [0], digests or [""])]
+    return found.members.select("vec_id", "cluster", "distance", F.get(per_cluster[0], "cluster").cast("long").alias("cluster_inertia"),
+                                F.lit(sum(found.inertia)).cast("long").alias("inertia"), F.get(per_cluster[1], "cluster").alias("centroid_sha256"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mix of one and a half times all words: sources weigh 3, 1, 2 in turn, and none is read more than twice."""
+    docs = _read(spark, tables_dir, "documents")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    weights = docs.select("source").distinct().select("source", F.get(F.array(F.lit(3), F.lit(1), F.lit(2)), place % 3).alias("weight"))
+    return source_mix.mix_sources(docs, weights, share=1.5, epochs=2).select("doc_id", "size", "source_size", "target", "taken")
