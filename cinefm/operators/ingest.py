@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefm.functions.parsing import is_blank, parse_decimal, parse_feature_ids, parse_feature_values
-from cinefm.operators.common import broadcast_if_small, with_sequence
+from cinefm.operators.common import with_sequence
 from cinefm.operators.features import n_features_value
 
 
@@ -58,7 +58,7 @@ def resolve_users(names: DataFrame, users: DataFrame, name_col: str = "user_name
 def resolve_items(titles: DataFrame, movies: DataFrame, title_col: str = "movie_title") -> DataFrame:
     """Each distinct non-null title with its movie (title, movie_id, pos, val), nulls when unknown."""
     distinct = titles.select(F.col(title_col).alias("title")).where(F.col("title").isNotNull()).distinct()
-    return distinct.join(broadcast_if_small(title_lookup(movies)), "title", "left")
+    return distinct.join(title_lookup(movies), "title", "left")
 
 
 def reject_reason(events: DataFrame, movie_known: Column) -> Column:
@@ -94,14 +94,12 @@ class IngestResult:
 def check_events(events: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Distinct submissions with reject reason, resolved movie and resolved account."""
     distinct = events.dropDuplicates(["event_id"])
-    titles = broadcast_if_small(title_lookup(movies).select(
-        F.col("title").alias("movie_title"), "movie_id", F.col("pos").alias("mpos"), F.col("val").alias("mval")))
+    titles = title_lookup(movies).select(
+        F.col("title").alias("movie_title"), "movie_id", F.col("pos").alias("mpos"), F.col("val").alias("mval"))
     with_movie = distinct.join(titles, "movie_title", "left")
     reason = reject_reason(with_movie, F.col("movie_id").isNotNull())
-    names = broadcast_if_small(name_lookup(users).select(F.col("name").alias("user_name"), "user_id",
-                                                         F.col("pos").alias("upos"), F.col("val").alias("uval")))
-    # Shared accounts are hot keys on this join: broadcast within the size bound,
-    # beyond it adaptive execution splits the skewed partitions.
+    names = name_lookup(users).select(F.col("name").alias("user_name"), "user_id",
+                                      F.col("pos").alias("upos"), F.col("val").alias("uval"))
     return (with_movie.withColumn("reason", reason)
             .withColumn("rating_value", parse_decimal(F.col("rating")))
             .join(names, "user_name", "left"))
@@ -135,16 +133,14 @@ def ingest_batch(events: DataFrame, users: DataFrame, movies: DataFrame,
     rejects = checked.where(F.col("reason").isNotNull()).select(
         "event_id", "user_name", "movie_title", "rating", "reason")
     new_users = register_users(checked, n_features)
-    fresh = new_users.select(F.col("name").alias("user_name"), F.col("user_id").alias("new_id"))
-    accepted = (checked.where(F.col("reason").isNull())
-                .join(fresh, "user_name", "left")
-                .select("event_id",
-                        F.coalesce("user_id", "new_id").alias("user_id"),
-                        "movie_id", F.col("rating_value").alias("rating"), "ts", "received_at",
-                        F.col("user_id").isNull().alias("new_user"),
-                        "mpos", "mval",
-                        F.coalesce("upos", "new_id").alias("upos"),
-                        F.coalesce("uval", F.lit(1.0)).alias("uval")))
+    usable = checked.where(F.col("reason").isNull())
+    known = usable.where(F.col("user_id").isNotNull()).withColumn("new_user", F.lit(False))
+    # Only unknown names meet the new accounts, so busy known accounts are not shuffled here.
+    fresh = new_users.select(F.col("name").alias("user_name"), "user_id", F.col("pos").alias("upos"), F.col("val").alias("uval"))
+    unknown = (usable.where(F.col("user_id").isNull()).drop("user_id", "upos", "uval").join(fresh, "user_name")
+               .withColumn("new_user", F.lit(True)))
+    accepted = known.unionByName(unknown).select("event_id", "user_id", "movie_id", F.col("rating_value").alias("rating"), "ts", "received_at",
+                                                 "new_user", "mpos", "mval", "upos", "uval")
     return IngestResult(checked=checked, rejects=rejects, new_users=new_users, accepted=accepted)
 
 
