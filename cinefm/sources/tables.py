@@ -76,6 +76,18 @@ EMBEDDINGS = T.StructType([
     T.StructField("label", T.IntegerType()),
 ])
 
+MODEL_COMMITS = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("n_item_features", T.LongType()),
+])
+
+MODEL_ROWS = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("version", T.LongType()),
+    *MODEL.fields,
+])
+
 SCHEMAS = {
     "movies": MOVIES,
     "users": USERS,
@@ -86,6 +98,8 @@ SCHEMAS = {
     "rec_lists": REC_LISTS,
     "web_requests": WEB_REQUESTS,
     "embeddings": EMBEDDINGS,
+    "model_commits": MODEL_COMMITS,
+    "model_rows": MODEL_ROWS,
 }
 
 
@@ -115,17 +129,26 @@ def check_schema(df: DataFrame, expected: T.StructType, what: str,
                                  f"expected {field.dataType.simpleString()}")
 
 
+#: The catalog may store its feature lists as arrays instead of strings.
+FEATURE_ARRAYS = {"pos": T.ArrayType(T.LongType()), "val": T.ArrayType(T.DoubleType())}
+
+
+def _declared(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
+    """``df`` with the declared columns alone; feature lists stored as arrays are joined with single spaces."""
+    check_schema(df, schema, what, FEATURE_ARRAYS if schema == MOVIES else None)
+    return df.select(*[F.array_join(F.transform(f.name, lambda x: x.cast("string")), " ").alias(f.name)
+                       if isinstance(f.dataType, T.StringType) and isinstance(df.schema[f.name].dataType, T.ArrayType) else f.name
+                       for f in schema.fields])
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read a stored table, checking it against its declared schema.
 
     The check uses the Parquet footer only; the scan itself stays lazy, so
     Catalyst still prunes columns and pushes filters into it.
     """
-    expected = SCHEMAS[name]
-    df = spark.read.parquet(table_path(tables_dir, name))
-    check_schema(df, expected, name)
-    cols = columns or [f.name for f in expected.fields]
-    return df.select(*cols)
+    df = _declared(spark.read.parquet(table_path(tables_dir, name)), SCHEMAS[name], name)
+    return df.select(*columns) if columns else df
 
 
 def read_collection(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -135,21 +158,11 @@ def read_collection(spark: SparkSession, path: str, fmt: str = "parquet",
     The catalog may store ``pos`` and ``val`` either as space-separated
     strings or as arrays; arrays are joined with single spaces, so both
     layouts give the same rows. Any other type, or a missing column, fails
-    the read instead of being inferred or filled.
+    the read instead of being inferred or filled. That holds for JSON Lines
+    too, which are read once, checked and kept as a table in the shared folder.
     """
-    reader = spark.read.format(fmt).options(**options)
-    if fmt in ("json", "csv"):
-        # Text formats carry no types; read them with the declared string layout.
-        df = reader.schema(schema).load(path)
-    else:
-        df = reader.load(path)
-    alternatives = {"pos": T.ArrayType(T.LongType()), "val": T.ArrayType(T.DoubleType())}
-    check_schema(df, schema, path, alternatives)
-    actual = {f.name: f.dataType for f in df.schema.fields}
-    cols = []
-    for field in schema.fields:
-        c = F.col(field.name)
-        if isinstance(actual[field.name], T.ArrayType):
-            c = F.array_join(F.transform(c, lambda x: x.cast("string")), " ")
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+    if fmt == "json":
+        from cinefm.session import new_work_dir
+        from cinefm.sources.documents import import_documents
+        return import_documents(spark, path, schema, new_work_dir(spark, "collection"), lists=tuple(FEATURE_ARRAYS))
+    return _declared(spark.read.format(fmt).options(**options).load(path), schema, path)
