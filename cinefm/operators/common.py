@@ -1,24 +1,10 @@
-"""Helpers shared by operators: checked broadcasts and distributed numbering."""
+"""Helpers shared by operators: numbering and running sums without a single-task window."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when its row count is known to be at most this.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave the join to a shuffle.
-
-    The count is one extra job over a small table. Beyond the bound the plan
-    falls back to a shuffle join, where adaptive execution splits skewed keys.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def _order_cols(order: list) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c) for c in order]

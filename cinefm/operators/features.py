@@ -8,12 +8,13 @@ An example is a label plus parallel ``pos`` (feature ids) and ``val``
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinefm.functions.parsing import parse_feature_ids, parse_feature_values
-from cinefm.operators.common import broadcast_if_small, with_sequence
+from cinefm.operators.common import with_sequence
 
 
 def _parsed(df: DataFrame, column: str, ids: bool) -> Column:
@@ -70,7 +71,7 @@ def assemble_features(ratings: DataFrame, movies: DataFrame, users: DataFrame) -
     Ratings of movies with no features, or of users without an account, are dropped.
     No check or reordering: that is :func:`build_examples`' job.
     """
-    items = broadcast_if_small(parse_feature_lists(movies).where(F.col("pos").isNotNull() & F.col("val").isNotNull()))
+    items = parse_feature_lists(movies).where(F.col("pos").isNotNull() & F.col("val").isNotNull())
     log = ratings.select("event_id", "user_id", "movie_id", "rating").dropDuplicates(["event_id"])
     accounts = users.select("user_id", F.col("pos").alias("upos"), F.col("val").alias("uval"))
     return (log.join(items, "movie_id").join(accounts, "user_id")
@@ -120,7 +121,7 @@ def build_examples_with_rejects(ratings: DataFrame, movies: DataFrame, users: Da
         F.exists("pos", lambda p: p.isNull() | (p < 0) | (p >= n)).alias("m_out"))
     log = ratings.select("event_id", "user_id", "movie_id", "rating").dropDuplicates(["event_id"])
     accounts = users.select("user_id", F.col("pos").alias("upos"), F.col("val").alias("uval"))
-    joined = log.join(broadcast_if_small(items), "movie_id").join(accounts, "user_id")
+    joined = log.join(items, "movie_id").join(accounts, "user_id")
     label, upos = F.col("rating"), F.col("upos")
     finite = label.isNotNull() & ~F.isnan(label) & (F.abs(label) != F.lit(float("inf")))
     reason = (F.when(~finite, F.lit("bad_label"))
@@ -159,6 +160,21 @@ def usable_examples(examples: DataFrame, n_features: int) -> DataFrame:
     return distinct.where(example_reason(F.col("label"), F.col("pos"), F.col("val"), n_features).isNull())
 
 
+def vector_examples(rows: DataFrame, size: int, vector: str = "x", label: str = "label", key: str = "example_id") -> DataFrame:
+    """Training examples of dense vectors: example_id, label, null ``pos``, ``val`` and the first ``reason`` against them.
+
+    The vectors are arrays of numbers or of Spark's vector type. Usable ones have
+    ``size`` finite entries and a finite label; their reason is null.
+    """
+    is_array = isinstance(rows.schema[vector].dataType, T.ArrayType)
+    val = F.col(vector).cast("array<double>") if is_array else vector_to_array(vector)
+    finite = lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))
+    reason = (F.when(val.isNull(), "no_vector").when(F.size(val) != size, "wrong_length").when(~F.forall(val, finite), "bad_entry")
+              .when(~finite(F.col(label)), "bad_label"))
+    return rows.select(F.col(key).alias("example_id"), F.col(label).cast("double").alias("label"), F.lit(None).cast("array<bigint>").alias("pos"),
+                       val.alias("val"), reason.alias("reason"))
+
+
 def signed_labels(examples: DataFrame) -> DataFrame:
     """Label 0 becomes -1.0 and every other label (NaN included) +1.0."""
     return (examples.dropDuplicates(["example_id"])

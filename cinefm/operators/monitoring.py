@@ -1,4 +1,4 @@
-"""Monitoring tables for the recommender: list coverage and the daily rating profile."""
+"""Monitoring tables for the recommender: list coverage, the daily rating profile, shard balance and model drift."""
 
 from __future__ import annotations
 
@@ -57,3 +57,33 @@ def shard_balance(examples: DataFrame, n_shards: int, seed: int = 0) -> DataFram
     return (sizes.join(touched, "shard", "left")
             .select("shard", "n_examples", F.coalesce("n_features", F.lit(0)).alias("n_features"),
                     (F.col("n_examples") / total).alias("share")))
+
+
+def model_drift(commits: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per committed model version and kind of feature: how far parameters moved since the version before.
+
+    ``rows`` may hold versions that were never committed, which do not count, and
+    a feature twice in one version, of which the larger ``row_id`` counts. Kinds
+    are 'intercept', 'item' (below the version's ``n_item_features``) and 'user'.
+    ``added`` features are new in the version; ``non_finite`` ones hold a NaN or an
+    infinite value. Changes (``w`` and the length of ``v``) are measured over
+    features that both versions hold with finite values only.
+    """
+    finite = lambda x: ~F.isnan(x) & (F.abs(x) < float("inf"))
+    # One row per version: a small table, of which the window needs all.
+    known = commits.select("version", "n_item_features", F.lag("version").over(Window.orderBy("version")).alias("previous"))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda sum, e: sum + e * e))
+    latest = (rows.join(F.broadcast(known), "version").groupBy("version", "n_item_features", "previous", "feature_id")
+              .agg(F.max_by(F.struct("w", "v"), "row_id").alias("p"))
+              .select("version", "n_item_features", "previous", "feature_id", "p.w", "p.v")
+              .withColumns({"norm": norm, "is_finite": finite(F.col("w")) & F.forall("v", finite)}))
+    before = Window.partitionBy("feature_id").orderBy("version")
+    old = F.lag(F.struct("version", "w", "norm", "is_finite")).over(before)
+    kind = F.when(F.col("feature_id") == -1, "intercept").when(F.col("feature_id") < F.col("n_item_features"), "item").otherwise("user")
+    both = latest.withColumns({"old": old, "kind": kind}).withColumn("old", F.when(F.col("old.version") == F.col("previous"), F.col("old")))
+    covered = F.col("is_finite") & F.col("old.is_finite")
+    moved = both.withColumns({"dw": F.when(covered, F.col("w") - F.col("old.w")), "dn": F.when(covered, F.col("norm") - F.col("old.norm"))})
+    return moved.groupBy("version", "kind").agg(
+        F.count(F.lit(1)).alias("features"), F.count_if(F.col("old").isNull()).alias("added"), F.count_if(~F.col("is_finite")).alias("non_finite"),
+        F.sqrt(F.avg(F.col("dw") * F.col("dw"))).alias("w_rms"), F.max(F.abs("dw")).alias("w_max"),
+        F.sqrt(F.avg(F.col("dn") * F.col("dn"))).alias("norm_rms"), F.max(F.abs("dn")).alias("norm_max"))

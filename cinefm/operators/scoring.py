@@ -9,10 +9,10 @@ with ``v`` all zero. For active features i with values x_i::
 
 This is linear in the number of active features. Scoring explodes each
 example's features, joins the model on ``feature_id`` and sums per example.
-The intercept enters as an extra feature -1 with value 1 on every example,
-so an example without features still scores ``w0``, and a model without row
--1 contributes nothing. The k factor sums are unrolled into plain columns so
-the whole aggregation stays inside whole-stage code generation.
+The intercept is looked up once as a scalar and is no key of that join. An
+example without features scores ``w0``, which is 0 in a model without row -1.
+The k factor sums are unrolled into plain columns so the whole aggregation
+stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefm.functions.fmmath import logistic_multiplier, sigmoid
-from cinefm.operators.common import broadcast_if_small
 
 INTERCEPT = -1
 
@@ -36,19 +35,26 @@ def model_k(model: DataFrame) -> int:
     return int(row["lo"])
 
 
+def intercept(model: DataFrame) -> Column:
+    """The model's ``w0`` as a scalar; 0 without row -1."""
+    return F.coalesce(model.where(F.col("feature_id") == INTERCEPT).agg(F.first("w")).scalar(), F.lit(0.0))
+
+
 def explode_active(examples: DataFrame, id_col: str = "example_id", keep: list[str] | None = None,
                    drop_zeros: bool = False) -> DataFrame:
-    """One row per (example, active feature), plus the intercept feature -1 with x = 1."""
-    keep = keep or []
-    pos = F.concat(F.col("pos"), F.array(F.lit(INTERCEPT).cast("bigint")))
-    val = F.concat(F.col("val"), F.array(F.lit(1.0)))
-    out = examples.select(id_col, *keep, F.inline(F.arrays_zip(pos.alias("feature_id"), val.alias("x"))))
-    return out.where(F.col("x") != 0) if drop_zeros else out
+    """One row per (example, active feature); an example without any has one row with null ``feature_id`` and ``x``.
+
+    Examples with null feature lists are left out.
+    """
+    pairs = F.arrays_zip(F.col("pos").alias("feature_id"), F.col("val").alias("x"))
+    if drop_zeros:
+        pairs = F.filter(pairs, lambda e: e["x"] != 0)
+    return examples.where(F.col("pos").isNotNull() & F.col("val").isNotNull()).select(id_col, *(keep or []), F.inline_outer(pairs))
 
 
 def _factor_sums(k: int) -> list[Column]:
-    """lin = sum w x, s_f = sum v_f x, q_f = sum v_f^2 x^2; missing parameters count as 0."""
-    x = F.col("x")
+    """lin = sum w x, s_f = sum v_f x, q_f = sum v_f^2 x^2; missing parameters and missing features count as 0."""
+    x = F.coalesce(F.col("x"), F.lit(0.0))
     zero = F.lit(0.0)
     out = [F.sum(F.coalesce(F.col("w"), zero) * x).alias("lin")]
     for f in range(k):
@@ -66,23 +72,15 @@ def _interaction(k: int) -> Column:
     return F.lit(0.5) * total
 
 
-def _model_side(model: DataFrame, max_rows: int | None) -> DataFrame:
-    side = model.select("feature_id", "w", "v")
-    return broadcast_if_small(side, max_rows) if max_rows else side
-
+def score_exploded(active: DataFrame, model: DataFrame, k: int, id_cols: list[str]) -> DataFrame:
+    """The id columns and ``score`` per example, from (ids..., feature_id, x) rows.
 
-def score_exploded(active: DataFrame, model: DataFrame, k: int, id_cols: list[str],
-                   max_broadcast_rows: int | None = 2_000_000) -> DataFrame:
-    """Sum the score parts per example from (ids..., feature_id, x) rows.
-
-    Returns the id columns, ``score`` and the factor sums ``s0..s{k-1}``.
     Features without a model row contribute nothing; the left join keeps
     every example even when none of its features has a row.
     """
-    joined = active.join(_model_side(model, max_broadcast_rows), "feature_id", "left")
+    joined = active.join(model.select("feature_id", "w", "v"), "feature_id", "left")
     sums = joined.groupBy(*id_cols).agg(*_factor_sums(k))
-    return sums.select(*id_cols, (F.col("lin") + _interaction(k)).alias("score"),
-                       *[F.col(f"s{f}") for f in range(k)])
+    return sums.select(*id_cols, (intercept(model) + F.col("lin") + _interaction(k)).alias("score"))
 
 
 def score_sparse(examples: DataFrame, model: DataFrame, k: int | None = None,
@@ -131,13 +129,24 @@ def item_partial_scores(items: DataFrame, model: DataFrame, k: int | None = None
 
     For a user feature u with value x_u, the score of movie + user is
     ``phi + w_u x_u + x_u * sum_f v_uf s_f``, so one pass over the catalog
-    serves every user.
+    serves every user. A movie's terms are summed in the order of its feature
+    ids, so movies with equal features tie exactly, however the join ran.
     """
     k = k or model_k(model)
-    active = explode_active(items.withColumnRenamed("movie_id", "example_id"), "example_id")
-    scored = score_exploded(active, model, k, ["example_id"])
-    return scored.select(F.col("example_id").alias("movie_id"), F.col("score").alias("phi"),
-                         F.array(*[F.col(f"s{f}") for f in range(k)]).alias("s"))
+    zero = F.lit(0.0)
+    term = F.struct("feature_id", F.coalesce("x", zero).alias("x"), F.coalesce("w", zero).alias("w"),
+                    F.coalesce("v", F.array(*[zero] * k)).alias("v"))
+    terms = (explode_active(items, "movie_id").join(model.select("feature_id", "w", "v"), "feature_id", "left")
+             .groupBy("movie_id").agg(F.array_sort(F.collect_list(term)).alias("terms")))
+
+    def total(of) -> Column:
+        return F.aggregate("terms", F.lit(0.0), lambda sum, t: sum + of(t))
+
+    sums = [total(lambda t: t["w"] * t["x"]).alias("lin")]
+    for f in range(k):
+        sums += [total(lambda t, f=f: t["v"][f] * t["x"]).alias(f"s{f}"), total(lambda t, f=f: t["v"][f] * t["v"][f] * t["x"] * t["x"]).alias(f"q{f}")]
+    return terms.select("movie_id", *sums).select("movie_id", (intercept(model) + F.col("lin") + _interaction(k)).alias("phi"),
+                                                  F.array(*[F.col(f"s{f}") for f in range(k)]).alias("s"))
 
 
 def loss_gradients(examples: DataFrame, model: DataFrame, loss: str = "squared", reg: float = 0.01,
@@ -153,30 +162,27 @@ def loss_gradients(examples: DataFrame, model: DataFrame, loss: str = "squared",
     k = k or model_k(model)
     target = "label" if loss == "squared" else "y"
     active = explode_active(examples.select("example_id", target, "pos", "val"), "example_id", [target])
-    params = _model_side(model, 2_000_000)
-    joined = active.join(params, "feature_id", "left")
     zero_v = F.array(*[F.lit(0.0)] * k)
-    joined = joined.select("example_id", target, "feature_id", "x",
-                           F.coalesce("w", F.lit(0.0)).alias("w"), F.coalesce("v", zero_v).alias("v"))
+    joined = active.join(model.select("feature_id", "w", "v"), "feature_id", "left").select(
+        "example_id", target, "feature_id", "x", F.coalesce("w", F.lit(0.0)).alias("w"), F.coalesce("v", zero_v).alias("v"))
     sums = joined.groupBy("example_id", target).agg(*_factor_sums(k))
-    phi = F.col("lin") + _interaction(k)
+    phi = intercept(model) + F.col("lin") + _interaction(k)
     if loss == "squared":
         g = F.lit(2.0) * (phi - F.col(target))
     else:
         g = logistic_multiplier(F.col(target), phi)
     per_example = sums.select("example_id", g.alias("g"), F.array(*[F.col(f"s{f}") for f in range(k)]).alias("S"))
     # The per-example sums rejoin their own features: both sides are keyed by example_id.
-    back = joined.join(per_example, "example_id")
+    back = joined.where(F.col("feature_id").isNotNull()).join(per_example, "example_id")
     x, v, w = F.col("x"), F.col("v"), F.col("w")
-    is_intercept = F.col("feature_id") == INTERCEPT
-    dw = F.when(is_intercept, F.col("g") + reg * w).otherwise(F.col("g") * x + reg * w)
-    dv = F.when(is_intercept, zero_v).otherwise(
-        F.zip_with(F.col("S"), v, lambda s, vf: F.col("g") * x * (s - vf * x) + F.lit(reg) * vf))
-    return back.select("example_id", "feature_id", dw.alias("dw"), dv.alias("dv"))
+    dv = F.zip_with(F.col("S"), v, lambda s, vf: F.col("g") * x * (s - vf * x) + F.lit(reg) * vf)
+    features = back.select("example_id", "feature_id", (F.col("g") * x + reg * w).alias("dw"), dv.alias("dv"))
+    return features.unionByName(per_example.select(
+        "example_id", F.lit(INTERCEPT).cast("bigint").alias("feature_id"), (F.col("g") + reg * intercept(model)).alias("dw"), zero_v.alias("dv")))
 
 
 def score_rating_log(log: DataFrame, items: DataFrame, users: DataFrame, model: DataFrame, n_features: int,
-                     k: int | None = None, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                     k: int | None = None) -> DataFrame:
     """Score logged ratings as examples of movie features plus the user's feature.
 
     ``log``: (example_id, label, movie_id, user_id), distinct by example_id.
@@ -200,10 +206,7 @@ def score_rating_log(log: DataFrame, items: DataFrame, users: DataFrame, model:
     label = F.col("label")
     usable = (label.isNotNull() & ~F.isnan(label) & (F.abs(label) != F.lit(float("inf")))
               & (F.col("upos") >= 0) & (F.col("upos") < n) & ~F.array_contains("pos", F.col("upos")))
-    joined = (log.join(broadcast_if_small(partial, max_broadcast_rows), "movie_id")
-              .join(broadcast_if_small(accounts, max_broadcast_rows), "user_id")
-              .where(usable)
-              .join(broadcast_if_small(params, max_broadcast_rows), "upos", "left"))
+    joined = log.join(partial, "movie_id").join(accounts.join(params, "upos", "left"), "user_id").where(usable)
     vu = F.coalesce("vu", zero_v)
     cross = F.aggregate(F.zip_with(vu, F.col("s"), lambda a, b: a * b), F.lit(0.0), lambda acc, e: acc + e)
     score = F.col("phi") + F.coalesce("wu", F.lit(0.0)) * F.col("xu") + F.col("xu") * cross

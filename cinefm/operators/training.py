@@ -7,10 +7,12 @@ parameter it touched. The new model is ``theta + (sum of shard moves) / P``,
 where P counts the non-empty shards, so a feature touched by one shard moves
 1/P as far as that shard moved it.
 
-Sequential steps cannot be an aggregate, so a shard is one
-``cogroup(...).applyInPandas`` group: its examples plus the parameters of
-exactly the features they touch (an equi-join, never the whole model). P
-must be large enough for a shard to fit in one worker's memory.
+Sequential steps cannot be an aggregate, so a shard is one stream of rows in
+one task: first the parameters of exactly the features it touches (an equi-join,
+never the whole model), then its examples, epoch after epoch in the order of
+their steps. Spark sorts that stream and spills it to disk. The Python worker
+holds the parameters and one batch of examples, so a shard may be larger than
+its memory. Several models can take their steps on the same stream.
 
 AdaGrad, per parameter: the accumulator G starts at 1 (no epsilon); for
 each example, all gradients are computed from the current parameters, then
@@ -24,10 +26,11 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,98 +124,60 @@ def _multiplier(phi: float, y: float, loss: str) -> float:
     return -y / (1.0 + math.exp(m))
 
 
-def adagrad_shard(examples: pd.DataFrame, params: pd.DataFrame, cfg: TrainConfig,
-                  order_cols: list[str]) -> pd.DataFrame:
-    """Run ``cfg.epochs`` epochs of sequential AdaGrad over one shard.
-
-    ``examples``: example_id, y, pos, val and one order column per epoch.
-    ``params``: feature_id, w, v of every feature the shard touches, plus
-    row -1; a feature without a stored row arrives with null w and v and
-    starts at zero. Returns (feature_id, w, v, dw, dv): the final parameters
-    of every row received and how far the shard moved them.
-    """
-    k = cfg.k
-    fid = params["feature_id"].to_numpy(dtype=np.int64)
-    order = np.argsort(fid, kind="stable")
-    fid = fid[order]
-    # One parameter row per feature: column 0 is w, columns 1..k are v.
-    theta = np.zeros((len(fid), k + 1))
-    theta[:, 0] = params["w"].to_numpy(dtype=np.float64, na_value=0.0)[order]
-    for i, row in enumerate(params["v"].to_numpy()[order]):
-        if row is not None:
-            theta[i, 1:] = row
-    start = theta.copy()
-    b = int(np.searchsorted(fid, INTERCEPT))
-    has_intercept = b < len(fid) and fid[b] == INTERCEPT
-    w0 = float(theta[b, 0]) if has_intercept else 0.0
-    g0 = 1.0
-    acc = np.ones_like(theta)
-    idx_list = [np.searchsorted(fid, np.asarray(p, dtype=np.int64)) for p in examples["pos"]]
-    x_list = [np.asarray(x, dtype=np.float64) for x in examples["val"]]
-    ys = examples["y"].to_numpy(dtype=np.float64)
-    ids = examples["example_id"].to_numpy(dtype=np.int64)
-    alpha, reg, loss = cfg.alpha, cfg.reg, cfg.loss
-    sqrt = np.sqrt
-    for col in order_cols:
-        keys = examples[col].to_numpy()
-        for i in np.lexsort((ids, keys)):
-            idx, x = idx_list[i], x_list[i]
-            t = theta[idx]
-            xc = x[:, None]
-            vx = t[:, 1:] * xc
-            s = vx.sum(axis=0)
-            phi = w0 + float(t[:, 0] @ x) + 0.5 * float(s @ s - (vx * vx).sum())
-            g = _multiplier(phi, ys[i], loss)
-            d = reg * t
-            d[:, 0] += g * x
-            d[:, 1:] += (g * xc) * (s - vx)
-            d0 = g + reg * w0
-            g0 += d0 * d0
-            w0 -= alpha * d0 / math.sqrt(g0)
-            a = acc[idx] + d * d
-            acc[idx] = a
-            theta[idx] = t - alpha * d / sqrt(a)
-    if has_intercept:
-        theta[b, 0] = w0
-        theta[b, 1:] = 0.0
-    move = theta - start
-    out = pd.DataFrame({"feature_id": fid, "w": theta[:, 0], "v": list(theta[:, 1:]),
-                        "dw": move[:, 0], "dv": list(move[:, 1:])})
-    if not has_intercept:
-        extra = pd.DataFrame({"feature_id": [INTERCEPT], "w": [w0], "v": [np.zeros(k)],
-                              "dw": [w0], "dv": [np.zeros(k)]})
-        out = pd.concat([out, extra], ignore_index=True)
-    return out
+class ShardModel:
+    """One model's parameters for the features of a shard, moved by one example at a time."""
+
+    def __init__(self, feature_ids: np.ndarray, w: np.ndarray, v: np.ndarray, cfg: TrainConfig):
+        """Feature ids ascend and begin with that of the intercept."""
+        self.cfg, self.ids = cfg, feature_ids
+        self.start = np.column_stack([w, v])
+        self.w0, self.g0 = float(w[0]), 1.0
+        # Per feature: column 0 is w and the others are v; first their values, then their accumulators.
+        self.state = np.stack([self.start[1:], np.ones_like(self.start[1:])], axis=1)
+
+    def step(self, at: np.ndarray | None, x: np.ndarray, y: float) -> None:
+        """Move by one example with the features at these places, or with all of them."""
+        cfg = self.cfg
+        state = self.state if at is None else self.state.take(at, axis=0)
+        theta, xc = state[:, 0], x[:, None]
+        vx = theta[:, 1:] * xc
+        s = vx.sum(axis=0)
+        phi = self.w0 + float(theta[:, 0] @ x) + 0.5 * (float(s @ s) - float(np.vdot(vx, vx)))
+        g = _multiplier(phi, y, cfg.loss)
+        d = cfg.reg * theta
+        gx = g * xc
+        d[:, :1] += gx
+        d[:, 1:] += gx * (s - vx)
+        d0 = g + cfg.reg * self.w0
+        self.g0 += d0 * d0
+        self.w0 -= cfg.alpha * d0 / math.sqrt(self.g0)
+        state[:, 1] += d * d
+        state[:, 0] -= cfg.alpha * d / np.sqrt(state[:, 1])
+        if at is not None:
+            self.state[at] = state
+
+    def rows(self, fit: int, shard: int) -> pa.RecordBatch:
+        """The parameters and how far they moved."""
+        theta = np.vstack([np.zeros((1, self.start.shape[1])), self.state[:, 0]])
+        theta[0, 0] = self.w0
+        moved = theta - self.start
+        moved[0, 1:] = 0
+        ends = pa.array(np.arange(len(theta) + 1) * (theta.shape[1] - 1), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x[:, 1:].ravel())) for x in (theta, moved)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(theta), fit, np.int32)), pa.array(np.full(len(theta), shard)), pa.array(self.ids), pa.array(theta[:, 0]), lists[0],
+             pa.array(moved[:, 0]), lists[1]], ["fit", "shard", "feature_id", "w", "v", "dw", "dv"])
 
 
 # ---------------------------------------------------------------- rounds over shards
 
-_PARTITION_KEYS: dict[int, dict[int, int]] = {}
+#: A model of at most this many bytes is broadcast to the joins with it.
+BROADCAST_BYTES = 64 << 20
 
 
-def shard_partition_keys(spark: SparkSession, n_shards: int) -> dict[int, int]:
-    """For each shard, a key that hash partitioning into ``n_shards`` partitions sends to its own partition.
-
-    Spark's hash partitioner places a row by ``pmod(hash(key), n)``, the
-    same Murmur3 hash as ``F.hash``. Picking, for every shard, the smallest
-    key that lands in partition ``shard`` gives one shard per partition, so
-    no task trains two shards one after the other.
-    """
-    cached = _PARTITION_KEYS.get(n_shards)
-    if cached is not None:
-        return cached
-    found: dict[int, int] = {}
-    span = 64 * n_shards
-    lo = 0
-    while len(found) < n_shards:
-        rows = (spark.range(lo, lo + span)
-                .select("id", F.pmod(F.hash("id"), F.lit(n_shards)).alias("p"))
-                .groupBy("p").agg(F.min("id").alias("id")).collect())
-        for r in rows:
-            found.setdefault(int(r["p"]), int(r["id"]))
-        lo += span
-    _PARTITION_KEYS[n_shards] = found
-    return found
+def _model_side(model: DataFrame, rows: int | None, k: int) -> DataFrame:
+    side = model.select("feature_id", "w", "v")
+    return F.broadcast(side) if rows is not None and rows * 8 * (k + 4) <= BROADCAST_BYTES else side
 
 
 def assign_shards(examples: DataFrame, n_shards: int, seed: int) -> DataFrame:
@@ -220,124 +185,108 @@ def assign_shards(examples: DataFrame, n_shards: int, seed: int) -> DataFrame:
     return examples.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), F.col("example_id")), F.lit(n_shards)))
 
 
-def _order_columns(round_no: int, cfg: TrainConfig) -> list:
-    return [F.xxhash64(F.lit(cfg.seed), F.lit(round_no), F.lit(e), F.col("example_id")).alias(f"o{e}")
-            for e in range(cfg.epochs)]
-
-
-@dataclass
-class ShardPlan:
-    """Examples and touched features of a run, placed one shard per partition once.
-
-    For a run of several rounds both frames are persisted with their
-    partitioning, so every round's cogroup reuses it: per round only the
-    model join and the averaging move data. A lost cached block is
-    recomputed from the stored examples.
-    """
+def touched_features(examples: DataFrame) -> DataFrame:
+    """(shard, feature_id): the features that each shard's examples hold, and the intercept."""
+    own = examples.select("shard", F.explode("pos").alias("feature_id"))
+    return own.unionByName(examples.select("shard", F.lit(INTERCEPT).cast("bigint").alias("feature_id"))).distinct()
 
-    examples: DataFrame
-    touched: DataFrame
-    n_shards: int
 
-    def release(self) -> None:
-        self.examples.unpersist()
-        self.touched.unpersist()
+def all_features(examples: DataFrame, size: int) -> DataFrame:
+    """(shard, feature_id) for vectors of ``size`` entries, which hold every feature."""
+    ids = F.sequence(F.lit(INTERCEPT), F.lit(size - 1)).cast("array<bigint>")
+    return examples.select("shard").distinct().select("shard", F.explode(ids).alias("feature_id"))
 
 
-def plan_shards(examples: DataFrame, n_shards: int | None = None, persist: bool = True) -> ShardPlan:
-    """Partition (example_id, y, pos, val, shard) rows for training; see :class:`ShardPlan`.
+def train_together(examples: DataFrame, models: list[DataFrame], configs: list[TrainConfig], round_no: int = 1, order: str = "hash",
+                   n_shards: int | None = None, touched: DataFrame | None = None, model_rows: int | None = None) -> DataFrame:
+    """One round of per-shard AdaGrad for several models at once: (fit, shard, feature_id, w, v, dw, dv) for touched parameters.
 
-    ``persist`` keeps the placed frames for later rounds; a single round has
-    nothing to reuse and skips it.
-    """
-    from pyspark import StorageLevel
-    spark = examples.sparkSession
-    n_parts = n_shards or int(examples.select(F.max("shard")).first()[0] or 0) + 1
-    keys = shard_partition_keys(spark, n_parts)
-    # Keys are bigints, as found by shard_partition_keys: Murmur3 hashes an int and a bigint differently.
-    key_of = F.create_map(*[F.lit(x).cast("bigint") for kv in sorted(keys.items()) for x in kv])
-    base = examples.select("shard", "example_id", "y", "pos", "val")
-    placed = base.withColumn("pkey", key_of[F.col("shard")]).repartition(n_parts, "pkey")
-    touched = (base.select("shard", F.explode("pos").alias("feature_id"))
-               .unionByName(base.select("shard", F.lit(INTERCEPT).cast("bigint").alias("feature_id")))
-               .distinct()
-               .select(F.col("shard").alias("param_shard"), "feature_id",
-                       key_of[F.col("shard")].alias("param_pkey"))
-               .repartition(n_parts, "param_pkey"))
-    if persist:
-        placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
-        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-    return ShardPlan(placed, touched, n_parts)
-
-
-def train_shards(examples, model: DataFrame, cfg: TrainConfig, round_no: int = 1,
-                 order: str = "hash", n_shards: int | None = None, model_rows: int | None = None) -> DataFrame:
-    """One round of per-shard AdaGrad: (shard, feature_id, w, v, dw, dv) for touched parameters.
-
-    ``examples`` is a :class:`ShardPlan`, or a frame of example_id, y, pos,
-    val and shard (planned on the spot). ``order`` 'hash' shuffles each
-    epoch by a seeded hash of (round, epoch, example_id); 'id' visits
-    examples in ascending example_id. A model whose row count
-    ``model_rows`` is within the broadcast bound is broadcast into the
-    parameter join, which keeps the touched features' partitioning.
+    ``examples`` has example_id, y, pos, val and shard; ``fit`` is a model's place
+    in the list. Every model takes its steps on the same examples in the same
+    order, so the settings must agree in ``epochs`` and ``seed``. ``order``
+    'hash' shuffles each epoch by a seeded hash of (round, epoch, example_id);
+    'id' visits examples in ascending example_id. Dense examples have null
+    ``pos`` and one value for each of ``touched``.
     """
-    from cinefm.operators.common import DEFAULT_BROADCAST_ROWS
     from cinefm.session import ship_package
-    plan = examples if isinstance(examples, ShardPlan) else plan_shards(examples, n_shards, persist=False)
-    spark = plan.examples.sparkSession
-    ship_package(spark)
-    if order == "hash":
-        epochs = _order_columns(round_no, cfg)
-    else:
-        epochs = [F.col("example_id").alias(f"o{e}") for e in range(cfg.epochs)]
-    ordered = plan.examples.select("pkey", "shard", "example_id", "y", "pos", "val", *epochs)
-    order_cols = [f"o{e}" for e in range(cfg.epochs)]
-    side = model.select("feature_id", "w", "v")
-    if model_rows is not None and model_rows <= DEFAULT_BROADCAST_ROWS:
-        side = F.broadcast(side)
-    # Each shard receives only the parameters of the features it touches.
-    params = plan.touched.join(side, "feature_id", "left")
-    schema = "shard bigint, feature_id bigint, w double, v array<double>, dw double, dv array<double>"
-    k = cfg.k
-
-    def run(key, ex: pd.DataFrame, par: pd.DataFrame) -> pd.DataFrame:
-        if len(ex) == 0:
-            return pd.DataFrame({"shard": pd.Series([], dtype="int64"), "feature_id": pd.Series([], dtype="int64"),
-                                 "w": pd.Series([], dtype="float64"), "v": pd.Series([], dtype="object"),
-                                 "dw": pd.Series([], dtype="float64"), "dv": pd.Series([], dtype="object")})
-        local = TrainConfig(cfg.epochs, cfg.alpha, cfg.reg, cfg.loss, k, cfg.seed)
-        out = adagrad_shard(ex, par, local, order_cols)
-        out.insert(0, "shard", int(ex["shard"].iat[0]))
-        return out
-
-    return ordered.groupBy("pkey").cogroup(params.groupBy("param_pkey")).applyInPandas(run, schema)
+    ship_package(examples.sparkSession)
+    shards = n_shards or int(examples.agg(F.max("shard")).first()[0] or 0) + 1
+    touched = touched_features(examples) if touched is None else touched
+    epochs, seed = configs[0].epochs, configs[0].seed
+    rows = examples.select("shard", F.lit(-1).alias("fit"), F.col("example_id").alias("id"), "y", "pos", "val")
+    for fit, (model, cfg) in enumerate(zip(models, configs, strict=True)):
+        params = touched.join(_model_side(model, model_rows, cfg.k), "feature_id", "left")
+        rows = rows.unionByName(params.select(
+            "shard", F.lit(fit).alias("fit"), F.col("feature_id").alias("id"), F.coalesce("w", F.lit(0.0)).alias("y"),
+            F.lit(None).cast("array<bigint>").alias("pos"), F.coalesce("v", F.array(*[F.lit(0.0)] * cfg.k)).alias("val")))
+    # One copy of an example is shuffled. Its copies for the epochs are made and sorted behind the shuffle.
+    placed = rows.repartitionById(shards, F.col("shard").cast("int")).select(
+        "*", F.explode(F.when(F.col("fit") >= 0, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), F.lit(epochs - 1)))).alias("epoch"))
+    turn = F.lit(0).cast("bigint") if order == "id" else F.when(
+        F.col("epoch") >= 0, F.xxhash64(F.lit(seed), F.lit(round_no), F.col("epoch"), F.col("id"))).otherwise(0)
+    stream = placed.withColumn("turn", turn).sortWithinPartitions("shard", "epoch", "fit", "turn", "id").select(
+        "shard", "fit", "id", "y", "pos", "val")
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, params, learning = None, {}, []
+        for batch in batches:
+            shard_of, fit_of = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            cuts = np.flatnonzero((np.diff(shard_of) != 0) | (np.diff(fit_of) != 0)) + 1
+            for at, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+                if shard_of[at] != shard:
+                    yield from (model.rows(fit, shard) for fit, model in enumerate(learning))
+                    shard, params, learning = shard_of[at], {}, []
+                part = batch.slice(at, end - at)
+                if fit_of[at] >= 0:
+                    params.setdefault(fit_of[at], []).append((part.column(2).to_numpy(), part.column(3).to_numpy(),
+                                                              part.column(5).flatten().to_numpy().reshape(len(part), -1)))
+                    continue
+                if not learning:
+                    learning = [ShardModel(*[np.concatenate(x) for x in zip(*params[fit], strict=True)], configs[fit]) for fit in sorted(params)]
+                _take_steps(learning, part)
+        yield from (model.rows(fit, shard) for fit, model in enumerate(learning))
+
+    return stream.mapInArrow(train, "fit int, shard bigint, feature_id bigint, w double, v array<double>, dw double, dv array<double>")
+
+
+def _take_steps(learning: list[ShardModel], examples: pa.RecordBatch) -> None:
+    """Move the models by each example of a batch, in order."""
+    ys, values = examples.column(3).to_numpy(), examples.column(5)
+    bounds = np.concatenate([[0], np.cumsum(values.value_lengths().to_numpy(), dtype=np.int64)]).tolist()
+    x = values.flatten().to_numpy()
+    dense = examples.column(4).null_count > 0
+    places = None if dense else np.searchsorted(learning[0].ids, examples.column(4).flatten().to_numpy()) - 1
+    for y, a, b in zip(ys.tolist(), bounds[:-1], bounds[1:], strict=True):
+        at = None if dense else places[a:b]
+        for model in learning:
+            model.step(at, x[a:b], y)
+
+
+def train_shards(examples: DataFrame, model: DataFrame, cfg: TrainConfig, round_no: int = 1, order: str = "hash", n_shards: int | None = None,
+                 touched: DataFrame | None = None, model_rows: int | None = None) -> DataFrame:
+    """One round of per-shard AdaGrad for one model: (shard, feature_id, w, v, dw, dv). See :func:`train_together`."""
+    return train_together(examples, [model], [cfg], round_no, order, n_shards, touched, model_rows).drop("fit")
 
 
 def average_models(model: DataFrame, moves: DataFrame, n_shards: int, k: int) -> DataFrame:
     """``theta + (sum of shard moves) / P`` per parameter; untouched rows keep their values exactly.
 
     ``moves``: (feature_id, dw, dv) per shard. Only rows of ``model`` are
-    returned, so moves of features without a model row are ignored.
+    returned, so moves of features without a model row are ignored. If both
+    have a column ``fit``, each fit is averaged on its own; ``k`` is then the
+    longest factor length.
     """
-    sums = moves.groupBy("feature_id").agg(
-        F.sum("dw").alias("sdw"), *[F.sum(F.col("dv")[f]).alias(f"sdv{f}") for f in range(k)])
+    keys = ["fit", "feature_id"] if "fit" in model.columns else ["feature_id"]
+    sums = moves.groupBy(*keys).agg(F.sum("dw").alias("sdw"), *[F.sum(F.get("dv", F.lit(f))).alias(f"sdv{f}") for f in range(k)])
     p = F.lit(float(n_shards))
-    joined = model.select("feature_id", "w", "v").join(sums, "feature_id", "left")
+    joined = model.select(*keys, "w", "v").join(sums, keys, "left")
     moved = F.col("sdw").isNotNull()
-    new_v = F.array(*[F.col("v")[f] + F.col(f"sdv{f}") / p for f in range(k)])
-    return joined.select("feature_id",
+    new_v = F.slice(F.array(*[F.get("v", F.lit(f)) + F.col(f"sdv{f}") / p for f in range(k)]), F.lit(1), F.size("v"))
+    return joined.select(*keys,
                          F.when(moved, F.col("w") + F.col("sdw") / p).otherwise(F.col("w")).alias("w"),
                          F.when(moved, new_v).otherwise(F.col("v")).alias("v"))
 
 
-def train_round(examples, model: DataFrame, cfg: TrainConfig, n_nonempty: int,
-                round_no: int = 1, n_shards: int | None = None, model_rows: int | None = None) -> DataFrame:
-    """One round: per-shard AdaGrad, then the unweighted mean over non-empty shards."""
-    moves = train_shards(examples, model, cfg, round_no, n_shards=n_shards, model_rows=model_rows) \
-        .select("feature_id", "dw", "dv")
-    return average_models(model, moves, n_nonempty, cfg.k)
-
-
 # ---------------------------------------------------------------- the fit loop
 
 @dataclass
@@ -368,22 +317,42 @@ def _loss_expr(mode: str):
 
 def evaluate_splits(model: DataFrame, splits: DataFrame, k: int, mode: str,
                     model_rows: int | None = None) -> dict[str, float]:
-    """Mean loss per split in one job: {split: loss}.
-
-    ``model_rows``, when known, is the model's row count: a model within the
-    broadcast bound is then broadcast without counting it again.
-    """
-    from cinefm.operators.common import DEFAULT_BROADCAST_ROWS
+    """Mean loss per split in one job: {split: loss}."""
     from cinefm.operators.scoring import explode_active, score_exploded
     active = explode_active(splits, "example_id", ["split", "label", "y"])
-    if model_rows is not None and model_rows <= DEFAULT_BROADCAST_ROWS:
-        scored = score_exploded(active, F.broadcast(model), k, ["example_id", "split", "label", "y"], None)
-    else:
-        scored = score_exploded(active, model, k, ["example_id", "split", "label", "y"])
+    scored = score_exploded(active, _model_side(model, model_rows, k), k, ["example_id", "split", "label", "y"])
     rows = scored.groupBy("split").agg(F.avg(_loss_expr(mode)).alias("loss")).collect()
     return {r["split"]: float(r["loss"]) for r in rows}
 
 
+def score_vectors(vectors: DataFrame, model: DataFrame, keep: list[str], vector: str = "val") -> DataFrame:
+    """The columns ``keep`` and ``score`` of dense vectors, by matrix products.
+
+    The model has one row per vector entry, so it is no larger than the vectors
+    are long, and it goes to every task.
+    """
+    rows = model.orderBy("feature_id").collect()
+    w0 = sum(r["w"] for r in rows if r["feature_id"] == INTERCEPT)
+    rows = [r for r in rows if r["feature_id"] != INTERCEPT]
+    w, v = np.array([r["w"] for r in rows]), np.array([r["v"] for r in rows])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(1).flatten().to_numpy().reshape(len(batch), len(w))
+            sums = x @ v
+            phi = w0 + x @ w + 0.5 * ((sums * sums).sum(axis=1) - (x * x) @ (v * v).sum(axis=1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(phi)], ["kept", "score"])
+
+    kept = vectors.select(F.struct(*keep).alias("kept"), F.col(vector))
+    return kept.mapInArrow(score, f"kept {kept.schema['kept'].dataType.simpleString()}, score double").select("kept.*", "score")
+
+
+def evaluate_vectors(model: DataFrame, splits: DataFrame, mode: str) -> dict[str, float]:
+    """:func:`evaluate_splits` for dense examples."""
+    rows = score_vectors(splits, model, ["split", "label", "y"]).groupBy("split").agg(F.avg(_loss_expr(mode)).alias("loss")).collect()
+    return {r["split"]: float(r["loss"]) for r in rows}
+
+
 ROUND_MARKER_SCHEMA = "round int, train double, validation double, path string"
 
 
@@ -445,11 +414,30 @@ def _run_shards(spark: SparkSession, root: str, train: DataFrame, resume: bool)
     return shards
 
 
+def _write_examples(root: str, train: DataFrame, validation: DataFrame | None, mode: str, shards: int, seed: int,
+                    size: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training examples with their shard, the examples of both splits, and the features of each shard.
+
+    All are written once per run, so rounds read them instead of deriving them
+    again. ``size`` is the length of dense examples.
+    """
+    from cinefm.session import attempt_path
+    spark, examples, touched = train.sparkSession, attempt_path(root, "examples"), attempt_path(root, "touched")
+    rows = assign_shards(_targets(train, mode), shards, seed).withColumn("split", F.lit("train"))
+    if validation is not None:
+        rows = rows.unionByName(_targets(validation, mode).withColumns({"shard": F.lit(-1).cast("bigint"), "split": F.lit("validation")}))
+    rows.write.parquet(examples)
+    stored = spark.read.parquet(examples)
+    train_ex = stored.where(F.col("split") == "train")
+    (touched_features(train_ex) if size is None else all_features(train_ex, size)).write.parquet(touched)
+    return train_ex, stored.select("example_id", "split", "label", "y", "pos", "val"), spark.read.parquet(touched)
+
+
 def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, model: DataFrame | None = None,
            rounds: int = 50, epochs: int = 5, alpha: float = 0.01, reg: float = 0.01, k: int = 4,
            mode: str = "reg", loss: str = "squared", n_shards: int | None = None, seed: int = 0,
            every: int = 1, checkpoint_dir: str | None = None, resume: bool = False,
-           stop_after: int | None = None) -> FitResult:
+           stop_after: int | None = None, dense: bool = False) -> FitResult:
     """Train a factorization machine by rounds of sharded AdaGrad and model averaging.
 
     ``train`` and ``validation`` are validated examples (example_id, label,
@@ -459,6 +447,8 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
     ``resume`` the run continues after the latest committed round. Loss is
     evaluated at round 0 and after rounds 1, 1 + every, 1 + 2 every, ...
     ``stop_after`` ends the run early after that round (used to pause a run).
+    ``dense`` examples have null ``pos`` and ``n_features`` values each, all of
+    which every step updates.
     """
     if (mode, loss) not in SUPPORTED:
         raise ValueError(f"unsupported mode and loss: {mode}, {loss}")
@@ -471,26 +461,15 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
         model = grow_model(model, n_features, k, seed)
     cfg = TrainConfig(epochs=epochs, alpha=alpha, reg=reg, loss=loss, k=k, seed=seed)
     shards = n_shards or _run_shards(spark, root, train, resume)
-    # Examples are written once per run with their shard, so rounds re-read them instead of re-deriving them.
-    from cinefm.session import attempt_path
-    ex_path = attempt_path(root, "examples")
-    prepared = assign_shards(_targets(train, mode), shards, seed).withColumn("split", F.lit("train"))
-    if validation is not None:
-        prepared = prepared.unionByName(
-            _targets(validation, mode).withColumn("shard", F.lit(-1).cast("bigint")).withColumn("split", F.lit("validation")))
     done = _committed_rounds(spark, root) if resume else []
-    prepared.write.parquet(ex_path)
-    stored = spark.read.parquet(ex_path)
-    train_ex = stored.where(F.col("split") == "train")
-    eval_ex = stored.select("example_id", "split", "label", "y", "pos", "val")
-    n_evals = 1 + len([r for r in range(1, rounds + 1) if (r - 1) % every == 0 or r == rounds])
-    if n_evals >= 3:
-        # Evaluated often: place the rows by example_id once, so each round's per-example sums need no shuffle.
-        from pyspark import StorageLevel
-        eval_ex = eval_ex.repartition(shards, "example_id").persist(StorageLevel.MEMORY_AND_DISK)
+    train_ex, eval_ex, touched = _write_examples(root, train, validation, mode, shards, seed, n_features if dense else None)
     n_nonempty = train_ex.select("shard").distinct().count()
     curve: list[tuple[int, str, float]] = []
     start_round = 1
+
+    def evaluate(saved: DataFrame) -> dict[str, float]:
+        return evaluate_vectors(saved, eval_ex, mode) if dense else evaluate_splits(saved, eval_ex, k, mode, model_rows)
+
     if done:
         last = done[-1]
         model = spark.read.parquet(round_paths(spark, root)[last])
@@ -504,17 +483,15 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
         model, path0 = write_round(model, root, 0)
         # Averaging keeps the model's rows, so this count holds for every round.
         model_rows = model.count()
-        losses0 = evaluate_splits(model, eval_ex, k, mode, model_rows)
+        losses0 = evaluate(model)
         commit_round(spark, root, 0, losses0, path0)
         for split, value in losses0.items():
             curve.append((0, split, value))
     ran = []
-    to_run = rounds - start_round + 1
-    plan = (plan_shards(train_ex.select("shard", "example_id", "y", "pos", "val"), shards, persist=to_run > 1)
-            if n_nonempty > 0 else None)
+
     def finish(r: int, saved: DataFrame, path: str) -> list[tuple[int, str, float]]:
         evaluate_now = (r - 1) % every == 0 or r == rounds
-        losses = evaluate_splits(saved, eval_ex, k, mode, model_rows) if evaluate_now else {}
+        losses = evaluate(saved) if evaluate_now else {}
         commit_round(spark, root, r, losses, path)
         return [(r, split, value) for split, value in losses.items()]
 
@@ -526,32 +503,71 @@ def fit_fm(train: DataFrame, validation: DataFrame | None, n_features: int, mode
         with ThreadPoolExecutor(max_workers=1) as pool:
             pending = []
             for r in range(start_round, rounds + 1):
-                model, path = write_round(train_round(plan, model, cfg, n_nonempty, r, shards, model_rows), root, r)
+                moves = train_shards(train_ex, model, cfg, r, n_shards=shards, touched=touched, model_rows=model_rows)
+                model, path = write_round(average_models(model, moves, n_nonempty, k), root, r)
                 pending.append(pool.submit(finish, r, model, path))
                 ran.append(r)
                 if stop_after is not None and r >= stop_after:
                     break
             for done_round in pending:
                 curve.extend(done_round.result())
-    if plan is not None:
-        plan.release()
-    eval_ex.unpersist()
     curve_df = spark.createDataFrame(sorted(set(curve)), "round int, split string, loss double")
     return FitResult(model=model, curve=curve_df, checkpoints=root, rounds_run=ran)
 
 
+@dataclass
+class Trial:
+    """One setting of a search: its model after the last round, and the mean losses of that."""
+
+    k: int
+    reg: float
+    model: DataFrame
+    losses: dict[str, float]
+
+
+def tune_fm(train: DataFrame, validation: DataFrame, n_features: int, settings: list[tuple[int, float]], rounds: int = 10, epochs: int = 5,
+            alpha: float = 0.01, mode: str = "reg", loss: str = "squared", seed: int = 0, checkpoint_dir: str | None = None) -> list[Trial]:
+    """Fit a model from a cold start for each (factor length, penalty), all in one pass per round over the same shards.
+
+    Every setting gives the model that :func:`fit_fm` gives for it.
+    """
+    if (mode, loss) not in SUPPORTED:
+        raise ValueError(f"unsupported mode and loss: {mode}, {loss}")
+    from cinefm.session import attempt_path, new_work_dir
+    spark = train.sparkSession
+    root = checkpoint_dir or new_work_dir(spark, "tune")
+    shards = shard_count(train.count())
+    configs = [TrainConfig(epochs=epochs, alpha=alpha, reg=reg, loss=loss, k=k, seed=seed) for k, reg in settings]
+    train_ex, eval_ex, touched = _write_examples(root, train, validation, mode, shards, seed)
+    n_nonempty = max(1, train_ex.select("shard").distinct().count())
+
+    def write(models: DataFrame, round_no: int) -> tuple[DataFrame, list[DataFrame]]:
+        path = attempt_path(root, f"round={round_no:05d}")
+        models.write.partitionBy("fit").parquet(path)
+        saved = spark.read.schema("feature_id bigint, w double, v array<double>, fit int").parquet(path)
+        return saved, [saved.where(F.col("fit") == fit).drop("fit") for fit in range(len(configs))]
+
+    start = None
+    for fit, cfg in enumerate(configs):
+        fresh = init_model(spark, n_features, cfg.k, seed).withColumn("fit", F.lit(fit))
+        start = fresh if start is None else start.unionByName(fresh)
+    saved, models = write(start, 0)
+    for round_no in range(1, rounds + 1):
+        moves = train_together(train_ex, models, configs, round_no, n_shards=shards, touched=touched, model_rows=n_features + 1)
+        saved, models = write(average_models(saved, moves, n_nonempty, max(cfg.k for cfg in configs)), round_no)
+    return [Trial(cfg.k, cfg.reg, model, evaluate_splits(model, eval_ex, cfg.k, mode, n_features + 1))
+            for cfg, model in zip(configs, models, strict=True)]
+
+
 def retrain_incremental(examples: DataFrame, model: DataFrame, n_features: int, seed: int = 0,
                         n_shards: int | None = None, checkpoint_dir: str | None = None) -> FitResult:
     """Warm-start one round, one epoch, squared loss, step and penalty 0.01 on new examples.
 
     The model is first grown to ``n_features``. An empty batch returns the
-    grown model unchanged.
+    model exactly as it is, without new features.
     """
     k = model_k(model)
     if examples.isEmpty():
-        grown = grow_model(model, n_features, k, seed)
-        spark = model.sparkSession
-        return FitResult(model=grown, curve=spark.createDataFrame([], "round int, split string, loss double"),
-                         checkpoints="")
+        return FitResult(model=model, curve=model.sparkSession.createDataFrame([], "round int, split string, loss double"), checkpoints="")
     return fit_fm(examples, None, n_features, model=model, rounds=1, epochs=1, alpha=0.01, reg=0.01, k=k,
                   mode="reg", loss="squared", n_shards=n_shards, seed=seed, checkpoint_dir=checkpoint_dir)

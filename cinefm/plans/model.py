@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinefm.operators import features as feat
 from cinefm.operators import training as tr
 from cinefm.operators.scoring import loss_gradients, model_k
-from cinefm.plans.context import table
+from cinefm.plans.context import publish, table
 from cinefm.plans.scoring import LOSS_GRADIENTS_SQL, log_examples, queue_usable
 from cinefm.session import new_work_dir
 from cinefm.sources import model_store as store
@@ -87,21 +87,15 @@ def train_shards_dense(spark: SparkSession, tables_dir: str, n_shards: int | Non
     """Per-shard moves of dense AdaGrad on embeddings: every entry is active, so zeros still decay.
 
     Examples are the embeddings (features 0..63) with target label mod 2;
-    vectors that are null or hold a null entry cannot be trained on and are skipped.
+    vectors without exactly 64 finite entries cannot be trained on and are skipped.
     """
     model = load_model(spark, tables_dir)
     k = model_k(model)
-    emb = table(spark, tables_dir, "embeddings")
-    vec = F.col("embedding").cast("array<double>")
-    dense = (emb.where(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda e: e.isNull()))
-             .select(F.col("vec_id").alias("example_id"),
-                     F.pmod("label", F.lit(2)).cast("double").alias("y"),
-                     F.sequence(F.lit(0).cast("bigint"), (F.size(vec) - 1).cast("bigint")).alias("pos"),
-                     vec.alias("val")))
-    dense_model = model.where((F.col("feature_id") >= -1) & (F.col("feature_id") < 64))
-    examples = tr.assign_shards(dense, n_shards or tr.shard_count(dense.count()), SEED)
+    rows = table(spark, tables_dir, "embeddings").select("vec_id", "embedding", F.pmod("label", F.lit(2)).alias("target"))
+    usable = feat.vector_examples(rows, 64, "embedding", "target", "vec_id").where(F.col("reason").isNull()).withColumn("y", F.col("label"))
+    examples = tr.assign_shards(usable, n_shards or tr.shard_count(usable.count()), SEED)
     cfg = tr.TrainConfig(epochs=epochs, alpha=0.01, reg=0.01, loss="squared", k=k, seed=SEED)
-    return tr.train_shards(examples, dense_model, cfg).select("shard", "feature_id", "dw", "dv")
+    return tr.train_shards(examples, model, cfg, touched=tr.all_features(examples, 64)).select("shard", "feature_id", "dw", "dv")
 
 
 def _fit(spark: SparkSession, tables_dir: str, mode: str, loss: str, rounds: int = 50,
@@ -127,6 +121,16 @@ def loss_curve(spark: SparkSession, tables_dir: str, rounds: int = 50) -> DataFr
     return _fit(spark, tables_dir, "reg", "squared", rounds).curve
 
 
+def tune_fm(spark: SparkSession, tables_dir: str, rounds: int = 10) -> DataFrame:
+    """Losses of the regression fit under several factor lengths and penalties; the best model is published with its setting."""
+    trials = tr.tune_fm(log_examples(spark, tables_dir), queue_usable(spark, tables_dir), _n_features(spark, tables_dir),
+                        [(k, reg) for k in (4, 5) for reg in (0.01, 0.1)], rounds=rounds, seed=SEED)
+    best = min(trials, key=lambda t: (t.losses.get("validation", float("inf")), t.k, -t.reg))
+    publish(best.model, "tuned_model", note=f"k={best.k}, penalty={best.reg}")
+    return spark.createDataFrame([(t.k, t.reg, t.losses.get("train"), t.losses.get("validation"), t is best) for t in trials],
+                                 "k int, penalty double, train_loss double, validation_loss double, best boolean")
+
+
 def _warm_fit(spark: SparkSession, tables_dir: str, rounds: int, root: str, resume: bool = False,
               stop_after: int | None = None) -> tr.FitResult:
     model = load_model(spark, tables_dir)

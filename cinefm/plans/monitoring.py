@@ -1,11 +1,14 @@
-"""Monitoring jobs: how much of the catalog the stored lists cover, and the rating log day by day."""
+"""Monitoring jobs: list coverage, the rating log day by day, shard balance, model drift, and ratings that follow a display."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinefm.operators import monitoring as mon
-from cinefm.plans.context import table
+from cinefm.operators.asof import latest_before
+from cinefm.plans.context import INGEST_CTES_SQL, ingest, table
+from cinefm.plans.serving import SERVE_RECOMMENDATIONS_SQL, serve_recommendations
 
 
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,6 +29,22 @@ def shard_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.shard_balance(examples, shard_count(examples.count()))
 
 
+def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each committed model version moved from the one before it, to catch runaway updates."""
+    return mon.model_drift(table(spark, tables_dir, "model_commits"), table(spark, tables_dir, "model_rows"))
+
+
+def ratings_after_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each new rating, the recommendation page that last showed its movie to that user before."""
+    requests = table(spark, tables_dir, "web_requests").select("request_id", "user_name", F.col("ts").alias("shown_at"))
+    displays = serve_recommendations(spark, tables_dir).select("request_id", "movie_id", "source").join(requests, "request_id")
+    result = ingest(spark, tables_dir)
+    names = result.checked.select("event_id", "user_name")
+    ratings = result.accepted.select("event_id", "movie_id", "rating", F.col("ts").alias("shown_at")).join(names, "event_id")
+    found = latest_before(ratings, displays, ["user_name", "movie_id"], "shown_at", "request_id").where(F.col("found").isNotNull())
+    return found.select("event_id", "movie_id", "rating", "found.request_id", "found.source", "found.shown_at")
+
+
 RECOMMENDATION_COVERAGE_SQL = """
 WITH counts AS (
   SELECT movie_id, count(*) AS n_lists FROM (
@@ -44,3 +63,32 @@ SELECT CAST(ts AS DATE) AS day, count(*) AS n_ratings, count(DISTINCT user_id) A
        count(*) FILTER (WHERE NOT (isfinite(rating) AND rating >= 0.5 AND rating <= 5
                                    AND rating * 2 = floor(rating * 2))) AS n_off_scale
 FROM log GROUP BY CAST(ts AS DATE)"""
+
+MODEL_DRIFT_SQL = """
+WITH known AS (SELECT version, n_item_features, lag(version) OVER (ORDER BY version) AS previous FROM model_commits),
+latest AS (
+  SELECT k.*, r.feature_id, r.w, sqrt(list_sum(list_transform(r.v, lambda x: x * x))) AS norm,
+    isfinite(r.w) AND len(list_filter(r.v, lambda x: NOT isfinite(x))) = 0 AS ok
+  FROM (SELECT *, row_number() OVER (PARTITION BY version, feature_id ORDER BY row_id DESC) AS rn FROM model_rows) r
+  JOIN known k ON k.version = r.version WHERE rn = 1
+),
+pairs AS (
+  SELECT n.version, CASE WHEN n.feature_id = -1 THEN 'intercept' WHEN n.feature_id < n.n_item_features THEN 'item' ELSE 'user' END AS kind,
+    o.feature_id IS NULL AS is_new, n.ok, CASE WHEN n.ok AND o.ok THEN n.w - o.w END AS dw, CASE WHEN n.ok AND o.ok THEN n.norm - o.norm END AS dn
+  FROM latest n LEFT JOIN latest o ON o.version = n.previous AND o.feature_id = n.feature_id
+)
+SELECT version, kind, count(*) AS features, count(*) FILTER (is_new) AS added, count(*) FILTER (NOT ok) AS non_finite,
+  sqrt(avg(dw * dw)) AS w_rms, max(abs(dw)) AS w_max, sqrt(avg(dn * dn)) AS norm_rms, max(abs(dn)) AS norm_max
+FROM pairs GROUP BY version, kind"""
+
+RATINGS_AFTER_DISPLAY_SQL = "WITH " + INGEST_CTES_SQL + f""",
+shown AS (
+  SELECT s.request_id, s.movie_id, s.source, q.user_name, q.ts AS shown_at
+  FROM ({SERVE_RECOMMENDATIONS_SQL}) s JOIN web_requests q ON q.request_id = s.request_id
+)
+SELECT event_id, movie_id, rating, request_id, source, shown_at FROM (
+  SELECT a.event_id, a.movie_id, a.rating, s.request_id, s.source, s.shown_at,
+    row_number() OVER (PARTITION BY a.event_id ORDER BY s.shown_at DESC, s.request_id DESC) AS rn
+  FROM accepted a JOIN ev ON ev.event_id = a.event_id
+  JOIN shown s ON s.user_name = ev.user_name AND s.movie_id = a.movie_id AND s.shown_at <= a.ts)
+WHERE rn = 1"""

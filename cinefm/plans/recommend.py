@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefm.operators import recommend as rec
-from cinefm.operators.common import broadcast_if_small
 from cinefm.operators.serving import CARD_COLUMNS, item_cards
 from cinefm.plans.context import (INGEST_CTES_SQL, PARSED_MOVIES_CTE_SQL, existing_pending_users, ingest, publish,
                                   seen_with_batch, table)
@@ -80,7 +79,7 @@ def refresh_recommendations_all_queued(spark: SparkSession, tables_dir: str) ->
 def refresh_lists_with_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refreshed picks with the display columns of each movie."""
     picks = refresh_recommendations(spark, tables_dir)
-    cards = broadcast_if_small(item_cards(table(spark, tables_dir, "movies")))
+    cards = item_cards(table(spark, tables_dir, "movies"))
     return picks.join(cards, "movie_id").select("user_id", "movie_id", "score", *CARD_COLUMNS)
 
 

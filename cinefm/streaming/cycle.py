@@ -62,7 +62,8 @@ def run_cycle(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str,
     valid = feat.usable_examples(queue.where(F.col("pos").isNotNull()), None)
     trained = tr.retrain_incremental(valid, model, n_features, seed=0,
                                      checkpoint_dir=os.path.join(folder, "training"))
-    published = store.save_model(trained.model, f"{folder}/model", batch_id)
+    # Without a usable example nothing is trained, but new accounts still need a row to be scored with.
+    published = store.save_model(tr.grow_model(trained.model, n_features), f"{folder}/model", batch_id)
     pending = (spark.read.parquet(f"{folder}/pending").join(accounts.select("user_id", F.col("val").alias("x")),
                                                               "user_id"))
     items = rec.candidate_items(movies)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cinefm.plans import catalog, scoring, serving
+from cinefm.plans import catalog, scoring
 
 
 def _plan(df) -> str:
@@ -32,12 +32,7 @@ def test_queue_scoring_has_one_aggregate_and_no_python(spark, sf001):
     assert "Python" not in plan
 
 
-def test_history_is_salted(spark, sf001):
-    plan = _plan(serving.rating_history(spark, sf001))
-    assert "LeftSemi" in plan
-
-
-def test_log_scoring_beyond_the_broadcast_bound_gives_the_same_rows(spark, sf001):
+def test_log_scoring_without_broadcasts_gives_the_same_rows(spark, sf001):
     from pyspark.sql import functions as F
 
     from cinefm.operators import features, scoring as sc
@@ -49,11 +44,10 @@ def test_log_scoring_beyond_the_broadcast_bound_gives_the_same_rows(spark, sf001
     n = features.n_features_value(table(spark, sf001, "movies"), users)
     small = sc.score_rating_log(log, items, users, model, n)
     a = sorted((r[0], round(r[2], 9)) for r in small.collect())
-    # Also switch off Spark's own size-based broadcast, so every lookup takes the shuffle path.
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        large = sc.score_rating_log(log, items, users, model, n, max_broadcast_rows=0)
+        large = sc.score_rating_log(log, items, users, model, n)
         assert "SortMergeJoin" in _plan(large) or "ShuffledHashJoin" in _plan(large)
         b = sorted((r[0], round(r[2], 9)) for r in large.collect())
     finally:

@@ -3,21 +3,59 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 
-from cinefm.operators import serving, training
-from cinefm.operators.recommend import _top_k_block
+from cinefm.operators import recommend, scoring, serving, training
 from cinefm.sources.commits import read_commits
 
 
-def test_equal_movies_rank_by_id_wherever_they_stand():
+MOVIE_PARTS, USER_PARTS = "movie_id bigint, phi double, s array<double>", "user_id bigint, base double, factors array<double>, seen array<bigint>"
+
+
+def _best(spark, users, movies, k, **options):
+    found = recommend.best_movies(spark.createDataFrame(users, USER_PARTS), spark.createDataFrame(movies, MOVIE_PARTS), k, **options)
+    return {(r.user_id, r.rank): (r.movie_id, r.score) for r in found.collect()}
+
+
+def test_best_movies_match_full_scoring_in_blocks_and_groups(spark, monkeypatch):
     rng = np.random.default_rng(1)
-    s, phi = rng.normal(size=(2003, 5)), rng.normal(size=2003)
-    twins = [3, 700, 1301, 2002]
-    s[twins], phi[twins] = s[3], 50.0
-    users = pd.DataFrame({"user_id": range(300), "x": 1.0, "w": rng.normal(size=300), "v": list(rng.normal(size=(300, 5)) / 10)})
-    best = _top_k_block(users, np.arange(2003), phi, s, 4)
-    assert best.groupby("user_id")["movie_id"].apply(list).map(lambda ids: ids == twins).all()
+    s, phi, ids = rng.normal(size=(700, 3)), rng.normal(size=700), rng.permutation(700) * 3
+    s[::7], phi[::7] = s[0], phi[0]  # a hundred movies that always tie
+    users = [(u, float(rng.normal()), rng.normal(size=3).tolist(), rng.choice(ids, u % 90).tolist()) for u in range(130)]
+    users += [(500, 0.0, [0.0] * 3, None), (501, 0.0, [0.0] * 3, ids[5:].tolist())]
+    expected = {}
+    for user, base, factors, seen in users:
+        products = np.zeros(700)
+        for f in range(3):
+            products += factors[f] * s[:, f]
+        scored = [(-x, i) for x, i in zip(phi + base + products, ids) if i not in set(seen or [])]
+        expected |= {(user, rank): (i, -x) for rank, (x, i) in enumerate(sorted(scored)[:25], 1)}
+    monkeypatch.setattr(recommend, "FEWEST_USERS", 20)
+    movies = [(int(i), float(p), list(map(float, v))) for i, p, v in zip(ids, phi, s)]
+    for block in (40, 4096):
+        assert _best(spark, users, movies, 25, block_movies=block) == expected
+    assert _best(spark, users, [], 25) == {} == _best(spark, [], movies, 25)
+
+
+def test_blocks_that_cannot_matter_are_skipped():
+    rng = np.random.default_rng(2)
+    best = recommend.BestMovies(rng.normal(size=50), rng.normal(size=(50, 3)), [np.zeros(0, np.int64)] * 50, 10)
+    assert best.add(np.arange(100), rng.normal(size=100) + 20, rng.normal(size=(100, 3))) == 50
+    assert best.add(np.arange(100, 200), rng.normal(size=100), rng.normal(size=(100, 3)) / 10) == 0
+
+
+def test_equal_movies_tie_exactly_without_broadcasts(spark):
+    rng = np.random.default_rng(3)
+    model = spark.createDataFrame([(f, float(rng.normal()), rng.normal(size=3).tolist()) for f in range(40)] + [(-1, 0.3, [0.0] * 3)],
+                                  "feature_id bigint, w double, v array<double>").repartition(7)
+    items = spark.createDataFrame([(m, [1, 9, 17, 25, 33, 39], [0.1, 0.7, 1.3, 1.0, 0.3, 0.9]) for m in range(60)],
+                                  "movie_id bigint, pos array<bigint>, val array<double>").repartition(5)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = scoring.item_partial_scores(items, model).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(parts) == 60 and len({(r.phi, *r.s) for r in parts}) == 1
 
 
 def test_cold_start_draw_does_not_depend_on_blocks(spark, sf001):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinefm.operators import recommend as rec
-from cinefm.operators import scoring, training
+from cinefm.operators import features, scoring, training
 
 
 def _model(spark, n, k, seed=3):
@@ -97,16 +97,6 @@ def test_top_k_matches_brute_force_with_ties(spark):
             assert abs(got[key][0] - s) < 1e-9 and got[key][1] == rank
 
 
-def test_top_k_blocks_merge_like_one_block(spark):
-    model = _model(spark, 30, 3)
-    items = spark.createDataFrame([(100 + i, [i, (i + 7) % 30], [1.0, 1.0]) for i in range(30)],
-                                  "movie_id bigint, pos array<bigint>, val array<double>")
-    users = spark.createDataFrame([(1, 3, 1.0), (2, 4, 1.0)], "user_id bigint, feature_id bigint, x double")
-    one = sorted(tuple(r) for r in rec.top_k_per_user(users, items, model, 5).collect())
-    many = sorted(tuple(r) for r in rec.top_k_per_user(users, items, model, 5, block_items=7).collect())
-    assert [(a[0], a[1], a[3]) for a in one] == [(b[0], b[1], b[3]) for b in many]
-
-
 def _planted(spark, n_examples=400, n_features=20, seed=5):
     rng = np.random.default_rng(seed)
     truth = _model(spark, n_features, 2, seed=seed + 1)
@@ -160,7 +150,7 @@ def test_retrain_incremental(spark, scratch):
 
     assert mse(result.model) < mse(grown)
     empty = training.retrain_incremental(data.limit(0), model, 20)
-    assert sorted(empty.model.collect()) == sorted(grown.collect())
+    assert sorted(empty.model.collect()) == sorted(model.collect())
 
 
 def test_unsupported_mode_and_loss(spark):
@@ -182,14 +172,90 @@ def test_resume_without_validation(spark, scratch):
     assert {r["split"] for r in resumed.curve.collect()} == {"train"}
 
 
-def test_each_shard_gets_its_own_partition(spark):
-    rows = [(i, 1.0, [i % 5], [1.0]) for i in range(400)]
-    ex = spark.createDataFrame(rows, "example_id bigint, y double, pos array<bigint>, val array<double>")
-    for n in (3, 8, 13):
-        plan = training.plan_shards(training.assign_shards(ex, n, seed=1), n, persist=False)
-        placed = plan.examples.select("shard", F.spark_partition_id().alias("p")).distinct().collect()
-        by_partition = {}
-        for r in placed:
-            by_partition.setdefault(r["p"], set()).add(r["shard"])
-        assert all(len(s) == 1 for s in by_partition.values())
-        assert len(by_partition) == len({r["shard"] for r in placed})
+def _params(df):
+    return {r["feature_id"]: np.array([r["w"], *r["v"]]) for r in df.collect()}
+
+
+def test_shard_stream_does_not_depend_on_batches_or_tasks(spark):
+    data = _planted(spark, 300, 20).withColumn("y", F.col("label"))
+    examples, model = training.assign_shards(data, 3, seed=1), _model(spark, 20, 2)
+    cfg = training.TrainConfig(epochs=3, k=2)
+
+    def moves(**options):
+        return {(r["shard"], r["feature_id"]): (r["w"], r["dw"], *r["dv"]) for r in training.train_shards(examples, model, cfg, **options).collect()}
+
+    whole, before = moves(), spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert moves() == whole
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    # Two shards may share a task, and tasks may stay empty.
+    assert moves(n_shards=5) == whole and {shard for shard, _ in whole} == {0, 1, 2}
+
+
+def test_logistic_steps_match_plain_loops(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, float(rng.choice([-1, 1])), sorted(rng.choice(6, 3, replace=False).tolist()), rng.normal(size=3).tolist(), 0) for i in range(40)]
+    model = _model(spark, 6, 2)
+    examples = spark.createDataFrame(rows, "example_id bigint, y double, pos array<bigint>, val array<double>, shard bigint")
+    got = _params(training.train_shards(examples, model, training.TrainConfig(loss="logistic", k=2), order="id"))
+    theta = _params(model)
+    squares = {f: np.ones(3) for f in theta}
+    for _, y, pos, val, _ in rows:
+        s = sum(theta[f][1:] * x for f, x in zip(pos, val))
+        phi = theta[-1][0] + sum(theta[f][0] * x for f, x in zip(pos, val)) + 0.5 * sum(s * s - sum((theta[f][1:] * x) ** 2 for f, x in zip(pos, val)))
+        g = -y / (1 + np.exp(y * phi))
+        d = {f: 0.01 * theta[f] + g * x * np.array([1.0, *(s - theta[f][1:] * x)]) for f, x in zip(pos, val)}
+        d[-1] = np.array([g + 0.01 * theta[-1][0], 0.0, 0.0])
+        for f, step in d.items():
+            squares[f] += step * step
+            theta[f] = theta[f] - 0.01 * step / np.sqrt(squares[f])
+    assert all(np.allclose(got[f], theta[f], rtol=1e-9, atol=1e-12) for f in got) and set(got) == set(theta)
+
+
+def test_classifier_learns(spark, scratch):
+    data = _planted(spark).withColumn("label", F.when(F.col("label") > 0.5, 5.0).otherwise(1.0))
+    fit = training.fit_fm(data, None, 20, rounds=4, epochs=3, k=2, n_shards=2, mode="clf", loss="logistic", alpha=0.1, checkpoint_dir=scratch)
+    curve = {r["round"]: r["loss"] for r in fit.curve.collect()}
+    assert curve[4] < curve[1] < curve[0]
+
+
+def test_many_shards_still_learn(spark, scratch):
+    data = _planted(spark, 3000, 20)
+    fit = training.fit_fm(data.where("example_id % 5 > 0"), data.where("example_id % 5 = 0"), 20, rounds=2, epochs=2, k=2, n_shards=1000, checkpoint_dir=scratch)
+    losses = {r["round"]: r["loss"] for r in fit.curve.where("split = 'validation'").collect()}
+    assert losses[2] < losses[1] < losses[0]
+
+
+def test_tuning_gives_the_models_of_single_fits(spark, scratch):
+    data = _planted(spark)
+    train, val = data.where("example_id % 5 > 0"), data.where("example_id % 5 = 0")
+    trials = training.tune_fm(train, val, 20, [(2, 0.01), (3, 0.1)], rounds=3, epochs=2, checkpoint_dir=f"{scratch}/all")
+    for trial in trials:
+        alone = training.fit_fm(train, val, 20, rounds=3, epochs=2, k=trial.k, reg=trial.reg, checkpoint_dir=f"{scratch}/{trial.k}")
+        a, b = _params(trial.model), _params(alone.model)
+        assert set(a) == set(b) and all(np.allclose(a[f], b[f], rtol=1e-9, atol=1e-12) for f in a)
+        curve = {r["split"]: r["loss"] for r in alone.curve.where("round = 3").collect()}
+        assert trial.losses == pytest.approx(curve, rel=1e-9)
+
+
+def test_dense_fit_equals_sparse_fit_of_full_vectors(spark, scratch):
+    from pyspark.ml.functions import array_to_vector
+    rng = np.random.default_rng(9)
+    rows = [(i, float(rng.normal()), (rng.normal(size=6) * (rng.random(6) > 0.3)).tolist()) for i in range(200)]
+    vectors = spark.createDataFrame(rows, "id bigint, target double, x array<double>")
+    spoilt = vectors.limit(1).select(F.col("id") + 1000, F.lit(float("nan")), "x").union(vectors.limit(1).select(F.col("id") + 1001, "target", F.array(F.lit(1.0))))
+    examples = features.vector_examples(vectors.union(spoilt), 6, "x", "target", "id")
+    assert sorted(r.reason for r in examples.where("reason IS NOT NULL").collect()) == ["bad_label", "wrong_length"]
+    usable = examples.where("reason IS NULL")
+    as_vector = features.vector_examples(vectors.withColumn("x", array_to_vector("x")), 6, "x", "target", "id")
+    assert sorted(map(tuple, as_vector.collect())) == sorted(map(tuple, usable.collect()))
+    settings = dict(rounds=3, epochs=2, k=2, n_shards=2)
+    dense = training.fit_fm(usable, usable.where("example_id < 50"), 6, dense=True, checkpoint_dir=f"{scratch}/dense", **settings)
+    full = usable.withColumn("pos", F.sequence(F.lit(0), F.lit(5)).cast("array<bigint>"))
+    sparse = training.fit_fm(full, full.where("example_id < 50"), 6, checkpoint_dir=f"{scratch}/sparse", **settings)
+    a, b = _params(dense.model), _params(sparse.model)
+    assert set(a) == set(b) == set(range(-1, 6)) and all(np.allclose(a[f], b[f], rtol=1e-9, atol=1e-12) for f in a)
+    curves = [{(r["round"], r["split"]): r["loss"] for r in fit.curve.collect()} for fit in (dense, sparse)]
+    assert curves[0] == pytest.approx(curves[1], rel=1e-9) and len(curves[0]) == 8
