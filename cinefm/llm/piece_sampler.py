@@ -24,7 +24,7 @@ from cinefm.session import ship_package
 
 _U = np.uint64
 #: Bytes of text that are sampled together.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 _SPACE, _BREAK = 32, 10
 _OPEN: dict = {}
 
