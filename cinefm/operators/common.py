@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinefm.session import checkpoint_root, new_work_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once to the shared folder and read back.
+
+    Spark then knows how large it really is: joins with it broadcast it if it is
+    small and shuffle it if it is not. Nothing behind it runs again.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def _order_cols(order: list) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c) for c in order]
@@ -27,7 +40,6 @@ def with_sequence(df: DataFrame, order: list, name: str, start: Column | int = 0
     parted = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
-    from cinefm.session import checkpoint_root
     checkpoint_root(spark)
     parted = parted.checkpoint(eager=True)
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
@@ -51,7 +63,6 @@ def with_running_sums(df: DataFrame, order_col: str, sum_cols: list[str],
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    from cinefm.session import checkpoint_root
     checkpoint_root(spark)
     parted = (df.repartitionByRange(n, F.col(order_col))
               .withColumn("_pid", F.spark_partition_id())

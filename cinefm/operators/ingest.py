@@ -141,6 +141,8 @@ def ingest_batch(events: DataFrame, users: DataFrame, movies: DataFrame,
                .withColumn("new_user", F.lit(True)))
     accepted = known.unionByName(unknown).select("event_id", "user_id", "movie_id", F.col("rating_value").alias("rating"), "ts", "received_at",
                                                  "new_user", "mpos", "mval", "upos", "uval")
+    # All tables of a batch derive from these rows too.
+    accepted = accepted.checkpoint(eager=True)
     return IngestResult(checked=checked, rejects=rejects, new_users=new_users, accepted=accepted)
 
 

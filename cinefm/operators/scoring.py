@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefm.functions.fmmath import logistic_multiplier, sigmoid
+from cinefm.operators.common import written
 
 INTERCEPT = -1
 
@@ -206,7 +207,8 @@ def score_rating_log(log: DataFrame, items: DataFrame, users: DataFrame, model:
     label = F.col("label")
     usable = (label.isNotNull() & ~F.isnan(label) & (F.abs(label) != F.lit(float("inf")))
               & (F.col("upos") >= 0) & (F.col("upos") < n) & ~F.array_contains("pos", F.col("upos")))
-    joined = log.join(partial, "movie_id").join(accounts.join(params, "upos", "left"), "user_id").where(usable)
+    joined = (log.join(written(partial, "movie-scores"), "movie_id")
+              .join(written(accounts.join(params, "upos", "left"), "user-parts"), "user_id").where(usable))
     vu = F.coalesce("vu", zero_v)
     cross = F.aggregate(F.zip_with(vu, F.col("s"), lambda a, b: a * b), F.lit(0.0), lambda acc, e: acc + e)
     score = F.col("phi") + F.coalesce("wu", F.lit(0.0)) * F.col("xu") + F.col("xu") * cross

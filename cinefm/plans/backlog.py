@@ -58,7 +58,6 @@ def ingest_into(store: StateStore, events: DataFrame, movies: DataFrame, batch_i
     result = ing.ingest_batch(fresh, store.read("users", head), movies, head.facts["next_feature"])
     submissions, accepted = result.checked.agg(F.count(F.lit(1)), F.count_if(F.col("reason").isNull())).first()
     new_users = result.new_users.count()
-    result.accepted = result.accepted.checkpoint()
     pairs = result.accepted.select("user_id", "movie_id").distinct()
     return store.commit(batch_id, add={
         "users": result.new_users,

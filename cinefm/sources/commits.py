@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = "kind string, version bigint, batch_id string, path string, k int, n_features bigint, note string"
@@ -22,16 +23,23 @@ def commit_dir(root: str) -> str:
     return os.path.join(root, "_commits")
 
 
-def read_commits(spark: SparkSession, root: str, kind: str | None = None) -> list[dict]:
-    """All markers under ``root`` (optionally of one kind), oldest version first."""
+def _commits(spark: SparkSession, root: str, kind: str | None) -> DataFrame:
     try:
-        df = spark.read.schema(COMMIT_SCHEMA).json(commit_dir(root))
-        rows = [r.asDict() for r in df.collect()]
+        rows = spark.read.schema(COMMIT_SCHEMA).json(commit_dir(root))
     except AnalysisException:
-        return []
-    if kind is not None:
-        rows = [r for r in rows if r["kind"] == kind]
-    return sorted(rows, key=lambda r: (r["version"] or 0))
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return rows if kind is None else rows.where(F.col("kind") == kind)
+
+
+def read_commits(spark: SparkSession, root: str, kind: str | None = None) -> list[dict]:
+    """All markers under ``root`` (optionally of one kind), oldest version first."""
+    return sorted((r.asDict() for r in _commits(spark, root, kind).collect()), key=lambda r: (r["version"] or 0))
+
+
+def latest_commit(spark: SparkSession, root: str, kind: str) -> dict | None:
+    """The marker of a kind with the highest version."""
+    newest = _commits(spark, root, kind).agg(F.max_by(F.struct("*"), "version").alias("m")).first()["m"]
+    return newest and newest.asDict()
 
 
 def write_commit(spark: SparkSession, root: str, kind: str, version: int, batch_id: str | None, path: str,
@@ -43,7 +51,5 @@ def write_commit(spark: SparkSession, root: str, kind: str, version: int, batch_
 
 def committed_batch(spark: SparkSession, root: str, kind: str, batch_id) -> dict | None:
     """The marker of ``batch_id``, if that batch was already committed."""
-    for r in read_commits(spark, root, kind):
-        if r["batch_id"] == str(batch_id):
-            return r
-    return None
+    found = _commits(spark, root, kind).where(F.col("batch_id") == F.lit(str(batch_id))).first()
+    return found and found.asDict()

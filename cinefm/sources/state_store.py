@@ -53,6 +53,12 @@ class StateStore:
         found = self.versions().agg(newest, F.max(F.col("batch_id") == F.lit(batch_id)).alias("done")).first()
         return None if found["done"] else found["head"] or Row(version=0, batch_id=None, facts={}, parts={})
 
+    def before(self, batch_id: str) -> Row:
+        """The newest marker of any other batch: what a retry of this batch starts from, whether or not it was committed."""
+        others = self.versions().where(F.col("batch_id") != F.lit(str(batch_id)))
+        newest = others.agg(F.max_by(F.struct("version", "batch_id", "facts", "parts"), "version").alias("head")).first()["head"]
+        return newest or Row(version=0, batch_id=None, facts={}, parts={})
+
     def read(self, name: str, head: Row | None = None) -> DataFrame:
         """A table as the newest version, or the given one, has it."""
         return self._read(name, [part["path"] for part in (head or self.head()).parts.get(name) or []])

@@ -23,39 +23,33 @@ from cinefm.operators import training as tr
 from cinefm.plans.context import table
 from cinefm.session import new_work_dir
 from cinefm.sources import model_store as store
-from cinefm.sources.tables import EXAMPLES, RATINGS, REC_LISTS, table_path
-from cinefm.streaming.common import committed_folders, run_exactly_once, stream_source
-from cinefm.streaming.ingest import accounts_so_far, ingest_micro_batch
+from cinefm.sources.tables import EXAMPLES, RATINGS, REC_LISTS, USERS, table_path
+from cinefm.streaming.common import committed_folders, latest_folder, run_exactly_once, stream_source
+from cinefm.streaming.ingest import carried_state, ingest_micro_batch
 
 
 def current_lists(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
     """The lists of the latest committed cycle, or the stored lists before the first one."""
-    folders = committed_folders(spark, root, "cycle")
-    if not folders:
-        return stored
-    return spark.read.schema(REC_LISTS).parquet(f"{folders[-1]}/rec_lists")
+    folder = latest_folder(spark, root, "cycle")
+    return spark.read.schema(REC_LISTS).parquet(f"{folder}/rec_lists") if folder else stored
 
 
 def current_cycle_model(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
     """The model of the latest committed cycle, or the stored model before the first one."""
-    folders = committed_folders(spark, root, "cycle")
-    return store.current_model(spark, f"{folders[-1]}/model") if folders else stored
+    folder = latest_folder(spark, root, "cycle")
+    return store.current_model(spark, f"{folder}/model") if folder else stored
 
 
 def run_cycle(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, root: str,
               tables: dict[str, DataFrame], seed: int = 42) -> None:
     """One daily cycle over ``batch``; outputs go below ``folder`` before the cycle commits."""
-    earlier = committed_folders(spark, root, "cycle")
-    movies, users = tables["movies"], tables["users"]
-    ingest_micro_batch(spark, batch, users, movies, earlier, folder)
-    accounts = accounts_so_far(spark, users, [*earlier, folder])
-    log = tables["ratings"]
-    if earlier:
-        log = log.unionByName(spark.read.schema(RATINGS).parquet(*[f"{p}/ratings" for p in earlier]))
-    batch_ratings = spark.read.schema(RATINGS).parquet(f"{folder}/ratings")
+    movies, users, state = tables["movies"], tables["users"], carried_state(spark, root)
+    is_first = state.before(batch_id).version == 0
+    ingest_micro_batch(spark, batch, batch_id, users, movies, state, folder)
+    accounts = users.select(*USERS.fieldNames()).unionByName(state.read("accounts"))
     # Retrain on the stored queue in the first cycle, then on each cycle's own examples.
     queue = spark.read.schema(EXAMPLES).parquet(f"{folder}/examples")
-    if not earlier:
+    if is_first:
         queue = queue.unionByName(tables["live_examples"])
     n_features = feat.n_features_value(movies, accounts)
     model = current_cycle_model(spark, root, tables["fm_model"])
@@ -67,7 +61,7 @@ def run_cycle(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str,
     pending = (spark.read.parquet(f"{folder}/pending").join(accounts.select("user_id", F.col("val").alias("x")),
                                                               "user_id"))
     items = rec.candidate_items(movies)
-    seen = log.unionByName(batch_ratings).select("user_id", "movie_id")
+    seen = tables["ratings"].select(*RATINGS.fieldNames()).unionByName(state.read("ratings")).select("user_id", "movie_id")
     picks = rec.refresh_recommendations(pending.select("user_id", "feature_id", "x"), items, published, seen, seed=seed)
     picks.write.parquet(f"{folder}/picks")
     merged = rec.upsert_recommendations(current_lists(spark, root, tables["rec_lists"]), pending,

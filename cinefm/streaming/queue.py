@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cinefm.operators.features import n_features_value, usable_examples
 from cinefm.operators.training import retrain_incremental
@@ -12,8 +13,13 @@ from cinefm.plans.context import table
 from cinefm.session import new_work_dir
 from cinefm.sources import model_store as store
 from cinefm.sources.commits import committed_batch, write_commit
+from cinefm.sources.state_store import StateStore
 from cinefm.sources.tables import EXAMPLES, table_path
-from cinefm.streaming.common import committed_folders, read_committed, run_exactly_once, stream_source
+from cinefm.streaming.common import read_committed, run_exactly_once, stream_source
+
+
+#: The ids of all examples handed over so far.
+HANDED = {"examples": T.StructType([T.StructField("example_id", T.LongType())])}
 
 
 def consume_queue(spark: SparkSession, queue_path: str, root: str,
@@ -32,12 +38,12 @@ def consume_queue(spark: SparkSession, queue_path: str, root: str,
         if trained is not None:
             spark.read.schema(EXAMPLES).parquet(f"{trained['path']}/examples").write.parquet(f"{folder}/examples")
             return
-        fresh = batch.dropDuplicates(["example_id"])
-        earlier = committed_folders(spark, root, "queue")
-        if earlier:
-            seen = spark.read.schema(EXAMPLES).parquet(*[f"{p}/examples" for p in earlier]).select("example_id")
-            fresh = fresh.join(seen, "example_id", "left_anti")
+        # The store merges small parts, so this reads few files however many batches came before.
+        handed = StateStore(spark, f"{root}/_handed", HANDED)
+        seen = handed.read("examples", handed.before(batch_id))
+        fresh = batch.dropDuplicates(["example_id"]).join(seen, "example_id", "left_anti")
         fresh.write.parquet(f"{folder}/examples")
+        handed.commit(str(batch_id), add={"examples": f"{folder}/examples"})
         if train is not None:
             train(spark.read.parquet(f"{folder}/examples"), batch_id)
         write_commit(spark, root, "training", batch_id, str(batch_id), folder)
