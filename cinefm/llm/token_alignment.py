@@ -32,11 +32,11 @@ from cinefm.session import ship_package
 #: Characters of a text that one task aligns; a longer text is cut.
 CHUNK = 1 << 16
 #: Characters of short texts that are aligned together.
-BLOCK = 1 << 19
+BLOCK = 1 << 18
 #: Neighbouring fragments that one step of the tree joins.
 FAN = 8
 #: Units whose ids a worker keeps per tokenizer.
-KEPT_UNITS = 400_000
+KEPT_UNITS = 250_000
 #: Id pairs whose counts every task holds (17 bytes each); all others are joined.
 KNOWN_PAIRS = 1 << 20
 
