@@ -41,6 +41,8 @@ _U = np.uint64
 BAND = 1.6
 #: Least bytes of a set's parity, which bounds its distance to another set before their shingles are compared.
 PARITY_BYTES = 256
+#: Texts whose sets a task holds at once.
+SLICE = 500
 #: Cells beyond the necessary number, as a share; as many of the most common ones are left out.
 SPARE = 0.25
 
@@ -52,6 +54,12 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]
             yield row + i, np.unique(window_hashes(words[a:b], min(size, b - a))) if b > a else np.zeros(0, np.uint64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), SLICE):
+            yield batch.slice(at, SLICE)
+
+
 def set_digest(shingles: np.ndarray) -> int:
     """One number for a set; equal sets have equal ones."""
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + _U(len(shingles))], np.uint64)).view(np.int64)[0]) if len(shingles) else 0
@@ -77,7 +85,7 @@ def _summaries(docs: DataFrame, size: int, percent: int, text: str, key: str) ->
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in _slices(batches):
             counts, nodes, cells = [], [], []
             for _, shingles in shingle_sets(batch.column(1), size):
                 node = set_digest(shingles)
@@ -203,7 +211,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame, size: int, text: str) -> DataFra
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in _slices(batches):
             nodes, sizes, parities, sets = [], [], [], []
             for _, shingles in shingle_sets(batch.column(0), size):
                 node = set_digest(shingles)
