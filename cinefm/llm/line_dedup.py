@@ -6,9 +6,10 @@ are ordered by rarity, and lines that match share one of their few rarest words.
 Lengths, the shared word's places and a 128-bit parity of the sets bound the
 overlap before any words are compared; none of these can miss a match.
 
-One earlier match is enough to remove a line. So each line is first compared with
-only a few earlier candidates per shared word, and with all others only if none of
-those matches. A family of near copies then costs in proportion to its size.
+One earlier match is enough to remove a line. So each line first looks around itself
+for a few earlier candidates per shared word, and stops there. Only if none of those
+matches, it is compared with all others under the words where it stopped. A line of a
+family of near copies thus meets few of the others, however large the family is.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,12 +75,20 @@ def _need(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-(a + b) * percent // (100 + percent))
 
 
-def _prefixes(docs: DataFrame, percent: int, min_words: int, text: str, key: str) -> DataFrame:
-    """(word, key, line, node, size, place, high, low) for the rarest words of each distinct line that a match must share one of."""
+def _rarity(docs: DataFrame, text: str) -> Broadcast:
+    """The rank of every slot of words, the rarest first."""
     counts = count_hashes(docs.select(text), lambda texts: (w for _, _, w in word_hashes(texts, SPACE_SEPARATED)))
     ranks = np.empty(COUNTERS, np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
-    ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+    return docs.sparkSession.sparkContext.broadcast(ranks)
+
+
+def _prefixes(docs: DataFrame, ranks: Broadcast, percent: int, min_words: int, text: str, key: str, words: np.ndarray | None = None) -> DataFrame:
+    """(word, key, line, node, size, place, high, low) for the rarest words of each distinct line that a match must share one of.
+
+    With ``words``, only for words that this filter holds.
+    """
+    wanted = None if words is None else docs.sparkSession.sparkContext.broadcast(words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, top = np.zeros(0, np.int64), None
@@ -105,6 +115,8 @@ def _prefixes(docs: DataFrame, percent: int, min_words: int, text: str, key: str
                 keep = lines.size - -(-lines.size * percent // 100) + 1
                 own = np.repeat(np.arange(len(lines.node)), lines.size)
                 out = np.flatnonzero((place < keep[own]) & fresh[own])
+                if wanted is not None:
+                    out = out[may_hold(wanted.value, lines.words[out])]
                 own = own[out]
                 columns = (lines.number[own].astype(np.int32), lines.node[own], lines.size[own].astype(np.int32), place[out].astype(np.int32),
                            parity[0][own].view(np.int64), parity[1][own].view(np.int64))
@@ -116,62 +128,78 @@ def _prefixes(docs: DataFrame, percent: int, min_words: int, text: str, key: str
     return docs.select(key, text).mapInArrow(cut, f"word bigint, key {kind}, line int, node bigint, size int, place int, high bigint, low bigint")
 
 
-def _candidates(prefixes: DataFrame, percent: int, tries: int | None, late: np.ndarray | None = None) -> DataFrame:
-    """(early, late) for lines that share a prefix word and that no bound rules out. Words stream by, shortest lines first.
+def pair_lines(batches: Iterator[pa.RecordBatch], percent: int, tries: int | None, late: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """(early, late, word) for lines that share a prefix word and that no bound rules out. Words stream by, shortest lines first.
 
-    With ``tries``, each word gives a line about that many earlier candidates; if it has more, it
-    is also paired with itself. With ``late``, only later lines that this filter holds are paired.
+    With ``tries``, each word gives a line at most that many earlier candidates; if it has more, the
+    line is also paired with itself, and ``word`` tells where. It is 0 in all other pairs. With
+    ``late``, only later lines that this filter holds are paired.
     """
-    wanted = None if late is None else prefixes.sparkSession.sparkContext.broadcast(late)
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = last_one = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            # Equal lines stand together, the first of them in front.
-            word, node = (batch.column(c).to_numpy() for c in ("word", "node"))
-            fresh = np.concatenate([[last_one != (word[0], node[0])], (word[1:] != word[:-1]) | (node[1:] != node[:-1])])
-            last_one = word[-1], node[-1]
-            batch = batch.filter(pa.array(fresh))
-            if not len(batch):
-                continue
-            table = pa.Table.from_batches([batch]).append_column("tried", pa.array(np.zeros(len(batch), np.int32)))
-            old = 0 if kept is None else len(kept)
-            table = table if kept is None else pa.concat_tables([kept, table])
-            word, line, node, size, place, high, low, tried = (table.column(c).to_numpy() for c in ("word", "line", "node", "size", "place", "high", "low", "tried"))
-            tried = tried.copy()
-            key = pc.rank(table.column("key"), null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
-            position = (key << 32) + line
-            asked = np.ones(len(word), bool) if wanted is None else may_hold(wanted.value, node.view(np.uint64))
-            live, step = np.arange(len(word)), 0
+    kept = last_one = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        # Equal lines stand together, the first of them in front.
+        word, node = (batch.column(c).to_numpy() for c in ("word", "node"))
+        fresh = np.concatenate([[last_one != (word[0], node[0])], (word[1:] != word[:-1]) | (node[1:] != node[:-1])])
+        last_one = word[-1], node[-1]
+        batch = batch.filter(pa.array(fresh))
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch]).append_column("tried", pa.array(np.zeros(len(batch), np.int32)))
+        old = 0 if kept is None else len(kept)
+        table = table if kept is None else pa.concat_tables([kept, table])
+        word, line, node, size, place, high, low, tried = (table.column(c).to_numpy() for c in ("word", "line", "node", "size", "place", "high", "low", "tried"))
+        tried = tried.copy()
+        key = pc.rank(table.column("key"), null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+        position = (key << 32) + line
+        # Lines of the same word and a fitting size stand side by side; where they begin and end for each line.
+        group = np.cumsum(np.concatenate([[0], word[1:] != word[:-1]])) << 32
+        first = np.searchsorted(group + size, group - (-size.astype(np.int64) * percent // 100))
+        final = np.searchsorted(group + size, group + size.astype(np.int64) * 100 // percent, "right") - 1
+        asked = np.flatnonzero(tried < _MARKED if late is None else may_hold(late, node.view(np.uint64)))
+        # Each line looks for earlier ones on either side. Lines of former batches have met each other.
+        for way, end, live in ((-1, first, asked[asked >= old]), (1, final, asked)):
+            other = live - 1 if way < 0 else np.maximum(live + 1, old)
             while len(live):
-                step += 1
-                live = live[live + step < len(word)]
-                live = live[(word[live] == word[live + step]) & (size[live] * 100 >= size[live + step] * percent)]
-                a = live[live + step >= old]
-                b = a + step
-                after = np.where(position[a] > position[b], a, b)
-                open_ = asked[after] if tries is None else tried[after] < _MARKED
-                a, b, after = a[open_], b[open_], after[open_]
+                more = ((end[live] - other) * way >= 0) & (tried[live] < _MARKED)
+                live, other = live[more], other[more]
+                near = position[other] < position[live]
+                a, b = live[near], other[near]
                 need = _need(size[a], size[b], percent)
                 fits = np.minimum(size[a] - place[a], size[b] - place[b]) >= need
-                a, b, after, need = a[fits], b[fits], after[fits], need[fits]
+                a, b, need = a[fits], b[fits], need[fits]
                 differ = np.bitwise_count((high[a] ^ high[b]).view(np.uint64)) + np.bitwise_count((low[a] ^ low[b]).view(np.uint64))
                 fits = differ <= size[a] + size[b] - 2 * need
-                a, b, after = a[fits], b[fits], after[fits]
+                a, b = a[fits], b[fits]
                 if len(a):
-                    before = a + b - after
-                    if tries is not None:
-                        more = tried[after] >= tries
-                        before = np.where(more, after, before)
-                        np.add.at(tried, after, 1)
-                        tried[after[more]] = _MARKED
-                    yield pa.RecordBatch.from_arrays([pa.array(node[before]), pa.array(node[after])], ["early", "late"])
-            last = np.flatnonzero((word == word[-1]) & (size * 100 >= size[-1] * percent))
-            kept = table.set_column(table.schema.get_field_index("tried"), "tried", pa.array(tried)).take(pa.array(last)).combine_chunks()
+                    stop = np.zeros(len(a), bool) if tries is None else tried[a] >= tries
+                    tried[a] += 1
+                    tried[a[stop]] = _MARKED
+                    yield pa.RecordBatch.from_arrays([pa.array(node[np.where(stop, a, b)]), pa.array(node[a]), pa.array(np.where(stop, word[a], 0))],
+                                                     ["early", "late", "word"])
+                other = other + way
+        last = np.flatnonzero((word == word[-1]) & (size * 100 >= size[-1] * percent))
+        kept = table.set_column(table.schema.get_field_index("tried"), "tried", pa.array(tried)).take(pa.array(last)).combine_chunks()
+
+
+def _candidates(prefixes: DataFrame, percent: int, tries: int | None, late: np.ndarray | None = None) -> DataFrame:
+    """The pairs of ``pair_lines`` over all words."""
+    wanted = prefixes.sparkSession.sparkContext.broadcast(late)
+    rows = prefixes.repartition("word").sortWithinPartitions("word", "size", "node", "key", "line")
+    return rows.mapInArrow(lambda batches: pair_lines(batches, percent, tries, wanted.value), "early bigint, late bigint, word bigint").distinct()
+
+
+def _holding(docs: DataFrame, lines: DataFrame, nodes: DataFrame, text: str, key: str) -> DataFrame:
+    """The texts of enough documents to find each of the ``nodes`` in one of them."""
+    keys = lines.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")).select(F.xxhash64("key").alias("key"))
+    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(keys, "key"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select([text]).filter(pa.array(may_hold(wanted.value, batch.column(0).to_numpy().view(np.uint64)), pa.bool_()))
 
-    return prefixes.repartition("word").sortWithinPartitions("word", "size", "node", "key", "line").mapInArrow(pair, "early bigint, late bigint").distinct()
+    return docs.select(F.xxhash64(key).alias("_of"), text).mapInArrow(pick, docs.select(text).schema)
 
 
 def _matches(docs: DataFrame, pairs: DataFrame, percent: int, min_words: int, text: str) -> DataFrame:
@@ -221,14 +249,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 3, text:
     kind = docs.schema[key].dataType.simpleString()
     lines = stored(docs.select(key, text).mapInArrow(list_lines, f"key {kind}, line int, node bigint"), "lines")
     firsts = lines.groupBy("node").agg(F.min(F.struct("key", "line")).alias("first"))
-    prefixes = _prefixes(docs, percent, min_words, text, key)
-    pairs = stored(_candidates(prefixes, percent, FIRST_TRIES), "line-pairs")
+    ranks = _rarity(docs, text)
+    pairs = stored(_candidates(_prefixes(docs, ranks, percent, min_words, text, key), percent, FIRST_TRIES), "line-pairs")
     later = stored(_matches(docs, pairs.where("early != late"), percent, min_words, text).select(F.col("late").alias("node")).distinct(), "line-matches")
     # Lines with more candidates than were tried, of which none matched.
-    undecided = stored(pairs.where("early = late").select(F.col("late").alias("node")).join(later, "node", "left_anti"), "undecided-lines")
+    undecided = stored(pairs.where("early = late").select(F.col("late").alias("node"), "word").join(later, "node", "left_anti"), "undecided-lines")
     if not undecided.isEmpty():
+        prefixes = _prefixes(docs, ranks, percent, min_words, text, key, filter_of(undecided, "word"))
         rest = stored(_candidates(prefixes, percent, None, filter_of(undecided, "node")), "line-pairs")
-        later = later.unionByName(_matches(docs, rest, percent, min_words, text).select(F.col("late").alias("node"))).distinct()
+        few = _holding(docs, lines, rest.select(F.explode(F.array("early", "late")).alias("node")), text, key)
+        later = later.unionByName(_matches(few, rest, percent, min_words, text).select(F.col("late").alias("node"))).distinct()
     keep = firsts.join(later.withColumn("later", F.lit(True)), "node", "left")
     return (lines.join(keep, "node").where(F.col("later").isNotNull() | ~F.struct("key", "line").eqNullSafe(F.col("first")))
             .groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_set("line")).alias("lines")))
