@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +74,19 @@ def test_line_whose_first_candidates_fail(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {2, 3, 4, 5}
 
 
+def test_lines_of_a_family_meet_few_others(monkeypatch):
+    # Made-up rows of lines that share a word and differ in one other.
+    met, need = [], line_dedup._need
+    monkeypatch.setattr(line_dedup, "_need", lambda a, b, percent: met.append(len(a)) or need(a, b, percent))
+    n, draw = 20_000, np.random.default_rng(11)
+    same = lambda value: np.full(n, value)
+    columns = {"word": same(5), "key": draw.permutation(n), "line": same(0), "node": np.arange(n), "size": same(20), "place": same(1),
+               "high": 1 << draw.integers(0, 60, n), "low": same(0)}
+    batches = pa.Table.from_pydict(columns).to_batches(5000)
+    late = {x for found in line_dedup.pair_lines(batches, 80, 3) for x in found["late"].to_pylist()}
+    assert len(late) == n - 1 and sum(met) < 20 * n
+
+
 def test_repeated_lines(docs):
     lines = sorted({((r.doc_id is not None, r.doc_id or 0), i, frozenset(w)) for r in docs.collect()
                     for i, line in enumerate((r.text or "").split("\n")) if len(set(w := words(line))) >= 3}, key=lambda x: x[:2])
@@ -98,6 +113,15 @@ def test_passages_of_edited_copies(spark):
     test_repeated_passages(spark.createDataFrame(list(enumerate(copies)), "doc_id bigint, text string"))
 
 
+def test_neighbours_find_what_two_texts_share(spark, monkeypatch):
+    # Made-up texts around one shared passage of 120 words; no window needs a hash of its own.
+    monkeypatch.setattr(passage_dedup, "filter_of", lambda df, column, make=passage_dedup.filter_of: make(df.where("run is null") if "start" in df.columns else df, column))
+    passage = " ".join(f"p{i}" for i in range(120))
+    texts = [(i, " ".join(f"{i}w{j}" for j in range(70)) + f" {passage} " + " ".join(f"{i}v{j}" for j in range(70 * i))) for i in range(2)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string").coalesce(1)).collect()
+    assert {tuple(r) for r in found} == {(0, 70, 190, 1), (1, 70, 190, 0)}
+
+
 def test_copies_are_not_gathered_in_one_row(spark, monkeypatch):
     # Made-up: many copies of one text.
     kept, store = [], passage_dedup.stored
@@ -178,8 +202,6 @@ def test_language_model(docs, spark):
 
 def test_chances_after_a_word_add_up_to_one(spark):
     model = ngram_model.fit_ngrams(spark.createDataFrame([("a b a c a b",), ("b c",), ("a b",)], "text string"))
-    import numpy as np
-    import pyarrow as pa
     from cinefm.llm.words import SPACE_SEPARATED, word_hashes
     _, _, own = next(word_hashes(pa.array(["a b c unknown"]), SPACE_SEPARATED))
     tokens = np.append(own, ngram_model.END)
