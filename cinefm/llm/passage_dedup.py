@@ -39,8 +39,8 @@ def smallest_runs(runs: np.ndarray, window: int) -> np.ndarray:
     return (len(runs) - 1 - (np.arange(len(views)) + views.argmin(1)))[::-1]
 
 
-def _suffixes(row: int, bounds: np.ndarray, words: np.ndarray, min_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, words, run hashes, first window of each stretch, its suffix) of each text of a block that is long enough.
+def _suffixes(row: int, bounds: np.ndarray, words: np.ndarray, min_words: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, first word, run hashes, first window of each stretch, its suffix) of each text of a block that is long enough.
 
     A stretch is a row of windows with the same smallest run, where its suffix starts.
     """
@@ -49,7 +49,7 @@ def _suffixes(row: int, bounds: np.ndarray, words: np.ndarray, min_words: int) -
             runs = window_hashes(words[a:b], RUN)
             places = smallest_runs(runs, min_words - RUN + 1)
             heads = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
-            yield row + i, words[a:b], runs, heads, places[heads]
+            yield row + i, a, runs, heads, places[heads]
 
 
 def _windows(runs: np.ndarray, min_words: int) -> np.ndarray:
@@ -156,8 +156,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, text: str = "text",
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_hashes(batch.column(0), SPACE_SEPARATED):
-                for _, _, runs, _, places in _suffixes(*block, min_words):
-                    yield pa.RecordBatch.from_arrays([pa.array(runs[places].view(np.int64))], ["run"])
+                found = [runs[places].view(np.int64) for _, _, runs, _, places in _suffixes(*block, min_words)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["run"])
 
     runs = docs.select(text).mapInArrow(select, "run bigint").groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
     wanted = context.broadcast(filter_of(stored(runs, "repeated-runs"), "run"))
@@ -166,24 +167,29 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, text: str = "text",
         seen = np.zeros(_REMEMBERED, np.uint64)
         for batch in batches:
             for block in word_hashes(batch.column(1), SPACE_SEPARATED):
-                for row, words, runs, heads, places in _suffixes(*block, min_words):
+                found = []
+                for row, first, runs, heads, places in _suffixes(*block, min_words):
                     repeated = may_hold(wanted.value, runs[places])
                     if not repeated.any():
                         continue
                     windows = _windows(runs, min_words)
                     size = np.diff(np.append(heads, len(windows)))
                     within = (np.arange(len(windows)) - np.repeat(heads, size)).astype(np.uint64)
-                    digest = mix(np.add.reduceat(mix(windows + within), heads) + size.astype(np.uint64))[repeated]
-                    heads, places, size = heads[repeated], places[repeated], size[repeated]
+                    digest = mix(np.add.reduceat(mix(windows + within), heads) + size.astype(np.uint64))
                     before, after = places - heads, heads + size + (min_words - 1 - RUN) - places
-                    slot = (digest & _U(_REMEMBERED - 1)).astype(np.int64)
-                    fresh = seen[slot] != digest
-                    seen[slot] = digest
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(np.full(len(places), row))), pa.array(places.astype(np.int32)), pa.array(digest.view(np.int64)),
-                         pa.array(runs[places].view(np.int64)), pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32)),
-                         pa.array(_pack(words, places - 1, before * fresh, -1), pa.binary()), pa.array(_pack(words, places + RUN, after * fresh, 1), pa.binary())],
-                        ["key", "place", "stretch", "run", "n_before", "n_after", "before", "after"])
+                    rows = np.full(len(places), row)
+                    found.append([x[repeated] for x in (rows, places + first, places, digest, runs[places], before, after)])
+                if not found:
+                    continue
+                rows, at, places, digest, runs, before, after = map(np.concatenate, zip(*found, strict=True))
+                slot = (digest & _U(_REMEMBERED - 1)).astype(np.int64)
+                fresh = seen[slot] != digest
+                seen[slot] = digest
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows)), pa.array(places.astype(np.int32)), pa.array(digest.view(np.int64)), pa.array(runs.view(np.int64)),
+                     pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32)), pa.array(_pack(block[2], at - 1, before * fresh, -1), pa.binary()),
+                     pa.array(_pack(block[2], at + RUN, after * fresh, 1), pa.binary())],
+                    ["key", "place", "stretch", "run", "n_before", "n_after", "before", "after"])
 
     kind = docs.schema[key].dataType.simpleString()
     stretches = docs.select(key, text).mapInArrow(
