@@ -57,7 +57,7 @@ def ingest_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, use
 
 
 def ingest_stream(spark: SparkSession, events_path: str, users: DataFrame, movies: DataFrame, root: str,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = 1) -> DataFrame:
     """Run ingest over every available micro-batch; return all accepted rows so far."""
     def handle(batch: DataFrame, batch_id: int, folder: str) -> None:
         ingest_micro_batch(spark, batch, batch_id, users, movies, carried_state(spark, root), folder)
@@ -69,7 +69,7 @@ def ingest_stream(spark: SparkSession, events_path: str, users: DataFrame, movie
 def ingest_ratings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted log rows of rating ingest run continuously over the submissions."""
     return ingest_stream(spark, table_path(tables_dir, "rating_events"), table(spark, tables_dir, "users"),
-                         table(spark, tables_dir, "movies"), new_work_dir(spark, "ingest_stream"))
+                         table(spark, tables_dir, "movies"), new_work_dir(spark, "ingest_stream"), files_per_batch=None)
 
 
 def registered_users(spark: SparkSession, root: str) -> DataFrame:

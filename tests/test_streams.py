@@ -12,6 +12,7 @@ import pytest
 
 from cinefm.operators import ingest as ing
 from cinefm.sources.tables import MOVIES, USERS
+from cinefm.streaming.common import committed_folders
 from cinefm.streaming.ingest import ingest_stream, registered_users
 from cinefm.streaming.queue import consume_queue
 from cinefm.streaming.requests import serve_stream
@@ -197,3 +198,12 @@ def test_lost_queue_marker_does_not_train_again(spark, scratch, monkeypatch):
         with pytest.raises(Exception, match="marker lost"):
             consume_queue(spark, src, root, train)
     assert sorted(r["example_id"] for r in consume_queue(spark, src, root, train).collect()) == [1, 2] == sorted(handed)
+
+
+def test_files_of_a_backlog_share_micro_batches(spark, scratch, catalog):
+    users, movies = catalog
+    src, root = os.path.join(scratch, "events"), os.path.join(scratch, "state")
+    _write_files(src, [_events(b) for b in BATCHES])
+    rows = ingest_stream(spark, src, users, movies, root, files_per_batch=None).collect()
+    assert sorted(r["event_id"] for r in rows) == [1, 2, 4, 6, 7]
+    assert len(committed_folders(spark, root, "ingest")) == 1
