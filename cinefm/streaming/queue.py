@@ -23,7 +23,7 @@ HANDED = {"examples": T.StructType([T.StructField("example_id", T.LongType())])}
 
 
 def consume_queue(spark: SparkSession, queue_path: str, root: str,
-                  train: Callable[[DataFrame, int], None] | None = None, files_per_batch: int = 1) -> DataFrame:
+                  train: Callable[[DataFrame, int], None] | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Hand every queued example to ``train`` once; return every example handed over so far.
 
     Within a micro-batch repeated rows of one example_id count once; an
@@ -73,7 +73,7 @@ def consume_new_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "queue_stream")
     n_features = n_features_value(table(spark, tables_dir, "movies"), table(spark, tables_dir, "users"))
     train = model_trainer(spark, table(spark, tables_dir, "fm_model"), n_features, f"{root}/models")
-    return consume_queue(spark, table_path(tables_dir, "live_examples"), root, train)
+    return consume_queue(spark, table_path(tables_dir, "live_examples"), root, train, files_per_batch=None)
 
 
 # DuckDB SQL: every distinct queued example, as stored.
