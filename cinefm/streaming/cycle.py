@@ -71,7 +71,7 @@ def run_cycle(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str,
 
 
 def update_cycle_stream(spark: SparkSession, events_path: str, tables: dict[str, DataFrame], root: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Run a cycle for every available micro-batch; return the lists of the latest committed cycle."""
     def handle(batch: DataFrame, batch_id: int, folder: str) -> None:
         run_cycle(spark, batch, batch_id, folder, root, tables)
@@ -92,7 +92,7 @@ def update_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {n: table(spark, tables_dir, n) for n in names}
     tables["rating_events_schema"] = RATING_EVENTS
     root = new_work_dir(spark, "cycle")
-    lists = update_cycle_stream(spark, table_path(tables_dir, "rating_events"), tables, root)
+    lists = update_cycle_stream(spark, table_path(tables_dir, "rating_events"), tables, root, files_per_batch=None)
     model_version = len(committed_folders(spark, root, "cycle"))
     return lists.select("user_id", F.explode("rec").alias("movie_id"),
                         F.lit(model_version).cast("bigint").alias("model_version"))
