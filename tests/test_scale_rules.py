@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
+import pyarrow as pa
 
 from cinefm.operators import recommend, scoring, serving, training
 from cinefm.sources.commits import read_commits
+from cinefm.sources.tables import MOVIES
 
 
 MOVIE_PARTS, USER_PARTS = "movie_id bigint, phi double, s array<double>", "user_id bigint, base double, factors array<double>, seen array<bigint>"
@@ -65,6 +69,18 @@ def test_cold_start_draw_does_not_depend_on_blocks(spark, sf001):
     assert draw(7) == draw(200_000)
 
 
+def test_cold_start_ranks_few_pairs_and_completes_short_requests(spark, monkeypatch):
+    movies = spark.createDataFrame([(m, None, None, None, None, None, None, 9.0, None, None) for m in range(400)], MOVIES)
+    routed = spark.createDataFrame([(i, "cold") for i in range(30)], "request_id bigint, source string")
+    key = lambda r, m: (int(hashlib.md5(f"42:cold:{r}:{m}".encode()).hexdigest()[:13], 16), m)
+    expected = {(r, m) for r in range(30) for m in sorted(range(400), key=lambda m: key(r, m))[:10]}
+    ranked, below = [], serving._pairs_below
+    for share in (1.0, 0.2):  # with a fifth of the range, about ten pairs are left and half of the requests fall short
+        monkeypatch.setattr(serving, "_pairs_below", lambda a, b, s, share=share: ranked.append(below(a, b, s * share)) or ranked[-1])
+        assert {(r.request_id, r.movie_id) for r in serving.cold_start(routed, movies).collect()} == expected
+    assert 0 < ranked[0].count() < 30 * 400 / 4
+
+
 def test_resumed_run_keeps_its_shards(spark, scratch, monkeypatch):
     rng = np.random.default_rng(0)  # made-up examples of two features each
     rows = [(i, float(i % 5), [int(a), int(10 + b)], [1.0, 1.0]) for i, (a, b) in enumerate(rng.integers(0, 10, (60, 2)))]
@@ -76,3 +92,15 @@ def test_resumed_run_keeps_its_shards(spark, scratch, monkeypatch):
     assert [c["version"] for c in read_commits(spark, f"{scratch}/part", "shards")] == [8]
     a, b = ({r.feature_id: [r.w, *r.v] for r in m.collect()} for m in (whole, resumed))
     assert a.keys() == b.keys() and all(np.allclose(a[f], b[f], rtol=1e-9, atol=1e-12) for f in a)
+
+
+def test_shards_step_side_by_side(monkeypatch):
+    rng = np.random.default_rng(4)
+    ids, n = np.arange(-1, 30), 900
+    model = training.ShardModels(np.repeat(np.arange(9), 31), np.tile(ids, 9), rng.normal(size=279), rng.normal(size=(279, 3)), training.TrainConfig(k=3))
+    steps, step = [], training.ShardModels.step
+    monkeypatch.setattr(training.ShardModels, "step", lambda self, at, x, y: steps.append(len(y)) or step(self, at, x, y))
+    pairs = [sorted(rng.choice(30, 2, replace=False).tolist()) for _ in range(n)]
+    training._take_steps([model], pa.RecordBatch.from_pydict({
+        "shard": np.arange(n) % 9, "fit": np.full(n, -1), "id": np.arange(n), "y": rng.normal(size=n), "pos": pairs, "val": [[1.0, 0.5]] * n}))
+    assert steps == [9] * 100
