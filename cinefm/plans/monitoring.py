@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefm.operators import monitoring as mon
+from cinefm.operators import serving as srv
 from cinefm.operators.asof import latest_before
+from cinefm.operators.common import written
 from cinefm.plans.context import INGEST_CTES_SQL, ingest, table
-from cinefm.plans.serving import SERVE_RECOMMENDATIONS_SQL, serve_recommendations
+from cinefm.plans.serving import SERVE_RECOMMENDATIONS_SQL
 
 
 def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,11 +38,13 @@ def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_after_display(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each new rating, the recommendation page that last showed its movie to that user before."""
-    requests = table(spark, tables_dir, "web_requests").select("request_id", "user_name", F.col("ts").alias("shown_at"))
-    displays = serve_recommendations(spark, tables_dir).select("request_id", "movie_id", "source").join(requests, "request_id")
     result = ingest(spark, tables_dir)
     names = result.checked.select("event_id", "user_name")
-    ratings = result.accepted.select("event_id", "movie_id", "rating", F.col("ts").alias("shown_at")).join(names, "event_id")
+    ratings = written(result.accepted.select("event_id", "movie_id", "rating", F.col("ts").alias("shown_at")).join(names, "event_id"), "named-ratings")
+    # Only pages shown to someone who submitted a rating can have led to one.
+    requests = table(spark, tables_dir, "web_requests").join(ratings.select("user_name").distinct(), "user_name", "left_semi")
+    shown = srv.serve_recommendations(requests, table(spark, tables_dir, "users"), table(spark, tables_dir, "rec_lists"), table(spark, tables_dir, "movies"))
+    displays = shown.select("request_id", "movie_id", "source").join(requests.select("request_id", "user_name", F.col("ts").alias("shown_at")), "request_id")
     found = latest_before(ratings, displays, ["user_name", "movie_id"], "shown_at", "request_id").where(F.col("found").isNotNull())
     return found.select("event_id", "movie_id", "rating", "found.request_id", "found.source", "found.shown_at")
 
