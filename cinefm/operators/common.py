@@ -19,6 +19,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Rows that a task compares when copies are dropped, about.
+ROWS_PER_TASK = 1_000_000
+
+
+def without_copies(df: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``; a larger table is dealt to more tasks, not to larger ones."""
+    parts = -(-df.count() // ROWS_PER_TASK)
+    if parts > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        df = df.repartition(parts, key)
+    return df.dropDuplicates([key])
+
+
 def _order_cols(order: list) -> list[Column]:
     return [c if isinstance(c, Column) else F.col(c) for c in order]
 

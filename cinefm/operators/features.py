@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinefm.functions.parsing import parse_feature_ids, parse_feature_values
-from cinefm.operators.common import with_sequence
+from cinefm.operators.common import with_sequence, without_copies
 
 
 def _parsed(df: DataFrame, column: str, ids: bool) -> Column:
@@ -72,7 +72,7 @@ def assemble_features(ratings: DataFrame, movies: DataFrame, users: DataFrame) -
     No check or reordering: that is :func:`build_examples`' job.
     """
     items = parse_feature_lists(movies).where(F.col("pos").isNotNull() & F.col("val").isNotNull())
-    log = ratings.select("event_id", "user_id", "movie_id", "rating").dropDuplicates(["event_id"])
+    log = without_copies(ratings.select("event_id", "user_id", "movie_id", "rating"), "event_id")
     accounts = users.select("user_id", F.col("pos").alias("upos"), F.col("val").alias("uval"))
     return (log.join(items, "movie_id").join(accounts, "user_id")
             .select("event_id", F.col("rating").alias("label"),
@@ -119,7 +119,7 @@ def build_examples_with_rejects(ratings: DataFrame, movies: DataFrame, users: Da
         (F.size("pos") != F.size("val")).alias("m_len"),
         (F.size(F.array_distinct("pos")) != F.size("pos")).alias("m_rep"),
         F.exists("pos", lambda p: p.isNull() | (p < 0) | (p >= n)).alias("m_out"))
-    log = ratings.select("event_id", "user_id", "movie_id", "rating").dropDuplicates(["event_id"])
+    log = without_copies(ratings.select("event_id", "user_id", "movie_id", "rating"), "event_id")
     accounts = users.select("user_id", F.col("pos").alias("upos"), F.col("val").alias("uval"))
     joined = log.join(items, "movie_id").join(accounts, "user_id")
     label, upos = F.col("rating"), F.col("upos")

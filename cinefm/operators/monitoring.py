@@ -45,10 +45,11 @@ def shard_balance(examples: DataFrame, n_shards: int, seed: int = 0) -> DataFram
     Shards are assigned as the trainer assigns them (a seeded hash of
     example_id), so this shows, before a fit, whether each shard fits one
     worker and how evenly the work spreads. Feature counts are distinct per
-    shard, so a hot feature counts once in every shard that touches it.
+    shard, so a hot feature counts once in every shard that touches it. The
+    examples are dealt by shard, so a task holds the features of its shards alone.
     """
     from cinefm.operators.training import assign_shards
-    sharded = assign_shards(examples.select("example_id", "pos"), n_shards, seed)
+    sharded = assign_shards(examples.select("example_id", "pos"), n_shards, seed).select("shard", "pos").repartitionById(n_shards, F.col("shard").cast("int"))
     sizes = sharded.groupBy("shard").agg(F.count(F.lit(1)).alias("n_examples"))
     touched = (sharded.select("shard", F.explode("pos").alias("feature_id")).distinct()
                .groupBy("shard").agg(F.count(F.lit(1)).alias("n_features")))

@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 
-from cinefm.operators import recommend, scoring, serving, training
+from cinefm.operators import common, recommend, scoring, serving, training
 from cinefm.sources.commits import read_commits
 from cinefm.sources.tables import MOVIES
 
@@ -104,3 +104,11 @@ def test_shards_step_side_by_side(monkeypatch):
     training._take_steps([model], pa.RecordBatch.from_pydict({
         "shard": np.arange(n) % 9, "fit": np.full(n, -1), "id": np.arange(n), "y": rng.normal(size=n), "pos": pairs, "val": [[1.0, 0.5]] * n}))
     assert steps == [9] * 100
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("id % 200 AS event_id", "id % 200 AS x")
+    assert common.without_copies(rows, "event_id").count() == 200
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 10)
+    dealt = common.without_copies(rows, "event_id")
+    assert dealt.count() == 200 and dealt.rdd.getNumPartitions() == 30
