@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinefm.operators.common import without_copies
 
 def recommendation_coverage(rec_lists: DataFrame, movies: DataFrame, min_score: float = 5.0) -> DataFrame:
     """Per catalog movie: how many stored lists hold it, and whether it is eligible for lists at all.
@@ -31,7 +32,7 @@ def daily_rating_summary(ratings: DataFrame) -> DataFrame:
     r = F.col("rating")
     finite = ~F.isnan(r) & (F.abs(r) != F.lit(float("inf")))
     on_scale = finite & (r >= 0.5) & (r <= 5.0) & ((r * 2) == F.floor(r * 2))
-    return (ratings.dropDuplicates(["event_id"])
+    return (without_copies(ratings.select("event_id", "user_id", "rating", "ts"), "event_id")
             .groupBy(F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_ratings"),
                  F.count_distinct("user_id").alias("n_users"),
