@@ -6,6 +6,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cinefm.operators import common, recommend, scoring, serving, training
 from cinefm.sources.commits import read_commits
@@ -106,6 +107,30 @@ def test_shards_step_side_by_side(monkeypatch):
     assert steps == [9] * 100
 
 
+def test_epochs_do_not_copy_examples(spark, capsys):
+    rows = [(i, float(i % 5), [i % 7, 7 + i % 3], [1.0, 0.5], i % 2) for i in range(40)]  # made-up examples
+    examples = spark.createDataFrame(rows, "example_id bigint, y double, pos array<bigint>, val array<double>, shard bigint")
+    touched = spark.range(-1, 10).crossJoin(spark.range(2).toDF("shard")).selectExpr("shard", "id AS feature_id")
+    model = training.init_model(spark, 10, 3)
+    training.train_shards(examples, model, training.TrainConfig(epochs=5, k=3), n_shards=2, touched=touched).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Generate" not in plan
+
+
+@pytest.mark.parametrize("loss", ["squared", "logistic"])
+def test_a_single_shard_takes_the_same_steps(loss):
+    rng = np.random.default_rng(5)
+    w, v, config = rng.normal(size=31), rng.normal(size=(31, 3)), training.TrainConfig(k=3, loss=loss)
+    alone, other = (training.ShardModels(np.zeros(31, int), np.arange(-1, 30), w, v, config) for _ in range(2))
+    at = np.column_stack([np.zeros(50, int), 1 + rng.integers(0, 15, 50), 16 + rng.integers(0, 16, 50)])  # place 31 is a filler
+    x, y = np.where(at < 31, 0.5, 0.0), rng.choice([-1.0, 1.0], 50)
+    x[:, 0] = 1.0
+    alone.steps_alone(at, x, y)
+    for i in range(50):
+        other.step(at[i][:, None], x[i][:, None], y[i:i + 1])
+    assert np.allclose(alone.state, other.state, rtol=1e-10, atol=1e-12)
+
+
 def test_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
     rows = spark.range(300).selectExpr("id % 200 AS event_id", "id % 200 AS x")
     assert common.without_copies(rows, "event_id").count() == 200
