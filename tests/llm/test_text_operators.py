@@ -200,6 +200,20 @@ def test_language_model(docs, spark):
         assert (r.lm.n_tokens, r.lm.n_known) == (len(w), len(w)) and math.isclose(r.lm.base_score, base, rel_tol=1e-9) and r.lm.score < 0
 
 
+def test_a_language_model_takes_few_bytes_a_token(spark, sf01, tmp_path):
+    model = ngram_model.fit_ngrams(spark.read.parquet(f"{sf01}/documents.parquet").select("text"), str(tmp_path))
+    assert sum(f.stat().st_size for f in tmp_path.iterdir()) < 18 * model.tokens
+
+
+def test_a_model_is_mapped_and_not_loaded(tmp_path, spark, sf01):
+    model = ngram_model.fit_ngrams(spark.read.parquet(f"{sf01}/documents.parquet").select("text"), str(tmp_path))
+    files = sum(os.path.getsize(path) for path in model.triples)
+    own = lambda: 1024 * int(re.search(r"Pss_Anon:\s+(\d+)", open("/proc/self/smaps_rollup").read())[1])
+    before = own()
+    opened = ngram_model._open(model.triples, 1, False)
+    assert len(opened) == len(model.triples) and own() - before < files / 2
+
+
 def test_chances_after_a_word_add_up_to_one(spark):
     model = ngram_model.fit_ngrams(spark.createDataFrame([("a b a c a b",), ("b c",), ("a b",)], "text string"))
     from cinefm.llm.words import SPACE_SEPARATED, word_hashes
