@@ -117,6 +117,21 @@ def test_epochs_do_not_copy_examples(spark, capsys):
     assert "MapInArrow" in plan and "Generate" not in plan
 
 
+@pytest.mark.parametrize("dense", [False, True])
+def test_tasks_get_parameters_first_and_no_null_lists(spark, dense):
+    rows = [(i, float(i % 5), None if dense else [i % 2], [1.0, 0.5] if dense else [1.0], i % 3) for i in range(40)]  # made-up examples
+    examples = spark.createDataFrame(rows, "example_id bigint, y double, pos array<bigint>, val array<double>, shard bigint")
+    touched = training.all_features(examples, 2) if dense else training.touched_features(examples)
+    configs = [training.TrainConfig(epochs=3, k=k) for k in (2, 3)]
+    models = [training.init_model(spark, 2, cfg.k) for cfg in configs]
+    stream = training.shard_stream(examples, models, configs, 1, "hash", 3, touched, 3)
+    assert stream.where("pos IS NULL OR val IS NULL OR later IS NULL").count() == 0
+    for task in stream.select("fit").rdd.glom().collect():
+        fits = [row.fit for row in task]
+        assert fits == sorted(fits, key=lambda fit: (fit < 0, fit))
+    assert stream.where("fit < 0").count() == 40
+
+
 @pytest.mark.parametrize("loss", ["squared", "logistic"])
 def test_a_single_shard_takes_the_same_steps(loss):
     rng = np.random.default_rng(5)
